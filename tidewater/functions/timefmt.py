@@ -19,7 +19,7 @@ def epoch_ms(ts: Column) -> Column:
 
 def _floor_div(x: Column, d: int) -> Column:
     # Exact floor division for negative values too: subtract the non-negative remainder first.
-    return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
+    return F.call_function("div", x - F.pmod(x, F.lit(d)), F.lit(d))
 
 
 def utc_date_text(ms: Column) -> Column:
@@ -33,16 +33,16 @@ def _two(x: Column) -> Column:
 def utc_hour_bucket(ms: Column) -> Column:
     """``yyyy-MM-dd HH`` of an epoch-millisecond instant, in UTC."""
     of_day = F.pmod(ms, F.lit(MS_PER_DAY))
-    hour = (of_day / F.lit(3_600_000)).cast("long")
+    hour = F.call_function("div", of_day, F.lit(3_600_000))
     return F.concat(utc_date_text(ms), F.lit(" "), _two(hour))
 
 
 def utc_millis_text(ms: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS`` of an epoch-millisecond instant, in UTC."""
     of_day = F.pmod(ms, F.lit(MS_PER_DAY))
-    hour = (of_day / F.lit(3_600_000)).cast("long")
-    minute = F.pmod((of_day / F.lit(60_000)).cast("long"), F.lit(60))
-    second = F.pmod((of_day / F.lit(1_000)).cast("long"), F.lit(60))
+    hour = F.call_function("div", of_day, F.lit(3_600_000))
+    minute = F.pmod(F.call_function("div", of_day, F.lit(60_000)), F.lit(60))
+    second = F.pmod(F.call_function("div", of_day, F.lit(1_000)), F.lit(60))
     milli = F.pmod(of_day, F.lit(1_000))
     return F.concat(
         utc_date_text(ms), F.lit(" "), _two(hour), F.lit(":"), _two(minute), F.lit(":"),

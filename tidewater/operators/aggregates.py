@@ -69,6 +69,31 @@ def count_windows(
     return windows
 
 
+def dense_count_window_totals(rows: DataFrame, n: int, idx: str = "idx") -> DataFrame:
+    """Totals of full count windows of ``n`` rows over a dense 0-based index.
+
+    Window ``w`` is ``idx div n``, so the windows need no sort: each is a
+    group of a partially aggregated grouping, and its partial is totalled.
+    A window of one row is the row itself, so size 1 needs no grouping.
+    Returns one row ``windows, total_cnt, total_value``.
+    """
+    if n <= 0:
+        raise ValueError("window size must be positive")
+    if n == 1:
+        partials = rows.select(F.col("cnt").alias("_cnt"), F.col("value").alias("_val"))
+    else:
+        partials = (
+            rows.groupBy(F.call_function("div", F.col(idx), F.lit(n)).alias("_w"))
+            .agg(F.count(F.lit(1)).alias("_rows"), F.sum("cnt").alias("_cnt"), F.sum("value").alias("_val"))
+            .where(F.col("_rows") == F.lit(n))
+        )
+    return partials.agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.coalesce(F.sum("_cnt"), F.lit(0)).cast("long").alias("total_cnt"),
+        F.coalesce(F.sum("_val"), F.lit(0.0)).alias("total_value"),
+    )
+
+
 def cascade_count_windows(
     df: DataFrame,
     sizes: Sequence[int],

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def floor_div(x: Column, d: int | Column) -> Column:
     """Exact floor division of a BIGINT by a positive integer."""
     dc = F.lit(d) if isinstance(d, int) else d
-    return ((x - F.pmod(x, dc)) / dc).cast("long")
+    return F.call_function("div", x - F.pmod(x, dc), dc)
 
 
 def window_counts(

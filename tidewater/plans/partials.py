@@ -16,6 +16,7 @@ from tidewater.functions.timefmt import utc_hour_bucket
 from tidewater.operators.aggregates import (
     cascade_count_windows,
     count_windows,
+    dense_count_window_totals,
     merge_partials as merge,
     salted_totals,
     window_size_sweep,
@@ -228,23 +229,14 @@ def synthetic_sum_benchmark(spark: SparkSession, root: str, seed: int = SEED) ->
 
     The index is dense, so a row's window is ``idx div w``: each size is one
     partially aggregated grouping with no sort. Times are logged and kept in
-    ``timings.json`` in the job folder.
+    a ``timings`` text file in the job folder.
     """
     n = _stand_in_rows(spark, root)
     rows = synthetic_partials(spark, n, seed)
     results, timings = [], {}
     for w in BENCHMARK_SIZES:
         started = time.perf_counter()
-        windows = (
-            rows.groupBy(F.floor(F.col("idx") / F.lit(w)).alias("_w"))
-            .agg(F.count(F.lit(1)).alias("_rows"), F.sum("cnt").alias("_cnt"), F.sum("value").alias("_val"))
-            .where(F.col("_rows") == F.lit(w))
-        )
-        total = windows.agg(
-            F.count(F.lit(1)).alias("windows"),
-            F.coalesce(F.sum("_cnt"), F.lit(0)).alias("total_cnt"),
-            F.coalesce(F.sum("_val"), F.lit(0.0)).alias("total_value"),
-        ).first()
+        total = dense_count_window_totals(rows, w).first()
         timings[w] = time.perf_counter() - started
         log.info("window size %d: %.3f s", w, timings[w])
         results.append((w, total["windows"], total["total_cnt"], float(total["total_value"])))

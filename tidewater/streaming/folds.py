@@ -1,0 +1,231 @@
+"""Per-key state machines for ``applyInPandasWithState``.
+
+Each function folds one key's rows of one micro-batch into the key's
+state, in arrival order: a key's rows may come in several pandas chunks and
+in any order, so they are concatenated and sorted by the order column
+first. The state is saved in the checkpoint after every micro-batch, so a
+restart resumes from it. Micro-batch size (``maxFilesPerTrigger`` /
+``maxOffsetsPerTrigger``) bounds the rows a key folds at once.
+
+All folds run in append mode and emit each output row once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frames = [c for c in chunks if len(c)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def running_sum(key, chunks, state: GroupState):
+    """State ``(first_ts, total)``; emits ``seq, id, ts_ms, vc_sum`` per reading."""
+    df = _rows(chunks, ["seq"])
+    if df.empty:
+        return
+    first_ts, total = (state.get if state.exists else (int(df["ts_ms"].iloc[0]), 0))
+    sums = total + df["vc"].astype("int64").cumsum()
+    state.update((int(first_ts), int(sums.iloc[-1])))
+    yield pd.DataFrame({"seq": df["seq"], "id": key[0], "ts_ms": first_ts, "vc_sum": sums})
+
+
+def jump_alerts(key, chunks, state: GroupState, threshold: int = 10, initial: int = 0):
+    """State ``(last_vc)``; emits ``seq, id, ts_ms, vc, prev_vc, ingest_ts`` per alert."""
+    df = _rows(chunks, ["seq"])
+    if df.empty:
+        return
+    last = state.get[0] if state.exists else initial
+    vc = df["vc"].astype("int64").to_numpy()
+    prev = np.concatenate([[last], vc[:-1]])
+    state.update((int(vc[-1]),))
+    hit = np.abs(vc - prev) > threshold
+    if hit.any():
+        out = df.loc[hit, ["seq", "id", "ts_ms", "vc", "ingest_ts"]].copy()
+        out["prev_vc"] = prev[hit].astype("int32")
+        yield out[["seq", "id", "ts_ms", "vc", "prev_vc", "ingest_ts"]]
+
+
+def running_best(key, chunks, state: GroupState):
+    """State ``(best_vc, best_line_id, best_ts_ms)``; emits the best line so far per line.
+
+    A line becomes the best when its level is at least the best so far, so
+    the newer line wins a tie.
+    """
+    df = _rows(chunks, ["line_id"])
+    if df.empty:
+        return
+    vc = df["vc"].astype("int64").to_numpy()
+    run_max = np.maximum.accumulate(vc)
+    prior = np.concatenate([[state.get[0] if state.exists else np.iinfo(np.int64).min], run_max[:-1]])
+    if state.exists:
+        prior = np.maximum(prior, state.get[0])
+    new_best = vc >= prior
+    idx = np.maximum.accumulate(np.where(new_best, np.arange(len(df)), -1))
+    lines = df["line_id"].to_numpy()
+    ts = df["ts_ms"].to_numpy()
+    best_vc = np.where(idx >= 0, vc[np.maximum(idx, 0)], state.get[0] if state.exists else 0)
+    best_line = np.where(idx >= 0, lines[np.maximum(idx, 0)], state.get[1] if state.exists else 0)
+    best_ts = np.where(idx >= 0, ts[np.maximum(idx, 0)], state.get[2] if state.exists else 0)
+    state.update((int(best_vc[-1]), int(best_line[-1]), int(best_ts[-1])))
+    yield pd.DataFrame(
+        {
+            "line_id": lines,
+            "id": key[0],
+            "best_line_id": best_line.astype("int64"),
+            "best_ts_ms": best_ts.astype("int64"),
+            "best_vc": best_vc.astype("int32"),
+        }
+    )
+
+
+def last_high_with_ttl(key, chunks, state: GroupState, ttl_ms: int = 5000, keep_above: int = 5):
+    """State ``(value, last_access_us)``: the latest level above ``keep_above``.
+
+    Rows carry ``clock_us``, the arrival time in epoch microseconds.
+
+    Every reading renews the state; a reading ``ttl_ms`` or more after the
+    previous one finds it expired. The state's event-time timeout (on the
+    clock column's watermark) frees keys that stay silent.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    df = _rows(chunks, ["seq"])
+    if df.empty:
+        return
+    value, last_us = (state.get if state.exists else (None, None))
+    ttl_us = ttl_ms * 1000
+    clocks = df["clock_us"].astype("int64").to_numpy()
+    out = []
+    for vc, clk in zip(df["vc"].to_numpy(), clocks):
+        if last_us is not None and clk - last_us >= ttl_us:
+            value = None
+        out.append(value)
+        if vc > keep_above:
+            value = int(vc)
+        last_us = int(clk)
+    state.update((value, last_us))
+    state.setTimeoutTimestamp(last_us // 1000 + ttl_ms)
+    yield pd.DataFrame({"seq": df["seq"], "id": key[0], "vc": df["vc"], "last_high": pd.array(out, dtype="Int32")})
+
+
+def ordinal(key, chunks, state: GroupState):
+    """State ``(rows_seen)``; numbers the key's rows from 0."""
+    df = _rows(chunks, ["seq"])
+    if df.empty:
+        return
+    seen = state.get[0] if state.exists else 0
+    state.update((seen + len(df),))
+    yield pd.DataFrame({"seq": df["seq"], "shard": key[0], "ordinal": np.arange(seen, seen + len(df), dtype="int64")})
+
+
+def count_windows(key, chunks, state: GroupState, n: int = 10):
+    """State: the open window ``(window_no, rows, cnt, min_ts, value)``; emits full windows.
+
+    ``key`` is the window key (a bucket, or a constant for one global
+    sequence); a short tail stays in the state until more rows arrive.
+    """
+    df = _rows(chunks, ["seq"])
+    if df.empty:
+        return
+    w0, rows, cnt, min_ts, val = state.get if state.exists else (0, 0, 0, None, 0.0)
+    rank = rows + np.arange(len(df))
+    win = w0 + rank // n
+    g = pd.DataFrame({"w": win, "cnt": df["cnt"].to_numpy(), "ts": df["ts_ms"].to_numpy(), "value": df["value"].to_numpy()})
+    agg = g.groupby("w", sort=True).agg(rows=("cnt", "size"), cnt=("cnt", "sum"), ts=("ts", "min"), value=("value", "sum"))
+    if w0 in agg.index and rows:
+        agg.loc[w0, "rows"] += rows
+        agg.loc[w0, "cnt"] += cnt
+        agg.loc[w0, "value"] += val
+        if min_ts is not None:
+            agg.loc[w0, "ts"] = min(agg.loc[w0, "ts"], min_ts)
+    full = agg[agg["rows"] == n]
+    open_ = agg[agg["rows"] < n]
+    if len(open_):
+        last = open_.iloc[-1]
+        state.update((int(open_.index[-1]), int(last["rows"]), int(last["cnt"]), int(last["ts"]), float(last["value"])))
+    else:
+        state.update((int(agg.index[-1]) + 1, 0, 0, None, 0.0))
+    if len(full):
+        yield pd.DataFrame(
+            {
+                "key": key[0],
+                "window_no": full.index.to_numpy().astype("int64"),
+                "cnt": full["cnt"].to_numpy().astype("int64"),
+                "ts_ms": full["ts"].to_numpy().astype("int64"),
+                "value": full["value"].to_numpy().astype("float64"),
+            }
+        )
+
+
+def running_total_above(key, chunks, state: GroupState, threshold: int = 10_000):
+    """State ``(total_cnt, total_value)``; emits every running total above ``threshold``."""
+    df = _rows(chunks, ["seq"])
+    if df.empty:
+        return
+    tc, tv = state.get if state.exists else (0, 0.0)
+    cnts = tc + df["cnt"].astype("int64").cumsum()
+    vals = tv + df["value"].cumsum()
+    state.update((int(cnts.iloc[-1]), float(vals.iloc[-1])))
+    keep = cnts > threshold
+    if keep.any():
+        yield pd.DataFrame({"seq": df["seq"][keep], "total_cnt": cnts[keep], "total_value": vals[keep]})
+
+
+def first_crossing(key, chunks, state: GroupState, threshold: int = 1000, order: tuple[str, ...] = ("seq",), emit_order: bool = True):
+    """State ``(total_cnt, min_ts, total_value, done)``; emits the first total above ``threshold`` once."""
+    df = _rows(chunks, list(order))
+    if df.empty:
+        return
+    tc, tm, tv, done = state.get if state.exists else (0, None, 0.0, False)
+    if done:
+        return
+    cnts = tc + df["cnt"].astype("int64").cumsum().to_numpy()
+    mins = np.minimum.accumulate(df["ts_ms"].to_numpy())
+    if tm is not None:
+        mins = np.minimum(mins, tm)
+    vals = tv + df["value"].cumsum().to_numpy()
+    hit = np.nonzero(cnts > threshold)[0]
+    if len(hit):
+        i = int(hit[0])
+        state.update((int(cnts[i]), int(mins[i]), float(vals[i]), True))
+        row = {"key_cnt": [key[0]], "total_cnt": [int(cnts[i])], "earliest_ts_ms": [int(mins[i])], "total_value": [float(vals[i])]}
+        if emit_order:
+            row["seq"] = [int(df[order[0]].iloc[i])]
+        yield pd.DataFrame(row)
+    else:
+        state.update((int(cnts[-1]), int(mins[-1]), float(vals[-1]), False))
+
+
+def window_grand_total(key, chunks, state: GroupState, threshold: int = 10_000):
+    """State ``(total_cnt, total_value, last_end)``: a grand total over window partials.
+
+    Partials of one window may come from several salts; they are merged,
+    windows are taken in end order, and each window whose running total
+    count exceeds ``threshold`` is emitted with that total.
+    """
+    df = _rows(chunks, ["window_end_ms"])
+    if df.empty:
+        return
+    per_window = df.groupby("window_end_ms", sort=True).agg(cnt=("cnt", "sum"), value=("value", "sum"))
+    tc, tv, last_end = state.get if state.exists else (0, 0.0, None)
+    cnts = tc + per_window["cnt"].astype("int64").cumsum()
+    vals = tv + per_window["value"].cumsum()
+    state.update((int(cnts.iloc[-1]), float(vals.iloc[-1]), int(per_window.index[-1])))
+    keep = (cnts > threshold).to_numpy()
+    if keep.any():
+        yield pd.DataFrame(
+            {
+                "window_end_ms": per_window.index.to_numpy()[keep].astype("int64"),
+                "total_cnt": cnts.to_numpy()[keep],
+                "total_value": vals.to_numpy()[keep],
+            }
+        )
