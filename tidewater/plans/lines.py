@@ -72,15 +72,21 @@ def delimited_record_ingest(spark: SparkSession, root: str, delimiter: str = REC
     return delimited_records(chunks, "payload", delimiter, keep=("chunk_id",))
 
 
-def socket_lines_top_levels(spark: SparkSession, root: str) -> DataFrame:
+def socket_lines_top_levels(
+    spark: SparkSession,
+    root: str,
+    size_ms: int = WINDOW_SIZE_MS,
+    slide_ms: int = WINDOW_SLIDE_MS,
+    n: int = TOP_N,
+) -> DataFrame:
     """Top levels per sliding window straight from gateway payloads; bad records quarantined."""
     out = work_dir(spark, "socket_lines_top_levels")
     records = delimited_record_ingest(spark, root)
     parsed = parsed_lines(records, "record")
     quarantined(parsed, ("chunk_id", "pos", "record")).write.parquet(f"{out}/quarantine")
     valid = valid_readings(parsed, ("chunk_id", "pos"))
-    counts = window_counts(valid.select("ts_ms", "vc"), "ts_ms", "vc", WINDOW_SIZE_MS, WINDOW_SLIDE_MS)
-    return top_n_per_window(counts, TOP_N).select("window_end_ms", "rank", "vc", "cnt")
+    counts = window_counts(valid.select("ts_ms", "vc"), "ts_ms", "vc", size_ms, slide_ms)
+    return top_n_per_window(counts, n).select("window_end_ms", "rank", "vc", "cnt")
 
 
 def tokens(text_lines: DataFrame) -> DataFrame:

@@ -214,3 +214,18 @@ def callback_delivery(spark: SparkSession, root: str) -> DataFrame:
     recorder = RecordingCallback(out, r.schema)
     deliver(r, recorder)
     return recorder.recorded(spark)
+
+
+def resent_reading_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Readings without resent copies: equal id, ts_ms and vc as an earlier reading.
+
+    Each group of copies keeps its earliest arrival (smallest seq). The
+    grouping is on the whole reading, not the sensor, and is partially
+    aggregated, so a hot sensor costs no single task.
+    """
+    r = readings(spark, root)
+    first = F.min(F.struct("seq", "shard", "ingest_ts")).alias("_first")
+    return r.groupBy("id", "ts_ms", "vc").agg(first).select(
+        F.col("_first.seq").alias("seq"), "id", "ts_ms", "vc",
+        F.col("_first.shard").alias("shard"), F.col("_first.ingest_ts").alias("ingest_ts"),
+    )
