@@ -16,7 +16,7 @@ from tidewater.sources.topic import of_topic
 TEXT_TOPIC = "sensor-text"
 PARTIALS_TOPIC = "water-partials"
 TUMBLE_MS = 5_000
-CROSSING_THRESHOLD = 1_000  # the reference consumer used 10,000,000
+CROSSING_THRESHOLD = 1_000  # production consumers use 10,000,000
 
 
 def topic_records(spark: SparkSession, root: str, topic: str) -> DataFrame:

@@ -38,7 +38,7 @@ CASCADE_SIZES = (2, 2)      # count windows of 2, fed into count windows of 2
 BUCKETS = 24                # bucket = int(24 * value)
 BUCKET_WINDOW = 10          # rows per keyed count window
 TOTAL_THRESHOLD = 10_000    # running grand total emitted above this count
-CROSSING_THRESHOLD = 1_000  # per-key first crossing (the reference job used 10,000,000)
+CROSSING_THRESHOLD = 1_000  # per-key first crossing; production consumers use 10,000,000
 TUMBLE_MS = 5_000           # tumbling window length
 SALTS = 3
 PUBLISH_WINDOW = 10         # rows per published pre-aggregated message
