@@ -71,7 +71,9 @@ def _fold(df: DataFrame, keys, fn, out_schema: str, state_schema: str, timeout=N
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """Committed output with exactly the declared columns (folder names add none)."""
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*names)
 
 
 # ---- sensor readings -------------------------------------------------------
@@ -170,7 +172,7 @@ def stream_callback_delivery(spark, root, folder=None, files_per_trigger=DEFAULT
     src = _stream(spark, root, "readings", files_per_trigger).select(*READING_COLS)
     recorder = RecordingCallback(f"{d}/received", read_table(spark, root, "readings").select(*READING_COLS).schema)
     to_batches(src, d, "callback", recorder.for_batches())
-    return _read(spark, f"{d}/received", "seq LONG, id STRING, ts_ms LONG, vc INT").distinct()
+    return _read(spark, f"{d}/received", "seq LONG, id STRING, ts_ms LONG, vc INT").select(*READING_COLS).distinct()
 
 
 # ---- event-time windows ----------------------------------------------------
@@ -436,7 +438,7 @@ def stream_parse_reading_lines(spark, root, folder=None, files_per_trigger=DEFAU
         parsed.unpersist()
 
     to_batches(src, d, "parse", split)
-    return _read(spark, f"{d}/readings", "line_id LONG, id STRING, ts_ms LONG, vc INT")
+    return _read(spark, f"{d}/readings", "line_id LONG, id STRING, ts_ms LONG, vc INT").select("line_id", "id", "ts_ms", "vc")
 
 
 def stream_running_max_level(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
