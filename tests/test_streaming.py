@@ -34,6 +34,9 @@ CASES = [
     ("readings", "seq", streams.stream_level_jump_alerts, sensors.level_jump_alerts),
     ("readings", "seq", streams.stream_shard_row_counter, sensors.shard_row_counter),
     ("readings", "seq", streams.stream_ttl_last_high_level, sensors.ttl_last_high_level),
+    ("readings", "seq", streams.stream_readings_hourly_files, sensors.readings_hourly_files),
+    ("readings", "seq", streams.stream_route_sensor_streams, sensors.route_sensor_streams),
+    ("stream_chunks", "chunk_id", streams.stream_delimited_record_ingest, lines.delimited_record_ingest),
     ("measurements", "seq", streams.stream_global_count_windows, partials.global_count_windows),
     ("measurements", "seq", streams.stream_keyed_bucket_count_windows, partials.keyed_bucket_count_windows),
     ("measurements", "seq", streams.stream_running_total_above, partials.running_total_above),
