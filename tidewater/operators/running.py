@@ -226,7 +226,9 @@ def last_high_with_ttl(
         F.max("_reset").over(w.rowsBetween(UNBOUNDED, 0)).alias("_in_reset"),
         F.max("_high").over(w.rowsBetween(UNBOUNDED, -1)).alias("_in_high"),
     )
-    summary = stepped.groupBy(key, BLOCK).agg(
+    # The summary comes from the same windowed rows the final join uses, so
+    # both branches share one shuffle of the rows.
+    summary = rows.groupBy(key, BLOCK).agg(
         F.min(order).alias("_first"),
         F.min_by("_clk", F.col(order)).alias("_first_clk"),
         F.max_by("_clk", F.col(order)).alias("_last_clk"),
