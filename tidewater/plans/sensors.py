@@ -229,3 +229,45 @@ def resent_reading_dedupe(spark: SparkSession, root: str) -> DataFrame:
         F.col("_first.seq").alias("seq"), "id", "ts_ms", "vc",
         F.col("_first.shard").alias("shard"), F.col("_first.ingest_ts").alias("ingest_ts"),
     )
+
+
+STUCK_LEVEL = 65535  # the value a stuck gauge reports
+
+
+def stuck_sensor_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor-hours (by event time, UTC) with stuck readings, and whether nothing else was reported.
+
+    One partially aggregated grouping by (sensor, hour); a hot sensor only
+    adds rows to its own hour groups.
+    """
+    r = readings(spark, root)
+    stuck = F.col("vc") == F.lit(STUCK_LEVEL)
+    per_hour = r.groupBy("id", utc_hour_bucket(F.col("ts_ms")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(stuck, 1)).alias("stuck"),
+        F.count(F.when(~stuck, 1)).alias("other"),
+    )
+    return per_hour.where(F.col("stuck") > 0).withColumn("stuck_only", F.col("other") == 0)
+
+
+def late_reading_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor: readings, how many arrived behind the 3 s watermark, and the worst lateness."""
+    r = readings(spark, root).select("seq", "id", "ts_ms")
+    marked = watermark_marks(r, "seq", "ts_ms", WATERMARK_DELAY_MS)
+    late_by = F.when(F.col("behind"), F.col("watermark_ms") - F.col("ts_ms"))
+    return marked.groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(late_by).alias("late"),
+        F.max(late_by).alias("max_late_ms"),
+    )
+
+
+def hourly_level_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and event hour: count, minimum, maximum and mean level of real (non-null, non-stuck) readings."""
+    r = readings(spark, root).where(F.col("vc").isNotNull() & (F.col("vc") != F.lit(STUCK_LEVEL)))
+    return r.groupBy("id", utc_hour_bucket(F.col("ts_ms")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("vc").alias("min_vc"),
+        F.max("vc").alias("max_vc"),
+        F.avg("vc").alias("mean_vc"),
+    )
