@@ -37,7 +37,7 @@ from tidewater.sources.files import read_hourly_text, stream_hourly_text
 from tidewater.sources.synthetic import synthetic_readings_stream as readings_generator
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.sources.text import delimited_records
-from tidewater.streaming import folds
+from tidewater.streaming import folds, sequence
 from tidewater.streaming.runner import (
     DEFAULT_FILES_PER_TRIGGER,
     await_done,
@@ -307,15 +307,15 @@ def _count_window_stream(src: DataFrame, key: str | None, n: int) -> DataFrame:
 
 
 def stream_global_count_windows(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, n=COUNT_WINDOW):
-    """Count windows of ``n`` over the whole stream; the open window's partial is checkpointed.
+    """Count windows of ``n`` over the whole stream; the open window's partial is carried per batch.
 
-    One arrival sequence has one state, so this suits pre-aggregated or
-    moderate streams; micro-batches bound the rows folded at once.
+    Each micro-batch is ranked by the distributed block scan; only the open
+    window passes between batches (see ``streaming.sequence``).
     """
     d = run_dir(spark, "stream_global_count_windows", folder)
     src = _stream(spark, root, "measurements", files_per_trigger)
-    to_files(_count_window_stream(src, None, n).drop("key"), d, "out")
-    return _read(spark, f"{d}/out", "window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE")
+    to_batches(src, d, "windows", sequence.count_windows(f"{d}/windows", n))
+    return _read(spark, f"{d}/windows/out", "window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE")
 
 
 def stream_keyed_bucket_count_windows(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -330,13 +330,14 @@ def stream_keyed_bucket_count_windows(spark, root, folder=None, files_per_trigge
 
 
 def stream_running_total_above(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
-    """Grand running total in checkpointed state; every total above 10000 emitted."""
+    """Grand running total carried from batch to batch; every total above 10000 emitted.
+
+    Within a micro-batch the prefix sums run on the distributed block scan.
+    """
     d = run_dir(spark, "stream_running_total_above", folder)
-    src = _stream(spark, root, "measurements", files_per_trigger).select(F.lit(0).alias("_key"), "seq", "cnt", "value")
-    fn = functools.partial(folds.running_total_above, threshold=TOTAL_THRESHOLD)
-    schema = "seq LONG, total_cnt LONG, total_value DOUBLE"
-    to_files(_fold(src, ["_key"], fn, schema, "total_cnt LONG, total_value DOUBLE"), d, "out")
-    return _read(spark, f"{d}/out", schema)
+    src = _stream(spark, root, "measurements", files_per_trigger)
+    to_batches(src, d, "totals", sequence.running_totals_above(f"{d}/totals", TOTAL_THRESHOLD))
+    return _read(spark, f"{d}/totals/out", "seq LONG, total_cnt LONG, total_value DOUBLE")
 
 
 def stream_first_threshold_crossing(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, threshold=CROSSING_THRESHOLD):
@@ -397,10 +398,19 @@ def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger
 
 
 def stream_topic_publish_partials(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, n=COUNT_WINDOW):
-    """Count windows of ``n`` published as binary messages carrying their window number."""
+    """Count windows of ``n`` published as binary messages carrying their window number.
+
+    A first query forms the windows (carrying the open one between
+    batches); a second streams the committed windows into the topic.
+    """
     d = run_dir(spark, "stream_topic_publish_partials", folder)
     src = _stream(spark, root, "measurements", files_per_trigger)
-    windows = _count_window_stream(src, None, n)
+    to_batches(src, d, "windows", sequence.count_windows(f"{d}/windows", n))
+    windows = (
+        spark.readStream.schema("window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(f"{d}/windows/out/*")
+    )
     msgs = windows.select(
         "window_no",
         codec.partial_key(F.col("ts_ms")).alias("key"),
