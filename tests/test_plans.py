@@ -39,3 +39,12 @@ def test_flagship_reads_only_two_columns(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<ts_ms:bigint,vc:int>" in plan
     assert "IsNotNull(vc)" in plan
+
+
+def test_key_partitioning_co_locates_sensors(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    df = sensors.key_partitioned_readings(spark, f"{data_dir}/sf0.01")
+    spread = df.select("id", F.spark_partition_id().alias("p")).distinct().groupBy("id").count()
+    assert spread.where(F.col("count") > 1).count() == 0
+    assert df.count() == spark.read.parquet(f"{data_dir}/sf0.01/readings.parquet").count()
