@@ -130,69 +130,6 @@ def last_high_with_ttl(key, chunks, state: GroupState, ttl_ms: int = 5000, keep_
     yield pd.DataFrame({"seq": df["seq"], "id": key[0], "vc": df["vc"], "last_high": pd.array(out, dtype="Int32")})
 
 
-def ordinal(key, chunks, state: GroupState):
-    """State ``(rows_seen)``; numbers the key's rows from 0."""
-    df = _rows(chunks, ["seq"])
-    if df.empty:
-        return
-    seen = state.get[0] if state.exists else 0
-    state.update((seen + len(df),))
-    yield pd.DataFrame({"seq": df["seq"], "shard": key[0], "ordinal": np.arange(seen, seen + len(df), dtype="int64")})
-
-
-def count_windows(key, chunks, state: GroupState, n: int = 10):
-    """State: the open window ``(window_no, rows, cnt, min_ts, value)``; emits full windows.
-
-    ``key`` is the window key (a bucket, or a constant for one global
-    sequence); a short tail stays in the state until more rows arrive.
-    """
-    df = _rows(chunks, ["seq"])
-    if df.empty:
-        return
-    w0, rows, cnt, min_ts, val = state.get if state.exists else (0, 0, 0, None, 0.0)
-    rank = rows + np.arange(len(df))
-    win = w0 + rank // n
-    g = pd.DataFrame({"w": win, "cnt": df["cnt"].to_numpy(), "ts": df["ts_ms"].to_numpy(), "value": df["value"].to_numpy()})
-    agg = g.groupby("w", sort=True).agg(rows=("cnt", "size"), cnt=("cnt", "sum"), ts=("ts", "min"), value=("value", "sum"))
-    if w0 in agg.index and rows:
-        agg.loc[w0, "rows"] += rows
-        agg.loc[w0, "cnt"] += cnt
-        agg.loc[w0, "value"] += val
-        if min_ts is not None:
-            agg.loc[w0, "ts"] = min(agg.loc[w0, "ts"], min_ts)
-    full = agg[agg["rows"] == n]
-    open_ = agg[agg["rows"] < n]
-    if len(open_):
-        last = open_.iloc[-1]
-        state.update((int(open_.index[-1]), int(last["rows"]), int(last["cnt"]), int(last["ts"]), float(last["value"])))
-    else:
-        state.update((int(agg.index[-1]) + 1, 0, 0, None, 0.0))
-    if len(full):
-        yield pd.DataFrame(
-            {
-                "key": key[0],
-                "window_no": full.index.to_numpy().astype("int64"),
-                "cnt": full["cnt"].to_numpy().astype("int64"),
-                "ts_ms": full["ts"].to_numpy().astype("int64"),
-                "value": full["value"].to_numpy().astype("float64"),
-            }
-        )
-
-
-def running_total_above(key, chunks, state: GroupState, threshold: int = 10_000):
-    """State ``(total_cnt, total_value)``; emits every running total above ``threshold``."""
-    df = _rows(chunks, ["seq"])
-    if df.empty:
-        return
-    tc, tv = state.get if state.exists else (0, 0.0)
-    cnts = tc + df["cnt"].astype("int64").cumsum()
-    vals = tv + df["value"].cumsum()
-    state.update((int(cnts.iloc[-1]), float(vals.iloc[-1])))
-    keep = cnts > threshold
-    if keep.any():
-        yield pd.DataFrame({"seq": df["seq"][keep], "total_cnt": cnts[keep], "total_value": vals[keep]})
-
-
 def first_crossing(key, chunks, state: GroupState, threshold: int = 1000, order: tuple[str, ...] = ("seq",), emit_order: bool = True):
     """State ``(total_cnt, min_ts, total_value, done)``; emits the first total above ``threshold`` once."""
     df = _rows(chunks, list(order))

@@ -137,12 +137,15 @@ def stream_ttl_last_high_level(spark, root, folder=None, files_per_trigger=DEFAU
 
 
 def stream_shard_row_counter(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
-    """Rows numbered from 0 per shard; counters saved and restored with the checkpoint."""
+    """Rows numbered from 0 per shard; the per-shard counters are carried from batch to batch.
+
+    A shard holds a quarter of all rows, so each micro-batch is numbered by
+    the distributed block scan rather than one task per shard.
+    """
     d = run_dir(spark, "stream_shard_row_counter", folder)
     src = _stream(spark, root, "readings", files_per_trigger).select("seq", "shard")
-    schema = "seq LONG, shard INT, ordinal LONG"
-    to_files(_fold(src, ["shard"], folds.ordinal, schema, "seen LONG"), d, "out")
-    return _read(spark, f"{d}/out", schema)
+    to_batches(src, d, "ordinals", sequence.keyed_ordinals(f"{d}/ordinals", "shard"))
+    return _read(spark, f"{d}/ordinals/out", "seq LONG, shard INT, ordinal LONG")
 
 
 def stream_route_sensor_streams(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -319,14 +322,13 @@ def stream_global_count_windows(spark, root, folder=None, files_per_trigger=DEFA
 
 
 def stream_keyed_bucket_count_windows(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
-    """Count windows of 10 per value bucket, the open partial per bucket carried across batches."""
+    """Count windows of 10 per value bucket; each bucket's open partial is carried from batch to batch."""
     d = run_dir(spark, "stream_keyed_bucket_count_windows", folder)
     src = _stream(spark, root, "measurements", files_per_trigger).withColumn(
         "bucket", (F.lit(BUCKETS) * F.col("value")).cast("int")
     )
-    out = _count_window_stream(src, "bucket", COUNT_WINDOW).withColumnRenamed("key", "bucket")
-    to_files(out.drop("ts_ms"), d, "out")
-    return _read(spark, f"{d}/out", "bucket INT, window_no LONG, cnt LONG, value DOUBLE")
+    to_batches(src, d, "windows", sequence.keyed_count_windows(f"{d}/windows", "bucket", COUNT_WINDOW))
+    return _read(spark, f"{d}/windows/out", "bucket INT, window_no LONG, cnt LONG, value DOUBLE")
 
 
 def stream_running_total_above(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -341,14 +343,12 @@ def stream_running_total_above(spark, root, folder=None, files_per_trigger=DEFAU
 
 
 def stream_first_threshold_crossing(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, threshold=CROSSING_THRESHOLD):
-    """Per partial count, the first total above the threshold; a done flag stops the key."""
+    """Per partial count, the first total above the threshold; a carried done flag stops the key."""
     d = run_dir(spark, "stream_first_threshold_crossing", folder)
     src = _stream(spark, root, "measurements", files_per_trigger).withColumn("key_cnt", F.col("cnt"))
-    fn = functools.partial(folds.first_crossing, threshold=threshold)
-    schema = "key_cnt LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE, seq LONG"
-    state = "total_cnt LONG, min_ts LONG, total_value DOUBLE, done BOOLEAN"
-    to_files(_fold(src.select("key_cnt", "seq", "cnt", "ts_ms", "value"), ["key_cnt"], fn, schema, state), d, "out")
-    return _read(spark, f"{d}/out", schema).select("key_cnt", "seq", "total_cnt", "earliest_ts_ms", "total_value")
+    to_batches(src, d, "crossings", sequence.keyed_first_crossing(f"{d}/crossings", "key_cnt", threshold))
+    schema = "key_cnt LONG, seq LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE"
+    return _read(spark, f"{d}/crossings/out", schema)
 
 
 def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):

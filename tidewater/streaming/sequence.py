@@ -129,3 +129,147 @@ def count_windows(
         _save_carry(spark, folder, OPEN_WINDOW, carry, batch_id)
 
     return handle
+
+
+# ---- keyed scans with few keys --------------------------------------------
+#
+# Shards, value buckets and partial counts are few but each can hold a large
+# share of the rows. Their carry is a small per-key table, saved whole for
+# every batch; the batch itself is ordered per (key, block) on many tasks.
+
+
+def _keyed_carry(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> DataFrame:
+    with_batch = StructType(list(schema.fields)).add("batch_id", "long")
+    try:
+        saved = spark.read.schema(with_batch).parquet(f"{folder}/carry")
+        earlier = saved.where(F.col("batch_id") < F.lit(batch_id))
+        latest = earlier.agg(F.max("batch_id")).first()[0]
+    except Exception:
+        latest = None
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return saved.where(F.col("batch_id") == F.lit(latest)).select(*schema.names)
+
+
+def _save_keyed_carry(carry: DataFrame, folder: str, batch_id: int) -> None:
+    carry.write.mode("overwrite").parquet(f"{folder}/carry/batch_id={batch_id}")
+
+
+def keyed_ordinals(folder: str, key: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler: rows numbered from 0 per ``key`` across the whole stream."""
+    schema = StructType().add(key, "integer").add("seen", "long")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = _keyed_carry(spark, folder, schema, batch_id)
+        ranked = row_ordinal(batch.select("seq", key), key, "seq", "_rank", rows_per_block)
+        out = ranked.join(prior, key, "left").select(
+            "seq", key, (F.coalesce(F.col("seen"), F.lit(0)) + F.col("_rank")).alias("ordinal")
+        )
+        out.write.mode("overwrite").parquet(f"{folder}/out/batch_id={batch_id}")
+        counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("seen"))
+        merged = prior.unionByName(counts).groupBy(key).agg(F.sum("seen").cast("long").alias("seen"))
+        _save_keyed_carry(merged, folder, batch_id)
+
+    return handle
+
+
+def keyed_count_windows(
+    folder: str, key: str, n: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler: full count windows of ``n`` rows per ``key``; each key's open window is carried."""
+    schema = (
+        StructType().add(key, "integer").add("window_no", "long").add("rows", "long")
+        .add("cnt", "long").add("ts_ms", "long").add("value", "double")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = _keyed_carry(spark, folder, schema, batch_id)
+        start = prior.select(key, F.col("window_no").alias("_w0"), F.col("rows").alias("_held"))
+        ranked = row_ordinal(batch.select("seq", key, "cnt", "ts_ms", "value"), key, "seq", "_rank", rows_per_block)
+        placed = ranked.join(start, key, "left").select(
+            key,
+            (
+                F.coalesce(F.col("_w0"), F.lit(0))
+                + F.floor((F.col("_rank") + F.coalesce(F.col("_held"), F.lit(0))) / F.lit(n))
+            ).cast("long").alias("window_no"),
+            "cnt", "ts_ms", "value",
+        )
+        fresh = placed.groupBy(key, "window_no").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("cnt").alias("cnt"), F.min("ts_ms").alias("ts_ms"), F.sum("value").alias("value")
+        )
+        windows = (
+            fresh.unionByName(prior.where(F.col("rows") > 0))
+            .groupBy(key, "window_no")
+            .agg(F.sum("rows").alias("rows"), F.sum("cnt").alias("cnt"), F.min("ts_ms").alias("ts_ms"), F.sum("value").alias("value"))
+            .persist()
+        )
+        windows.where(F.col("rows") == F.lit(n)).drop("rows").write.mode("overwrite").parquet(
+            f"{folder}/out/batch_id={batch_id}"
+        )
+        # Per key the newest window is the open one; a full newest window
+        # leaves an empty open window after it.
+        newest = windows.groupBy(key).agg(F.max_by(F.struct("window_no", "rows", "cnt", "ts_ms", "value"), "window_no").alias("w"))
+        open_ = newest.select(
+            key,
+            F.when(F.col("w.rows") == F.lit(n), F.col("w.window_no") + 1).otherwise(F.col("w.window_no")).alias("window_no"),
+            F.when(F.col("w.rows") == F.lit(n), F.lit(0)).otherwise(F.col("w.rows")).cast("long").alias("rows"),
+            F.when(F.col("w.rows") == F.lit(n), F.lit(0)).otherwise(F.col("w.cnt")).cast("long").alias("cnt"),
+            F.when(F.col("w.rows") < F.lit(n), F.col("w.ts_ms")).alias("ts_ms"),
+            F.when(F.col("w.rows") == F.lit(n), F.lit(0.0)).otherwise(F.col("w.value")).alias("value"),
+        )
+        untouched = prior.join(open_.select(key), key, "left_anti")
+        _save_keyed_carry(open_.unionByName(untouched), folder, batch_id)
+        windows.unpersist()
+
+    return handle
+
+
+def keyed_first_crossing(
+    folder: str, key: str, threshold: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler: per ``key``, the first running total whose count exceeds ``threshold``, once.
+
+    The carry per key is the running totals and a done flag; keys already
+    done are dropped from later batches before any ordering.
+    """
+    schema = (
+        StructType().add(key, "long").add("total_cnt", "long").add("min_ts", "long")
+        .add("total_value", "double").add("done", "boolean")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = _keyed_carry(spark, folder, schema, batch_id)
+        open_keys = batch.join(prior.where(F.col("done")).select(key), key, "left_anti")
+        scanned = running_aggregates(
+            open_keys.select(key, "seq", "cnt", "ts_ms", "value"),
+            "seq",
+            {"_c": ("sum", "cnt"), "_m": ("min", "ts_ms"), "_v": ("sum", "value")},
+            [key],
+            rows_per_block=rows_per_block,
+        ).join(prior.where(~F.col("done")), key, "left")
+        totals = scanned.select(
+            key, "seq", "cnt",
+            (F.coalesce(F.col("total_cnt"), F.lit(0)) + F.col("_c")).alias("t_cnt"),
+            F.least(F.col("min_ts"), F.col("_m")).alias("t_min"),
+            (F.coalesce(F.col("total_value"), F.lit(0.0)) + F.col("_v")).alias("t_val"),
+        ).persist()
+        crossed = totals.where((F.col("t_cnt") > F.lit(threshold)) & (F.col("t_cnt") - F.col("cnt") <= F.lit(threshold)))
+        crossed.select(
+            F.col(key).alias("key_cnt"), "seq", F.col("t_cnt").alias("total_cnt"),
+            F.col("t_min").alias("earliest_ts_ms"), F.col("t_val").alias("total_value"),
+        ).write.mode("overwrite").parquet(f"{folder}/out/batch_id={batch_id}")
+        ends = totals.groupBy(key).agg(
+            F.max_by(F.struct("t_cnt", "t_min", "t_val"), "seq").alias("e"),
+            F.max((F.col("t_cnt") > F.lit(threshold)).cast("int")).alias("_done"),
+        ).select(
+            key, F.col("e.t_cnt").alias("total_cnt"), F.col("e.t_min").alias("min_ts"),
+            F.col("e.t_val").alias("total_value"), (F.col("_done") == 1).alias("done"),
+        )
+        untouched = prior.join(ends.select(key), key, "left_anti")
+        _save_keyed_carry(ends.unionByName(untouched), folder, batch_id)
+        totals.unpersist()
+
+    return handle
