@@ -297,18 +297,6 @@ def stream_tumbling_processing_sum(spark, root, folder=None, files_per_trigger=D
 
 # ---- partial sums ----------------------------------------------------------
 
-def _count_window_stream(src: DataFrame, key: str | None, n: int) -> DataFrame:
-    keyed = src.withColumn("_key", F.col(key) if key else F.lit(0))
-    fn = functools.partial(folds.count_windows, n=n)
-    return _fold(
-        keyed.select("_key", "seq", "cnt", "ts_ms", "value"),
-        ["_key"],
-        fn,
-        "key INT, window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE",
-        "window_no LONG, rows LONG, cnt LONG, min_ts LONG, value DOUBLE",
-    )
-
-
 def stream_global_count_windows(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, n=COUNT_WINDOW):
     """Count windows of ``n`` over the whole stream; the open window's partial is carried per batch.
 
