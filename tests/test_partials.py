@@ -44,3 +44,16 @@ def test_sweep_and_tumbling(nine):
     assert sweep == {1: (9, 9, 45.0), 2: (4, 8, 36.0), 4: (2, 8, 36.0), 20: (0, 0, 0.0)}
     t = {r.window_start_ms: (r.cnt, r.value) for r in tumbling_sums(nine, "ts_ms", 5000).collect()}
     assert t == {0: (4, 10.0), 5000: (5, 35.0)}
+
+
+@pytest.mark.parametrize("block", [3, 50, 10_000])
+def test_largest_values(spark, block):
+    import random
+
+    from tidewater.operators.aggregates import largest_values
+
+    rnd = random.Random(11)
+    values = rnd.sample(range(-5000, 10**7), 900) + [10**12]
+    df = spark.createDataFrame([(v,) for v in values], "s BIGINT").repartition(7)
+    for k in (1, 5, 64, 900, 2000):
+        assert largest_values(df, "s", k, rows_per_block=block) == sorted(values, reverse=True)[:k]

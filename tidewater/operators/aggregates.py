@@ -119,22 +119,55 @@ def cascade_count_windows(
     return level
 
 
+def largest_values(df: DataFrame, col: str, k: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> list:
+    """The ``k`` largest values of a unique integral column, largest first.
+
+    An ordered limit merges every partition's top ``k`` in one task, which
+    at thousands of partitions is itself a large sort. Instead the values
+    are counted per fixed-width range (a partially aggregated grouping of
+    at most ``rows / rows_per_block`` ranges); the top ranges holding ``k``
+    values bound a filter that reaches the Parquet scan, and only that
+    slice is sorted.
+    """
+    if k <= 0:
+        return []
+    c = F.col(col)
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi")).first()
+    if stats["n"] == 0:
+        return []
+    candidates = df
+    if stats["n"] > rows_per_block:
+        ranges = max(1, stats["n"] // rows_per_block)
+        width = max(1, -(-(int(stats["hi"]) - int(stats["lo"]) + 1) // ranges))
+        block = F.floor((c - F.lit(int(stats["lo"]))) / F.lit(width)).cast("long")
+        counts = sorted(
+            ((r[0], r[1]) for r in df.groupBy(block.alias("b")).agg(F.count(F.lit(1))).collect()), reverse=True
+        )
+        held, cut = 0, None
+        for b, cnt in counts:
+            held += cnt
+            cut = b
+            if held >= k:
+                break
+        candidates = df.where(c >= F.lit(int(stats["lo"]) + cut * width))
+    return [r[0] for r in candidates.select(col).orderBy(c.desc()).limit(k).collect()]
+
+
 def window_size_sweep(df: DataFrame, sizes: Sequence[int], order: str) -> DataFrame:
     """Totals of the rows that fall in full count windows, for each window size.
 
     With ``N`` rows, windows of ``n`` cover the first ``(N div n) * n`` rows in
     ``order``; only the last ``N mod n`` rows form a short window. Those are
-    among the ``max(sizes) - 1`` largest ``order`` values, found with a
-    top-k (no global sort); their boundaries become the filters of one
-    conditional aggregation. Returns ``window_size, windows, total_cnt,
+    among the ``max(sizes) - 1`` largest ``order`` values, found by
+    ``largest_values`` (no global sort); their boundaries become the
+    filters of one conditional aggregation. Returns ``window_size, windows, total_cnt,
     total_value``.
     """
     sizes = sorted(set(int(s) for s in sizes))
     if not sizes or sizes[0] <= 0:
         raise ValueError("window sizes must be positive")
     total_rows = df.count()
-    tail = max(sizes) - 1
-    last = [r[0] for r in df.select(order).orderBy(F.col(order).desc()).limit(tail).collect()] if tail else []
+    last = largest_values(df, order, max(sizes) - 1)
     specs = []
     for n in sizes:
         short = total_rows % n
