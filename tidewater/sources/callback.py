@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from tidewater.session import ship_package
 
+CHUNK_ROWS = 50_000  # rows per recorded file, bounding a task's buffer
+
 
 def deliver(df: DataFrame, fn: Callable[[Iterable[Row]], None]) -> None:
     """Batch: call ``fn`` on every partition's rows, on the executors."""
@@ -72,7 +74,12 @@ class RecordingCallback:
         pq.write_table(table, f"{base}/{tag}-{uuid.uuid4().hex}.parquet", filesystem=fs)
 
     def __call__(self, rows: Iterable[Row]) -> None:
-        buf = [tuple(r[c] for c in self.columns) for r in rows]
+        buf: list[tuple] = []
+        for r in rows:
+            buf.append(tuple(r[c] for c in self.columns))
+            if len(buf) >= CHUNK_ROWS:
+                self._write(buf, f"part-{os.getpid()}")
+                buf = []
         self._write(buf, f"part-{os.getpid()}")
 
     def for_batches(self) -> Callable[[DataFrame, int], None]:
