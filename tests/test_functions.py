@@ -86,3 +86,26 @@ def test_plain_double_text_is_shortest_positional(spark):
     got = [r.t for r in df.select(plain_double_text(F.col("v")).alias("t")).collect()]
     assert got == ["4.75", "10.0", "0.1", "0.0004007349163087638", "0.000054089788407885035", "10000000.0", "123456789.5", "0.0001", "-0.000025", "0.0"]
     assert [float(x) for x in got] == vals
+
+
+def test_partial_and_state_templates(spark):
+    from tidewater.functions.render import partial_line, state_line
+
+    df = spark.createDataFrame([(1, 2, 0.5, "s1", None), (3, 0, 1e-5, "s2", 7)], "c BIGINT, t BIGINT, v DOUBLE, k STRING, s INT")
+    got = df.select(
+        partial_line(F.col("c"), F.col("v")).alias("a"),
+        partial_line(F.col("c"), F.col("v"), F.col("t")).alias("b"),
+        state_line(F.col("k"), F.col("s")).alias("c"),
+    ).collect()
+    assert [tuple(r) for r in got] == [
+        ("MyNum{count=1, value=0.5}", "MyData{count=1, timestamp=2, value=0.5}", "s1 null"),
+        ("MyNum{count=3, value=0.00001}", "MyData{count=3, timestamp=0, value=0.00001}", "s2 7"),
+    ]
+
+
+def test_event_time_on_batch_keeps_rows(spark):
+    from tidewater.operators.windows import with_event_time
+
+    df = spark.createDataFrame([(1000,), (500,)], "ts BIGINT")
+    rows = with_event_time(df, "ts", 3000).collect()
+    assert [r.event_time.timestamp() for r in rows] == [1.0, 0.5]

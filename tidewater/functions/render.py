@@ -54,6 +54,24 @@ def plain_double_text(x: Column) -> Column:
     return F.when(s.contains("E"), rewritten).otherwise(s)
 
 
+def partial_line(cnt: Column, value: Column, ts_ms: Column | None = None) -> Column:
+    """A partial as its record text: ``MyNum{count=1, value=0.5}``, or with a time
+    ``MyData{count=1, timestamp=2, value=0.5}``."""
+    if ts_ms is None:
+        return F.concat(
+            F.lit("MyNum{count="), _text_or_null(cnt), F.lit(", value="), plain_double_text(value), F.lit("}")
+        )
+    return F.concat(
+        F.lit("MyData{count="), _text_or_null(cnt), F.lit(", timestamp="), _text_or_null(ts_ms),
+        F.lit(", value="), plain_double_text(value), F.lit("}"),
+    )
+
+
+def state_line(key: Column, value: Column) -> Column:
+    """A key and its state value (``null`` when the state is empty or expired)."""
+    return F.concat(_text_or_null(key), F.lit(" "), _text_or_null(value))
+
+
 def partial_pair_line(cnt: Column, value: Column) -> Column:
     """``(count,sum)`` as the keyed count-window job prints a partial."""
     return F.concat(F.lit("("), cnt.cast("string"), F.lit(","), plain_double_text(value), F.lit(")"))

@@ -15,6 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_event_time(df: DataFrame, time_ms: str, delay_ms: int, out: str = "event_time") -> DataFrame:
+    """Add ``out``, the event time of epoch-millisecond ``time_ms``, tolerating ``delay_ms`` of disorder.
+
+    On a stream the column carries a watermark trailing the largest seen
+    event time by the delay: windows close when it passes their end, and
+    rows arriving after that are dropped from them. Batches keep every row.
+    """
+    timed = df.withColumn(out, F.timestamp_millis(F.col(time_ms)))
+    if df.isStreaming:
+        timed = timed.withWatermark(out, f"{int(delay_ms)} milliseconds")
+    return timed
+
+
 def floor_div(x: Column, d: int | Column) -> Column:
     """Exact floor division of a BIGINT by a positive integer."""
     dc = F.lit(d) if isinstance(d, int) else d

@@ -27,7 +27,7 @@ from tidewater.functions.timefmt import epoch_ms, utc_hour_bucket
 from tidewater.functions.text import space_tokens
 from tidewater.operators import messages as msg
 from tidewater.operators.rows import id_rules, route_rows
-from tidewater.operators.windows import raw_window_counts, top_n_per_window, tumbling_sums, window_counts
+from tidewater.operators.windows import raw_window_counts, top_n_per_window, tumbling_sums, window_counts, with_event_time
 from tidewater.plans.lines import parsed_lines, quarantined, valid_readings
 from tidewater.plans.sensors import ROUTES, TOP_N, WINDOW_SIZE_MS, WINDOW_SLIDE_MS
 from tidewater.session import ship_package
@@ -49,7 +49,7 @@ from tidewater.streaming.runner import (
 )
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
-WATERMARK_DELAY = "3 seconds"
+WATERMARK_DELAY_MS = 3_000
 READING_COLS = ("seq", "id", "ts_ms", "vc")
 TUMBLE_MS = 5_000
 SALTS = 3
@@ -181,11 +181,7 @@ def stream_callback_delivery(spark, root, folder=None, files_per_trigger=DEFAULT
 # ---- event-time windows ----------------------------------------------------
 
 def _event_levels(src: DataFrame) -> DataFrame:
-    return (
-        src.where(F.col("vc").isNotNull())
-        .select("ts_ms", "vc", F.timestamp_millis(F.col("ts_ms")).alias("event_time"))
-        .withWatermark("event_time", WATERMARK_DELAY)
-    )
+    return with_event_time(src.where(F.col("vc").isNotNull()).select("ts_ms", "vc"), "ts_ms", WATERMARK_DELAY_MS)
 
 
 def _stream_counts(levels: DataFrame) -> DataFrame:
