@@ -19,6 +19,19 @@ def text_scan(spark: SparkSession, path: str, streaming: bool = False, line_sep:
     return reader.schema(TEXT_FILE).option("lineSep", line_sep).text(path)
 
 
+def delimited_file_records(spark: SparkSession, path: str, delimiter: str, streaming: bool = False) -> DataFrame:
+    """Records of text files cut at every ``delimiter`` (any string), as ``value``.
+
+    Empty records between delimiters are kept and an empty piece after the
+    last delimiter is not a record. With a line-feed delimiter one CR ending
+    a record is removed, the unterminated last record's too.
+    """
+    lines = text_scan(spark, path, streaming=streaming, line_sep=delimiter)
+    if delimiter == "\n":
+        lines = lines.select(F.regexp_replace("value", "\r\\z", "").alias("value"))
+    return lines
+
+
 def delimited_records(
     df: DataFrame,
     payload: str,
