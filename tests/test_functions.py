@@ -30,6 +30,7 @@ def test_partial_codec_vectors(spark):
 
 
 def test_decodable_ignores_extra_bytes_and_rejects_short(spark):
+    # Made-up message values: one with trailing extra bytes, one truncated.
     vals = [bytes(range(24)) + b"\x01\x02", bytes(23), None]
     df = spark.createDataFrame([(v,) for v in vals], "b BINARY")
     assert [r.ok for r in df.select(codec.decodable(F.col("b")).alias("ok")).collect()] == [True, False, False]
@@ -43,6 +44,7 @@ def test_space_tokens_follow_java_split(spark):
 
 
 def test_strict_reading_parse(spark):
+    # Made-up malformed reading lines alongside valid ones.
     lines = ["s1,1,2", "s1,+1,2,extra", "s1,1", "s1, 1,2", "s1,1,2.0", "s1,1,2147483648", "s1,1,2\r", "", "S1,-5,-7", ",9223372036854775807,0", "s1,9223372036854775808,0"]
     df = spark.createDataFrame([(x,) for x in lines], "l STRING")
     got = [tuple(r.p) for r in df.select(parse_reading(F.col("l")).alias("p")).collect()]
@@ -60,6 +62,7 @@ def test_split_records(spark):
 
 
 def test_utf8_repair(spark):
+    # Deliberately ill-formed UTF-8, made up for the test.
     vals = [b"ok", b"\xff\xfe", b"a\xe2\x82", "café".encode(), b"", None]
     df = spark.createDataFrame([(v,) for v in vals], "b BINARY")
     got = [r.t for r in df.select(utf8_text(F.col("b")).alias("t")).collect()]

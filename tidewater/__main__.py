@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--n", type=int, default=sensors.TOP_N, help="levels kept per window")
     parser.add_argument("--out", help="Parquet output folder; printed when absent")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tidewater-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     if args.job == "top-levels":
         result = sensors.keyed_window_top_levels(spark, args.root, args.size, args.slide, args.n)
     else:
