@@ -30,3 +30,29 @@ def test_hourly_text_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in read_hourly_text(spark, out).collect()) == sorted(rows)
     files = [p for p in (tmp_path / "files" / "bucket=2026-03-02 13").iterdir() if p.name.endswith(".txt")]
     assert len(files) == 2
+
+
+def test_synthetic_readings_are_reproducible(spark):
+    from tidewater.sources.synthetic import synthetic_readings
+
+    a = {r.idx: (r.id, r.ts_ms, r.vc) for r in synthetic_readings(spark, 500, 3, start_ms=1000).collect()}
+    b = {r.idx: (r.id, r.ts_ms, r.vc) for r in synthetic_readings(spark, 500, 3, start_ms=1000).repartition(4).collect()}
+    assert a == b and sorted(a) == list(range(500))
+    assert {v[0] for v in a.values()} <= {f"s{i}" for i in range(10)} and all(0 <= v[2] < 10 for v in a.values())
+    assert [a[i][1] for i in range(3)] == [1000, 1050, 1100]
+
+
+def test_synthetic_partials_stream_runs(spark, tmp_path):
+    from tidewater.sources.synthetic import synthetic_partials_stream
+
+    q = (
+        synthetic_partials_stream(spark, 50, 1).writeStream.format("memory").queryName("partials_probe")
+        .option("checkpointLocation", str(tmp_path / "ck")).start()
+    )
+    try:
+        q.awaitTermination(3)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    rows = spark.sql("SELECT * FROM partials_probe").collect()
+    assert rows and all(r.cnt == 1 and r.ts_ms == 0 and 0 <= r.value < 1 for r in rows)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from tidewater.functions.parsing import parse_reading
-from tidewater.functions.text import space_tokens
-from tidewater.operators.ordered import running_aggregates
+from tidewater.operators import words
 from tidewater.operators.running import running_argmax
 from tidewater.operators.windows import top_n_per_window, window_counts
 from tidewater.plans.sensors import TOP_N, WINDOW_SIZE_MS, WINDOW_SLIDE_MS
@@ -89,22 +88,15 @@ def socket_lines_top_levels(
     return top_n_per_window(counts, n).select("window_end_ms", "rank", "vc", "cnt")
 
 
-def tokens(text_lines: DataFrame) -> DataFrame:
-    """``line_id, pos, word``: one row per token of each line."""
-    return text_lines.select("line_id", F.posexplode(space_tokens(F.col("value"))).alias("pos", "word"))
-
-
 def word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every word over all lines (partially aggregated per task first)."""
-    t = tokens(read_table(spark, root, "text_lines").select("line_id", "value"))
-    return t.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return words.word_totals(read_table(spark, root, "text_lines").select("value"), "value")
 
 
 def socket_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Per token in arrival order, the word's count so far (emitted at every occurrence)."""
-    t = tokens(read_table(spark, root, "text_lines").select("line_id", "value"))
-    counted = running_aggregates(t, "line_id", {"cnt": ("count", F.lit(1))}, ["word"], then_by=["pos"])
-    return counted.select("line_id", "pos", "word", "cnt")
+    lines_ = read_table(spark, root, "text_lines").select("line_id", "value")
+    return words.running_word_counts(lines_, "value", "line_id")
 
 
 def topic_text_publish(spark: SparkSession, root: str) -> DataFrame:

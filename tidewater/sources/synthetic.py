@@ -35,6 +35,33 @@ def synthetic_partials(spark: SparkSession, n: int, seed: int, ts_ms: Column | i
     )
 
 
+def synthetic_readings(spark: SparkSession, n: int, seed: int, start_ms: int = 0, step_ms: int = 50, sensors: int = 10, levels: int = 10) -> DataFrame:
+    """``idx, id, ts_ms, vc``: ``n`` readings built from their index, ``step_ms`` apart from ``start_ms``."""
+    idx = F.col("id")
+    return spark.range(0, n).select(
+        idx.alias("idx"),
+        F.concat(F.lit("s"), unit_int(seed, idx, "id", sensors).cast("string")).alias("id"),
+        (F.lit(int(start_ms)) + idx * F.lit(int(step_ms))).alias("ts_ms"),
+        unit_int(seed, idx, "vc", levels).alias("vc"),
+    )
+
+
+def synthetic_partials_stream(spark: SparkSession, rate: int, seed: int, timed: bool = False) -> DataFrame:
+    """An unbounded stream of raw partials ``(1, ts_ms, u)`` at ``rate`` rows per second.
+
+    ``ts_ms`` is the generation time when ``timed``, else 0.
+    """
+    src = spark.readStream.format("rate").option("rowsPerSecond", int(rate)).load()
+    idx = F.col("value")
+    ts = F.unix_millis(F.col("timestamp")) if timed else F.lit(0).cast("long")
+    return src.select(
+        idx.alias("idx"),
+        F.lit(1).cast("long").alias("cnt"),
+        ts.alias("ts_ms"),
+        unit_double(seed, idx, "value").alias("value"),
+    )
+
+
 def synthetic_readings_stream(spark: SparkSession, rate: int, seed: int, sensors: int = 10, levels: int = 10) -> DataFrame:
     """An unbounded stream of readings at ``rate`` rows per second.
 

@@ -24,8 +24,8 @@ from pyspark.sql.types import LongType, StructField
 from tidewater.functions import codec
 from tidewater.functions.render import alert_line, reading_line
 from tidewater.functions.timefmt import epoch_ms, utc_hour_bucket
-from tidewater.functions.text import space_tokens
 from tidewater.operators import messages as msg
+from tidewater.operators import words
 from tidewater.operators.rows import id_rules, route_rows
 from tidewater.operators.windows import raw_window_counts, top_n_per_window, tumbling_sums, window_counts, with_event_time
 from tidewater.plans.lines import parsed_lines, quarantined, valid_readings
@@ -412,7 +412,7 @@ def stream_word_count(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_
     """Running word totals, updated per micro-batch; the final count of every word."""
     d = run_dir(spark, "stream_word_count", folder)
     src = _stream(spark, root, "text_lines", files_per_trigger)
-    counts = src.select(F.explode(space_tokens(F.col("value"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = words.word_totals(src, "value")
     to_batches(counts, d, "updates", per_batch_writer(f"{d}/updates"), output_mode="update")
     updates = spark.read.parquet(f"{d}/updates")
     return updates.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
