@@ -5,7 +5,6 @@ import struct
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.plans import lines, messages, partials
 from tidewater.sources.synthetic import synthetic_partials
