@@ -38,31 +38,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{PACKAGE_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[str] = set()
+def ship_executor_code(spark: SparkSession) -> None:
+    """Let Python workers run this package's executor-side functions without installing it.
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of the session.
-
-    Jobs that run Python on executors (callbacks, grouped pandas functions)
-    refer to functions of this package; a zip of it is added to the
-    session's Python files once, as ``--py-files`` would.
+    The stream state machines and the recording callback are pickled by
+    value (their code travels with the task), so executors need only
+    PySpark, pandas, NumPy and PyArrow.
     """
-    import os
-    import zipfile
+    from pyspark import cloudpickle
 
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="tidewater-pkg-")
-    archive = os.path.join(folder, "tidewater.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    from tidewater.sources import callback
+    from tidewater.streaming import folds
+
+    for module in (folds, callback):
+        cloudpickle.register_pickle_by_value(module)

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidewater.session import ship_package
+from tidewater.session import ship_executor_code
 
 CHUNK_ROWS = 50_000  # rows per recorded file, bounding a task's buffer
 
 
 def deliver(df: DataFrame, fn: Callable[[Iterable[Row]], None]) -> None:
     """Batch: call ``fn`` on every partition's rows, on the executors."""
-    ship_package(df.sparkSession)
+    ship_executor_code(df.sparkSession)
     df.foreachPartition(fn)
 
 

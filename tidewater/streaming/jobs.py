@@ -30,7 +30,7 @@ from tidewater.operators.rows import id_rules, route_rows
 from tidewater.operators.windows import raw_window_counts, top_n_per_window, tumbling_sums, window_counts, with_event_time
 from tidewater.plans.lines import parsed_lines, quarantined, valid_readings
 from tidewater.plans.sensors import ROUTES, TOP_N, WINDOW_SIZE_MS, WINDOW_SLIDE_MS
-from tidewater.session import ship_package
+from tidewater.session import ship_executor_code
 from tidewater.sources import topic as topics
 from tidewater.sources.callback import RecordingCallback
 from tidewater.sources.files import read_hourly_text, stream_hourly_text
@@ -62,7 +62,7 @@ PARTIALS_TOPIC = "water-partials"
 
 
 def _stream(spark, root, table, files_per_trigger):
-    ship_package(spark)
+    ship_executor_code(spark)
     return stream_table(spark, root, table, max_files_per_trigger=files_per_trigger)
 
 
@@ -501,7 +501,7 @@ def synthetic_readings_stream(spark, root, folder=None, rate=None, seed=42, rows
     n = rows if rows is not None else read_table(spark, root, "readings").count()
     rate = rate or max(20, n // 4)
     gen = readings_generator(spark, rate, seed)
-    ship_package(spark)
+    ship_executor_code(spark)
     q = (
         gen.writeStream.format("parquet")
         .option("path", f"{d}/rows")

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.session import ship_package, work_dir
+from tidewater.session import ship_executor_code, work_dir
 
 DEFAULT_FILES_PER_TRIGGER = 64
 
@@ -39,7 +39,7 @@ def to_files(
     folder see committed files only, so a restart neither loses nor repeats
     rows. The checkpoint lives in ``<folder>/_checkpoints/<name>``.
     """
-    ship_package(df.sparkSession)
+    ship_executor_code(df.sparkSession)
     writer = (
         df.writeStream.format(fmt)
         .option("path", f"{folder}/{name}")
@@ -54,7 +54,7 @@ def to_files(
 
 def to_batches(df: DataFrame, folder: str, name: str, fn: Callable[[DataFrame, int], None], output_mode: str = "append") -> StreamingQuery:
     """Hand every micro-batch to ``fn(batch_df, batch_id)`` until the available input is consumed."""
-    ship_package(df.sparkSession)
+    ship_executor_code(df.sparkSession)
     writer = (
         df.writeStream.foreachBatch(fn)
         .option("checkpointLocation", f"{folder}/_checkpoints/{name}")
