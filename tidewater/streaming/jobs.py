@@ -181,7 +181,9 @@ def stream_callback_delivery(spark, root, folder=None, files_per_trigger=DEFAULT
 # ---- event-time windows ----------------------------------------------------
 
 def _event_levels(src: DataFrame) -> DataFrame:
-    return with_event_time(src.where(F.col("vc").isNotNull()).select("ts_ms", "vc"), "ts_ms", WATERMARK_DELAY_MS)
+    # Every row advances the watermark, also one without a level.
+    timed = with_event_time(src.select("ts_ms", "vc"), "ts_ms", WATERMARK_DELAY_MS)
+    return timed.where(F.col("vc").isNotNull())
 
 
 def _stream_counts(levels: DataFrame) -> DataFrame:
