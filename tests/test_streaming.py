@@ -65,7 +65,11 @@ def test_stream_restart_equals_batch(spark, data_dir, tmp_path, table, order, st
 
 
 def test_windowed_counts_drop_only_late_rows(spark, data_dir, tmp_path):
-    """Across micro-batches each window is emitted once; counts lie between on-time and all rows."""
+    """Across micro-batches each window is emitted once; counts lie between on-time and all rows.
+
+    A row is strictly on time for a window when the window's end exceeds the
+    largest earlier event time (any row, with or without a level) minus 3 s.
+    """
     src = f"{data_dir}/sf0.001"
     root = str(tmp_path / "root")
     for i, staged in enumerate(split_table(spark, src, root, "readings", "seq", 4)):
@@ -73,6 +77,14 @@ def test_windowed_counts_drop_only_late_rows(spark, data_dir, tmp_path):
     got = streams.stream_keyed_window_level_counts(spark, root, folder=str(tmp_path / "run"), files_per_trigger=1)
     rows = {(r.window_end_ms, r.vc): r.cnt for r in got.collect()}
     assert len(rows) == got.count()
-    full = {(r.window_end_ms, r.vc): r.cnt for r in sensors.keyed_window_level_counts(spark, src).collect()}
-    assert set(rows) <= set(full)
-    assert all(rows[k] <= full[k] for k in rows)
+    on_time, every = {}, {}
+    largest = None
+    for r in sorted(spark.read.parquet(f"{src}/readings.parquet").collect(), key=lambda r: r.seq):
+        if r.vc is not None:
+            for end in ((r.ts_ms // 5000 + 1) * 5000, (r.ts_ms // 5000 + 2) * 5000):
+                every[(end, r.vc)] = every.get((end, r.vc), 0) + 1
+                if largest is None or end > largest - 3000:
+                    on_time[(end, r.vc)] = on_time.get((end, r.vc), 0) + 1
+        largest = r.ts_ms if largest is None else max(largest, r.ts_ms)
+    assert set(on_time) <= set(rows) <= set(every)
+    assert all(on_time.get(k, 0) <= rows[k] <= every[k] for k in rows)
