@@ -130,31 +130,6 @@ def last_high_with_ttl(key, chunks, state: GroupState, ttl_ms: int = 5000, keep_
     yield pd.DataFrame({"seq": df["seq"], "id": key[0], "vc": df["vc"], "last_high": pd.array(out, dtype="Int32")})
 
 
-def first_crossing(key, chunks, state: GroupState, threshold: int = 1000, order: tuple[str, ...] = ("seq",), emit_order: bool = True):
-    """State ``(total_cnt, min_ts, total_value, done)``; emits the first total above ``threshold`` once."""
-    df = _rows(chunks, list(order))
-    if df.empty:
-        return
-    tc, tm, tv, done = state.get if state.exists else (0, None, 0.0, False)
-    if done:
-        return
-    cnts = tc + df["cnt"].astype("int64").cumsum().to_numpy()
-    mins = np.minimum.accumulate(df["ts_ms"].to_numpy())
-    if tm is not None:
-        mins = np.minimum(mins, tm)
-    vals = tv + df["value"].cumsum().to_numpy()
-    hit = np.nonzero(cnts > threshold)[0]
-    if len(hit):
-        i = int(hit[0])
-        state.update((int(cnts[i]), int(mins[i]), float(vals[i]), True))
-        row = {"key_cnt": [key[0]], "total_cnt": [int(cnts[i])], "earliest_ts_ms": [int(mins[i])], "total_value": [float(vals[i])]}
-        if emit_order:
-            row["seq"] = [int(df[order[0]].iloc[i])]
-        yield pd.DataFrame(row)
-    else:
-        state.update((int(cnts[-1]), int(mins[-1]), float(vals[-1]), False))
-
-
 def window_grand_total(key, chunks, state: GroupState, threshold: int = 10_000):
     """State ``(total_cnt, total_value, last_end)``: a grand total over window partials.
 

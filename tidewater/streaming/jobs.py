@@ -480,16 +480,23 @@ def stream_topic_text_publish(spark, root, folder=None, files_per_trigger=DEFAUL
 
 
 def stream_topic_consume_total(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, threshold=CROSSING_THRESHOLD):
-    """Partials topic consumed as a stream: decode, drop redeliveries, first total above the threshold per count."""
+    """Partials topic consumed as a stream: decode, drop redeliveries, first total above the threshold per count.
+
+    Redeliveries are dropped by the stream's deduplication state; each
+    micro-batch is then ordered by delivery (timestamp, partition, offset)
+    per count on the distributed block scan, with per-count totals carried.
+    """
     d = run_dir(spark, "stream_topic_consume_total", folder)
     to_files(msg.undecodable(_topic_stream(spark, root, PARTIALS_TOPIC, files_per_trigger)), d, "quarantine")
     records = _topic_stream(spark, root, PARTIALS_TOPIC, files_per_trigger).dropDuplicates(["key", "value"])
-    decoded = msg.decode_partials(records, keep=("timestamp", "partition", "offset")).withColumn("key_cnt", F.col("cnt"))
-    fn = functools.partial(folds.first_crossing, threshold=threshold, order=("timestamp", "partition", "offset"), emit_order=False)
-    schema = "key_cnt LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE"
-    state = "total_cnt LONG, min_ts LONG, total_value DOUBLE, done BOOLEAN"
-    to_files(_fold(decoded, ["key_cnt"], fn, schema, state), d, "out")
-    return _read(spark, f"{d}/out", schema)
+    decoded = (
+        msg.decode_partials(records, keep=("timestamp", "partition", "offset"))
+        .withColumn("key_cnt", F.col("cnt"))
+        .withColumn("_t", F.unix_micros("timestamp"))
+    )
+    handler = sequence.keyed_first_crossing(f"{d}/crossings", "key_cnt", threshold, order="_t", then_by=("partition", "offset"))
+    to_batches(decoded, d, "crossings", handler)
+    return _read(spark, f"{d}/crossings/out", "key_cnt LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE")
 
 
 def synthetic_readings_stream(spark, root, folder=None, rate=None, seed=42, rows=None):

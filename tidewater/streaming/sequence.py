@@ -227,12 +227,19 @@ def keyed_count_windows(
 
 
 def keyed_first_crossing(
-    folder: str, key: str, threshold: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    folder: str,
+    key: str,
+    threshold: int,
+    order: str = "seq",
+    then_by: tuple[str, ...] = (),
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> Callable[[DataFrame, int], None]:
     """Micro-batch handler: per ``key``, the first running total whose count exceeds ``threshold``, once.
 
-    The carry per key is the running totals and a done flag; keys already
-    done are dropped from later batches before any ordering.
+    Rows are ordered by ``order`` then ``then_by``. The carry per key is the
+    running totals and a done flag; keys already done are dropped from later
+    batches before any ordering. Output rows: ``key_cnt, <order>, total_cnt,
+    earliest_ts_ms, total_value``.
     """
     schema = (
         StructType().add(key, "long").add("total_cnt", "long").add("min_ts", "long")
@@ -244,25 +251,26 @@ def keyed_first_crossing(
         prior = _keyed_carry(spark, folder, schema, batch_id)
         open_keys = batch.join(prior.where(F.col("done")).select(key), key, "left_anti")
         scanned = running_aggregates(
-            open_keys.select(key, "seq", "cnt", "ts_ms", "value"),
-            "seq",
+            open_keys.select(key, order, *then_by, "cnt", "ts_ms", "value"),
+            order,
             {"_c": ("sum", "cnt"), "_m": ("min", "ts_ms"), "_v": ("sum", "value")},
             [key],
             rows_per_block=rows_per_block,
+            then_by=then_by,
         ).join(prior.where(~F.col("done")), key, "left")
         totals = scanned.select(
-            key, "seq", "cnt",
+            key, order, *then_by, "cnt",
             (F.coalesce(F.col("total_cnt"), F.lit(0)) + F.col("_c")).alias("t_cnt"),
             F.least(F.col("min_ts"), F.col("_m")).alias("t_min"),
             (F.coalesce(F.col("total_value"), F.lit(0.0)) + F.col("_v")).alias("t_val"),
         ).persist()
         crossed = totals.where((F.col("t_cnt") > F.lit(threshold)) & (F.col("t_cnt") - F.col("cnt") <= F.lit(threshold)))
         crossed.select(
-            F.col(key).alias("key_cnt"), "seq", F.col("t_cnt").alias("total_cnt"),
+            F.col(key).alias("key_cnt"), order, F.col("t_cnt").alias("total_cnt"),
             F.col("t_min").alias("earliest_ts_ms"), F.col("t_val").alias("total_value"),
         ).write.mode("overwrite").parquet(f"{folder}/out/batch_id={batch_id}")
         ends = totals.groupBy(key).agg(
-            F.max_by(F.struct("t_cnt", "t_min", "t_val"), "seq").alias("e"),
+            F.max_by(F.struct("t_cnt", "t_min", "t_val"), F.struct(order, *then_by)).alias("e"),
             F.max((F.col("t_cnt") > F.lit(threshold)).cast("int")).alias("_done"),
         ).select(
             key, F.col("e.t_cnt").alias("total_cnt"), F.col("e.t_min").alias("min_ts"),
