@@ -25,6 +25,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def bounded(reader, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None):
+    """A stream reader limited per micro-batch by files or, else, by bytes."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        return reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
+    return reader
+
+
 def read_table(
     spark: SparkSession,
     root: str,
@@ -42,17 +51,16 @@ def stream_table(
     name: str,
     schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of table ``name``: every file present or arriving later.
 
-    ``max_files_per_trigger`` bounds each micro-batch, which bounds the rows a
-    stateful operator sees per key and batch.
+    A micro-batch is bounded by file count or by bytes (at most one of the
+    two), which bounds the rows a stateful operator sees per key and batch.
     """
     schema = schema or TABLES[name]
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = bounded(spark.readStream.schema(schema), max_files_per_trigger, max_bytes_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

@@ -4,7 +4,8 @@ Each job runs its query until the available input is consumed
 (``availableNow``), with its checkpoint and sinks in ``folder`` (a fresh
 folder under ``spark.checkpoint.dir`` unless given; giving the same folder
 again resumes from the checkpoint). It returns the committed output, read
-back. ``files_per_trigger`` bounds each micro-batch.
+back. ``files_per_trigger`` bounds each micro-batch by file count; without it a
+micro-batch is bounded to ``DEFAULT_BYTES_PER_TRIGGER`` of input.
 
 Event-time windows are emitted when the watermark passes them. A replay
 of bounded input ends with some windows still open; ``close_at_end``
@@ -35,10 +36,11 @@ from tidewater.sources import topic as topics
 from tidewater.sources.callback import RecordingCallback
 from tidewater.sources.files import read_hourly_text, stream_hourly_text
 from tidewater.sources.synthetic import synthetic_readings_stream as readings_generator
-from tidewater.sources.tables import read_table, stream_table
+from tidewater.sources.tables import bounded, read_table, stream_table
 from tidewater.sources.text import delimited_records
 from tidewater.streaming import folds, sequence
 from tidewater.streaming.runner import (
+    DEFAULT_BYTES_PER_TRIGGER,
     DEFAULT_FILES_PER_TRIGGER,
     await_done,
     final_watermark_ms,
@@ -63,7 +65,9 @@ PARTIALS_TOPIC = "water-partials"
 
 def _stream(spark, root, table, files_per_trigger):
     ship_executor_code(spark)
-    return stream_table(spark, root, table, max_files_per_trigger=files_per_trigger)
+    return stream_table(
+        spark, root, table, max_files_per_trigger=files_per_trigger, max_bytes_per_trigger=DEFAULT_BYTES_PER_TRIGGER
+    )
 
 
 def _fold(df: DataFrame, keys, fn, out_schema: str, state_schema: str, timeout=NO_TIMEOUT) -> DataFrame:
@@ -366,8 +370,11 @@ def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger
         rest = rest.where(F.col("window_end_ms") > F.lit(wm))
     rest.select("window_end_ms", "salt", "cnt", "value").write.mode("overwrite").parquet(f"{d}/partials/batch_id=closing")
     stage2 = (
-        spark.readStream.schema("window_end_ms LONG, salt INT, cnt LONG, value DOUBLE")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        bounded(
+            spark.readStream.schema("window_end_ms LONG, salt INT, cnt LONG, value DOUBLE"),
+            files_per_trigger,
+            DEFAULT_BYTES_PER_TRIGGER,
+        )
         .parquet(f"{d}/partials/*")
         .withColumn("_key", F.lit(0))
         .groupBy("_key")
@@ -393,8 +400,7 @@ def stream_topic_publish_partials(spark, root, folder=None, files_per_trigger=DE
     src = _stream(spark, root, "measurements", files_per_trigger)
     to_batches(src, d, "windows", sequence.count_windows(f"{d}/windows", n))
     windows = (
-        spark.readStream.schema("window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        bounded(spark.readStream.schema("window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE"), files_per_trigger, DEFAULT_BYTES_PER_TRIGGER)
         .parquet(f"{d}/windows/out/*")
     )
     msgs = windows.select(

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.session import ship_executor_code, work_dir
 
-DEFAULT_FILES_PER_TRIGGER = 64
+# Micro-batches are bounded by bytes unless a file count is given.
+DEFAULT_FILES_PER_TRIGGER = None
+DEFAULT_BYTES_PER_TRIGGER = 1 << 30
 
 
 def run_dir(spark: SparkSession, name: str, given: str | None) -> str:
