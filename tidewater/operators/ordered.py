@@ -198,7 +198,7 @@ def running_aggregates(
     )
     joined = rows.join(carry, [*keys, BLOCK])
     out = joined.select(
-        *[c for c in df.columns],
+        *df.columns,
         *[
             _combine(kind, F.col(f"_cy_{name}"), F.col(f"_in_{name}")).alias(name)
             for name, (kind, _) in spec.items()
