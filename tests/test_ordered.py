@@ -159,3 +159,17 @@ def test_count_windows_keyed_and_global(df, rows, block):
     glob = {r["window_no"]: r["ts_ms"] for r in count_windows(d, 10, "seq", rows_per_block=block).collect()}
     srt = sorted(rows)
     assert glob == {w: min(x[3] for x in srt[10 * w: 10 * w + 10]) for w in range(len(srt) // 10)}
+
+
+def test_hot_key_is_split_into_bounded_contiguous_blocks(spark):
+    """One key holds a third of the rows; no (key, block) group grows past about twice the block size."""
+    from tidewater.operators.ordered import BLOCK, assign_blocks
+
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 97}") for i in range(30_000)]
+    df = spark.createDataFrame(rows, "seq BIGINT, k STRING")
+    blocked = assign_blocks(df, "seq", ["k"], rows_per_block=1_000)
+    sizes = blocked.groupBy("k", BLOCK).agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    hot = sorted((r.lo, r.hi, r.n) for r in sizes.where(F.col("k") == "hot").collect())
+    assert len(hot) >= 10 and max(n for _, _, n in hot) <= 2_000
+    assert all(a[1] < b[0] for a, b in zip(hot, hot[1:]))
+    assert sizes.where(F.col("k") != "hot").agg(F.max(BLOCK)).first()[0] == 0
