@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.render import alert_line, reading_line, top_n_block
 from tidewater.functions.timefmt import epoch_ms, utc_hour_bucket, utc_millis_text
 from tidewater.operators.rows import conditional_explode, filter_rows, id_rules, partition_by_key, project, route_rows
-from tidewater.operators.running import jump_alerts, last_high_with_ttl, row_ordinal, running_sum, watermark_marks
+from tidewater.operators.running import jump_alerts, last_high_with_ttl, row_ordinal, running_sum, watermark_marks, with_previous
 from tidewater.operators.windows import raw_window_counts, top_n_per_window, window_counts
 from tidewater.session import work_dir
 from tidewater.sources.callback import RecordingCallback, deliver
@@ -271,3 +271,32 @@ def hourly_level_profile(spark: SparkSession, root: str) -> DataFrame:
         F.max("vc").alias("max_vc"),
         F.avg("vc").alias("mean_vc"),
     )
+
+
+GAP_MS = 5_000  # arrival gaps this long or longer are reported (the state TTL)
+
+
+def sensor_gap_report(spark: SparkSession, root: str, gap_ms: int = GAP_MS) -> DataFrame:
+    """Per sensor, every arrival gap of ``gap_ms`` or more: ``id, seq`` of the reading after it, ``gap_ms``.
+
+    Arrival is ``ingest_ts`` and order is ``seq``; every reading counts,
+    with or without a level. The previous arrival comes from the
+    block-ordered scan, so the hot sensor is spread over many tasks.
+    """
+    r = readings(spark, root).select("seq", "id", F.unix_micros("ingest_ts").alias("_us"))
+    prev = with_previous(r, "id", "_us", "seq", "_prev_us")
+    gap = F.col("_us") - F.col("_prev_us")
+    return prev.where(gap >= F.lit(gap_ms * 1000)).select(
+        "id", "seq", F.call_function("div", gap, F.lit(1000)).alias("gap_ms")
+    )
+
+
+def shard_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per ingest shard and arrival hour: readings, distinct sensors, and readings behind the 3 s watermark."""
+    r = readings(spark, root).select("seq", "id", "ts_ms", "shard", "ingest_ts")
+    marked = watermark_marks(r, "seq", "ts_ms", WATERMARK_DELAY_MS)
+    return marked.groupBy("shard", utc_hour_bucket(epoch_ms(F.col("ingest_ts"))).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct("id").alias("sensors"),
+        F.count(F.when(F.col("behind"), 1)).alias("late"),
+    )
