@@ -6,9 +6,10 @@ of a key to a single task, and a hot key (one sensor, one shard, one bucket)
 can hold a third of a table. Here a key's rows are instead cut into
 contiguous ``order`` ranges ("blocks") of about ``rows_per_block`` rows:
 
-1. ``assign_blocks`` counts rows and the order range per key (a map-side
+1. ``block_plan`` counts rows and the order range per key (a map-side
    partial aggregate). Keys with more rows than ``rows_per_block`` get
-   ``order div width`` as block; all others a single block 0.
+   ``order div width`` as block; all others a single block 0. When no key
+   is that large, the scan is a plain per-key window and step 3 is skipped.
 2. The window runs per ``(key, block)``: many tasks even for one key.
 3. A summary per ``(key, block)`` - a small table - is combined over the
    preceding blocks of its key (a prefix) and joined back as the "carry"
@@ -38,13 +39,18 @@ def _block_of(order: Column, width: Column) -> Column:
     return F.floor(order.cast("double") / width.cast("double")).cast("long")
 
 
-def assign_blocks(
+def block_plan(
     df: DataFrame,
     order: str,
     keys: Sequence[str] = (),
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
-    """Add ``_blk``: contiguous ranges of ``order`` within each key."""
+) -> tuple[DataFrame, bool]:
+    """Add ``_blk`` (contiguous ranges of ``order`` within each key) and tell whether any key was split.
+
+    Runs one small job, the per-key row count, to find keys with more than
+    ``rows_per_block`` rows. When there are none every key is one block, and
+    callers can use a plain per-key window.
+    """
     keys = list(keys)
     o = F.col(order)
     if not keys:
@@ -52,10 +58,10 @@ def assign_blocks(
             F.count(F.lit(1)).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi")
         ).first()
         if stats["n"] <= rows_per_block:
-            return df.withColumn(BLOCK, F.lit(0).cast("long"))
+            return df.withColumn(BLOCK, F.lit(0).cast("long")), False
         blocks = math.ceil(stats["n"] / rows_per_block)
         width = max(1, math.ceil((float(stats["hi"]) - float(stats["lo"]) + 1.0) / blocks))
-        return df.withColumn(BLOCK, _block_of(o, F.lit(width)))
+        return df.withColumn(BLOCK, _block_of(o, F.lit(width))), True
     renamed = [f"_bk{i}" for i in range(len(keys))]
     heavy = (
         df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
@@ -72,10 +78,22 @@ def assign_blocks(
             ).alias("_w"),
         )
     )
+    if heavy.isEmpty():
+        return df.withColumn(BLOCK, F.lit(0).cast("long")), False
     cond = [F.col(k) == F.col(r) for k, r in zip(keys, renamed)]
     joined = df.join(heavy, cond, "left")
     block = F.coalesce(_block_of(o, F.col("_w")), F.lit(0).cast("long"))
-    return joined.withColumn(BLOCK, block).drop(*renamed, "_w")
+    return joined.withColumn(BLOCK, block).drop(*renamed, "_w"), True
+
+
+def assign_blocks(
+    df: DataFrame,
+    order: str,
+    keys: Sequence[str] = (),
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Add ``_blk``: contiguous ranges of ``order`` within each key."""
+    return block_plan(df, order, keys, rows_per_block)[0]
 
 
 def in_block(keys: Sequence[str], *order: str | Column) -> Window:
@@ -176,7 +194,7 @@ def running_aggregates(
     for kind, _ in spec.values():
         if kind not in _KINDS:
             raise ValueError(f"unknown running aggregate {kind!r}")
-    blocked = assign_blocks(df, order, keys, rows_per_block)
+    blocked, split = block_plan(df, order, keys, rows_per_block)
     sort = [order, *then_by]
     sort_key = F.struct(*[F.col(c) for c in sort]) if then_by else F.col(order)
     frame = in_block(keys, *sort).rowsBetween(UNBOUNDED, 0 if inclusive else -1)
@@ -188,6 +206,9 @@ def running_aggregates(
             for name, (kind, c) in spec.items()
         ],
     )
+    if not split:
+        # Every key is one block: the in-block values are the answers.
+        return rows.select(*df.columns, *[F.col(f"_in_{name}").alias(name) for name in spec])
     summary = blocked.groupBy(*keys, BLOCK).agg(
         *[_block_total(kind, c, sort_key).alias(f"_bt_{name}") for name, (kind, c) in spec.items()]
     )

@@ -16,7 +16,7 @@ from tidewater.operators.ordered import (
     BLOCK,
     DEFAULT_ROWS_PER_BLOCK,
     UNBOUNDED,
-    assign_blocks,
+    block_plan,
     before_block,
     in_block,
     over_blocks,
@@ -154,7 +154,16 @@ def first_crossing(
     counts never fall: block totals locate the one block where the crossing
     happens, and only that block's rows are ordered.
     """
-    blocked = assign_blocks(df, order, [key], rows_per_block)
+    blocked, split = block_plan(df, order, [key], rows_per_block)
+    if not split:
+        # One block per key: order each key's rows and carry nothing in.
+        rows = blocked.select(
+            "*",
+            F.lit(0).cast("long").alias("_c_cnt"),
+            F.lit(None).cast("double").alias("_c_val"),
+            F.lit(None).cast(df.schema[time].dataType).alias("_c_min"),
+        )
+        return _crossing_rows(rows, key, order, threshold, count, value, time, then_by)
     summary = blocked.groupBy(key, BLOCK).agg(
         F.sum(count).alias("_b_cnt"), F.sum(value).alias("_b_val"), F.min(time).alias("_b_min")
     )
@@ -171,6 +180,11 @@ def first_crossing(
         (F.col("_c_cnt") <= F.lit(threshold)) & (F.col("_c_cnt") + F.col("_b_cnt") > F.lit(threshold))
     ).drop("_b_cnt")
     rows = blocked.join(crossing, [key, BLOCK])
+    return _crossing_rows(rows, key, order, threshold, count, value, time, then_by)
+
+
+def _crossing_rows(rows, key, order, threshold, count, value, time, then_by):
+    """The crossing row of each key, given rows carrying the totals of earlier blocks."""
     upto = in_block([key], order, *then_by).rowsBetween(UNBOUNDED, 0)
     run = rows.select(
         key,
@@ -214,7 +228,7 @@ def last_high_with_ttl(
     """
     ttl_us = int(ttl_ms) * 1000
     present = df.where(F.col(value).isNotNull()).withColumn("_clk", F.unix_micros(F.col(clock)))
-    blocked = assign_blocks(present, order, [key], rows_per_block)
+    blocked, split = block_plan(present, order, [key], rows_per_block)
     w = in_block([key], order)
     prev_clk = F.lag("_clk").over(w)
     high = F.when(F.col(value) > F.lit(keep_above), F.struct(F.col(order).alias("s"), F.col(value).alias("v")))
@@ -226,6 +240,16 @@ def last_high_with_ttl(
         F.max("_reset").over(w.rowsBetween(UNBOUNDED, 0)).alias("_in_reset"),
         F.max("_high").over(w.rowsBetween(UNBOUNDED, -1)).alias("_in_high"),
     )
+    if not split:
+        # One block per key: nothing is carried in from earlier blocks.
+        high_type = rows.schema["_in_high"].dataType
+        joined = rows.select(
+            "*",
+            F.lit(None).cast("long").alias("_c_reset"),
+            F.lit(None).cast("long").alias("_first_reset"),
+            F.lit(None).cast(high_type).alias("_c_high"),
+        )
+        return _ttl_answer(joined, df.columns, out)
     # The summary comes from the same windowed rows the final join uses, so
     # both branches share one shuffle of the rows.
     summary = rows.groupBy(key, BLOCK).agg(
@@ -252,11 +276,15 @@ def last_high_with_ttl(
         F.max(F.greatest("_b_reset", "_first_reset")).over(prior).alias("_c_reset"),
         F.max("_b_high").over(prior).alias("_c_high"),
     )
-    joined = rows.join(carry, [key, BLOCK])
+    return _ttl_answer(rows.join(carry, [key, BLOCK]), df.columns, out)
+
+
+def _ttl_answer(joined: DataFrame, columns: list[str], out: str) -> DataFrame:
+    """The latest high value before each row, unless a reset came after it."""
     last_reset = F.greatest("_c_reset", "_first_reset", "_in_reset")
     best = F.greatest("_c_high", "_in_high")
     answer = F.when(best.isNotNull() & (last_reset.isNull() | (best["s"] >= last_reset)), best["v"])
-    return joined.select(*df.columns, answer.alias(out))
+    return joined.select(*columns, answer.alias(out))
 
 
 def watermark_marks(
