@@ -1,13 +1,16 @@
 """Declared-schema readers for the raw tables, as batches or as streams.
 
 A table lives either as one Parquet file ``<root>/<name>.parquet`` or as a
-folder of Parquet files with that name. Streams read the same layout with the
-file source; a single-file table is matched with a file-name filter because
-the stream source watches folders.
+folder of Parquet files with that name (always a folder on shared storage).
+Streams read the same layout with the file source; a local single-file
+table is matched with a file-name filter because the stream source watches
+folders.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,11 +21,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+def _is_single_file(path: str) -> bool:
+    """True for a local one-file table; tables on shared storage are folders."""
+    if "://" in path and not path.startswith("file:"):
+        return False
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return os.path.isfile(local)
 
 
 def bounded(reader, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None):
@@ -61,6 +65,6 @@ def stream_table(
     schema = schema or TABLES[name]
     path = table_path(root, name)
     reader = bounded(spark.readStream.schema(schema), max_files_per_trigger, max_bytes_per_trigger)
-    if _is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    if _is_single_file(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
