@@ -56,3 +56,24 @@ def test_synthetic_partials_stream_runs(spark, tmp_path):
         q.stop()
     rows = spark.sql("SELECT * FROM partials_probe").collect()
     assert rows and all(r.cnt == 1 and r.ts_ms == 0 and 0 <= r.value < 1 for r in rows)
+
+
+def test_recording_callback_keeps_latest_committed_attempt(spark, tmp_path):
+    """A retried task's rows count once; an attempt that never committed is ignored."""
+    from tidewater.sources.callback import RecordingCallback
+
+    rec = RecordingCallback(str(tmp_path / "rec"), spark.createDataFrame([], "seq BIGINT, id STRING").schema)
+    fs, root = rec._fs()
+    for attempt, rows, commit in [(0, [(1, "a"), (2, "b")], True), (1, [(1, "a"), (2, "b"), (3, "c")], True), (2, [(9, "z")], False)]:
+        base = f"{root}/partition=0/attempt={attempt}"
+        fs.create_dir(base, recursive=True)
+        rec._write(fs, base, rows, 0)
+        if commit:
+            with fs.open_output_stream(f"{base}/_COMMITTED") as m:
+                m.write(b"")
+    base = f"{root}/partition=1/attempt=0"
+    fs.create_dir(base, recursive=True)
+    rec._write(fs, base, [(4, "d")], 0)
+    with fs.open_output_stream(f"{base}/_COMMITTED") as m:
+        m.write(b"")
+    assert sorted(tuple(r) for r in rec.recorded(spark).collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]

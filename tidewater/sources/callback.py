@@ -9,8 +9,6 @@ inspected afterwards.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -49,9 +47,12 @@ def _local_path(folder: str) -> str:
 class RecordingCallback:
     """A callback that stores every row it is handed as Parquet under ``folder``.
 
-    Instances are pickled to the executors; each call writes its own new
-    file, named by a fresh id, through pyarrow's file systems (local paths
-    and any URI pyarrow understands).
+    Instances are pickled to the executors. Each task attempt writes its rows
+    in bounded chunks under ``partition=<p>/attempt=<a>/`` and then a
+    ``_COMMITTED`` marker; reading back keeps, per partition, the latest
+    committed attempt, so a retried or lost task never doubles its rows.
+    Files go through pyarrow's file systems (local paths and any URI pyarrow
+    understands).
     """
 
     def __init__(self, folder: str, schema: StructType):
@@ -59,37 +60,80 @@ class RecordingCallback:
         self.schema = schema
         self.columns = list(schema.names)
 
-    def _write(self, rows: list[tuple], tag: str) -> None:
-        import pyarrow as pa
+    def _fs(self):
         import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
 
-        if not rows:
-            return
+        if "://" in self.folder and not self.folder.startswith("file:"):
+            return pafs.FileSystem.from_uri(self.folder)
+        return pafs.LocalFileSystem(), _local_path(self.folder)
+
+    def _write(self, fs, base: str, rows: list[tuple], chunk: int) -> None:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import to_arrow_schema
 
         table = pa.Table.from_pylist([dict(zip(self.columns, r)) for r in rows], schema=to_arrow_schema(self.schema))
-        fs, base = pafs.FileSystem.from_uri(self.folder) if "://" in self.folder else (pafs.LocalFileSystem(), _local_path(self.folder))
-        fs.create_dir(base, recursive=True)
-        pq.write_table(table, f"{base}/{tag}-{uuid.uuid4().hex}.parquet", filesystem=fs)
+        pq.write_table(table, f"{base}/chunk-{chunk:05d}.parquet", filesystem=fs)
 
     def __call__(self, rows: Iterable[Row]) -> None:
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        part, attempt = (ctx.partitionId(), ctx.attemptNumber()) if ctx else (0, 0)
+        fs, root = self._fs()
+        base = f"{root}/partition={part}/attempt={attempt}"
+        fs.create_dir(base, recursive=True)
         buf: list[tuple] = []
+        chunk = 0
         for r in rows:
             buf.append(tuple(r[c] for c in self.columns))
             if len(buf) >= CHUNK_ROWS:
-                self._write(buf, f"part-{os.getpid()}")
-                buf = []
-        self._write(buf, f"part-{os.getpid()}")
+                self._write(fs, base, buf, chunk)
+                buf, chunk = [], chunk + 1
+        if buf:
+            self._write(fs, base, buf, chunk)
+        with fs.open_output_stream(f"{base}/_COMMITTED") as marker:
+            marker.write(b"")
 
     def for_batches(self) -> Callable[[DataFrame, int], None]:
-        """The micro-batch form: rows of batch ``batch_id`` land in files tagged with it."""
+        """The micro-batch form: batch ``batch_id`` is written to its own folder.
+
+        A batch handed over again after a restart replaces its folder, so
+        each batch is kept once.
+        """
         folder = self.folder
+        columns = self.columns
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.select(*self.columns).write.mode("append").parquet(f"{folder}/batch={batch_id}")
+            batch.select(*columns).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
         return on_batch
 
     def recorded(self, spark: SparkSession) -> DataFrame:
+        """What the callback kept: per partition, the rows of the latest committed attempt."""
+        fs, root = self._fs()
+        paths = []
+        for info in fs.get_file_info(pafs_selector(root)):
+            if info.base_name == "_COMMITTED":
+                paths.append(info.path.rsplit("/", 1)[0])
+        latest: dict[str, tuple[int, str]] = {}
+        for p in paths:
+            part = p.split("/partition=")[1].split("/")[0]
+            attempt = int(p.split("/attempt=")[1].split("/")[0])
+            if part not in latest or attempt > latest[part][0]:
+                latest[part] = (attempt, p)
+        if not latest:
+            return spark.createDataFrame([], self.schema)
+        prefix = "" if "://" in self.folder and not self.folder.startswith("file:") else "file://"
+        chosen = [f"{prefix}{p}" for _, p in latest.values()]
+        return spark.read.schema(self.schema).parquet(*chosen).select(*self.columns)
+
+    def recorded_batches(self, spark: SparkSession) -> DataFrame:
+        """What the micro-batch form kept, one copy of every batch."""
         return spark.read.schema(self.schema).parquet(self.folder).select(*self.columns)
+
+
+def pafs_selector(root: str):
+    import pyarrow.fs as pafs
+
+    return pafs.FileSelector(root, recursive=True, allow_not_found=True)

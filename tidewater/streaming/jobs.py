@@ -179,7 +179,7 @@ def stream_callback_delivery(spark, root, folder=None, files_per_trigger=DEFAULT
     src = _stream(spark, root, "readings", files_per_trigger).select(*READING_COLS)
     recorder = RecordingCallback(f"{d}/received", read_table(spark, root, "readings").select(*READING_COLS).schema)
     to_batches(src, d, "callback", recorder.for_batches())
-    return _read(spark, f"{d}/received", "seq LONG, id STRING, ts_ms LONG, vc INT").select(*READING_COLS).distinct()
+    return recorder.recorded_batches(spark)
 
 
 # ---- event-time windows ----------------------------------------------------
