@@ -77,3 +77,18 @@ def test_recording_callback_keeps_latest_committed_attempt(spark, tmp_path):
     with fs.open_output_stream(f"{base}/_COMMITTED") as m:
         m.write(b"")
     assert sorted(tuple(r) for r in rec.recorded(spark).collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_batches_are_kept_once_without_deleting(spark, tmp_path):
+    """A batch written twice (a replay after a restart) reads back once; an attempt without a commit record is ignored."""
+    from tidewater.streaming.runner import read_batches, write_batch
+
+    folder = str(tmp_path / "out")
+    one = spark.createDataFrame([(1, "a"), (2, "b")], "n BIGINT, s STRING")
+    write_batch(one, folder, 0)
+    write_batch(one, folder, 0)
+    write_batch(spark.createDataFrame([(3, "c")], "n BIGINT, s STRING"), folder, 1)
+    one.write.parquet(f"{folder}/data/batch_id=1/attempt=zzz-uncommitted")
+    got = sorted(tuple(r) for r in read_batches(spark, folder, "n BIGINT, s STRING").collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c")]
+    assert read_batches(spark, str(tmp_path / "none"), "n BIGINT, s STRING").count() == 0

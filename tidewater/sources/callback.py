@@ -98,14 +98,16 @@ class RecordingCallback:
     def for_batches(self) -> Callable[[DataFrame, int], None]:
         """The micro-batch form: batch ``batch_id`` is written to its own folder.
 
-        A batch handed over again after a restart replaces its folder, so
-        each batch is kept once.
+        A batch handed over again after a restart is kept as another attempt
+        of the same batch; reading back keeps one.
         """
+        from tidewater.streaming.runner import write_batch
+
         folder = self.folder
         columns = self.columns
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.select(*columns).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+            write_batch(batch.select(*columns), folder, batch_id)
 
         return on_batch
 
@@ -130,7 +132,9 @@ class RecordingCallback:
 
     def recorded_batches(self, spark: SparkSession) -> DataFrame:
         """What the micro-batch form kept, one copy of every batch."""
-        return spark.read.schema(self.schema).parquet(self.folder).select(*self.columns)
+        from tidewater.streaming.runner import read_batches
+
+        return read_batches(spark, self.folder, self.schema)
 
 
 def pafs_selector(root: str):

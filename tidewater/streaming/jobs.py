@@ -27,6 +27,7 @@ from tidewater.functions.render import alert_line, reading_line
 from tidewater.functions.timefmt import epoch_ms, utc_hour_bucket
 from tidewater.operators import messages as msg
 from tidewater.operators import words
+from tidewater.operators.ordered import running_aggregates
 from tidewater.operators.rows import id_rules, route_rows
 from tidewater.operators.windows import raw_window_counts, top_n_per_window, tumbling_sums, window_counts, with_event_time
 from tidewater.plans.lines import parsed_lines, quarantined, valid_readings
@@ -45,9 +46,11 @@ from tidewater.streaming.runner import (
     await_done,
     final_watermark_ms,
     per_batch_writer,
+    read_batches,
     run_dir,
     to_batches,
     to_files,
+    write_batch,
 )
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
@@ -149,7 +152,7 @@ def stream_shard_row_counter(spark, root, folder=None, files_per_trigger=DEFAULT
     d = run_dir(spark, "stream_shard_row_counter", folder)
     src = _stream(spark, root, "readings", files_per_trigger).select("seq", "shard")
     to_batches(src, d, "ordinals", sequence.keyed_ordinals(f"{d}/ordinals", "shard"))
-    return _read(spark, f"{d}/ordinals/out", "seq LONG, shard INT, ordinal LONG")
+    return read_batches(spark, f"{d}/ordinals/out", "seq LONG, shard INT, ordinal LONG")
 
 
 def stream_route_sensor_streams(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -227,10 +230,7 @@ def _ranked_windows(spark, d, levels: DataFrame, batch_levels: DataFrame | None,
     rank = functools.partial(top_n_per_window, n=TOP_N)
     q = to_batches(counts, d, "ranked", per_batch_writer(f"{d}/ranked", rank))
     schema = "window_end_ms LONG, vc INT, cnt LONG, rank INT"
-    try:
-        ranked = _read(spark, f"{d}/ranked", schema).select("window_end_ms", "rank", "vc", "cnt")
-    except Exception:
-        ranked = spark.createDataFrame([], "window_end_ms LONG, rank INT, vc INT, cnt LONG")
+    ranked = read_batches(spark, f"{d}/ranked", schema).select("window_end_ms", "rank", "vc", "cnt")
     if batch_levels is None:
         return ranked
     open_ranked = top_n_per_window(_open_counts(batch_levels, final_watermark_ms(q), raw), TOP_N)
@@ -308,7 +308,7 @@ def stream_global_count_windows(spark, root, folder=None, files_per_trigger=DEFA
     d = run_dir(spark, "stream_global_count_windows", folder)
     src = _stream(spark, root, "measurements", files_per_trigger)
     to_batches(src, d, "windows", sequence.count_windows(f"{d}/windows", n))
-    return _read(spark, f"{d}/windows/out", "window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE")
+    return read_batches(spark, f"{d}/windows/out", "window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE")
 
 
 def stream_keyed_bucket_count_windows(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -318,7 +318,7 @@ def stream_keyed_bucket_count_windows(spark, root, folder=None, files_per_trigge
         "bucket", (F.lit(BUCKETS) * F.col("value")).cast("int")
     )
     to_batches(src, d, "windows", sequence.keyed_count_windows(f"{d}/windows", "bucket", COUNT_WINDOW))
-    return _read(spark, f"{d}/windows/out", "bucket INT, window_no LONG, cnt LONG, value DOUBLE")
+    return read_batches(spark, f"{d}/windows/out", "bucket INT, window_no LONG, cnt LONG, value DOUBLE")
 
 
 def stream_running_total_above(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -329,7 +329,7 @@ def stream_running_total_above(spark, root, folder=None, files_per_trigger=DEFAU
     d = run_dir(spark, "stream_running_total_above", folder)
     src = _stream(spark, root, "measurements", files_per_trigger)
     to_batches(src, d, "totals", sequence.running_totals_above(f"{d}/totals", TOTAL_THRESHOLD))
-    return _read(spark, f"{d}/totals/out", "seq LONG, total_cnt LONG, total_value DOUBLE")
+    return read_batches(spark, f"{d}/totals/out", "seq LONG, total_cnt LONG, total_value DOUBLE")
 
 
 def stream_first_threshold_crossing(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, threshold=CROSSING_THRESHOLD):
@@ -338,16 +338,17 @@ def stream_first_threshold_crossing(spark, root, folder=None, files_per_trigger=
     src = _stream(spark, root, "measurements", files_per_trigger).withColumn("key_cnt", F.col("cnt"))
     to_batches(src, d, "crossings", sequence.keyed_first_crossing(f"{d}/crossings", "key_cnt", threshold))
     schema = "key_cnt LONG, seq LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE"
-    return _read(spark, f"{d}/crossings/out", schema)
+    return read_batches(spark, f"{d}/crossings/out", schema)
 
 
-def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, close_at_end=True):
     """Salted 5 s window partials persisted by one query, totalled in order by a second one.
 
-    Stage 1 merges rows per (window, salt) and writes each closed window's
-    partials once; at the end of a replay the open windows are closed from
-    the input. Stage 2 reads those partials as a stream and keeps the grand
-    running total in checkpointed state.
+    Stage 1 merges rows per (window, salt) and commits each closed window's
+    partials once through the file sink. Stage 2 reads those partials as a
+    stream and keeps the grand running total in checkpointed state. At the
+    end of a replay the windows still open are closed from the input, their
+    totals continuing from the committed partials.
     """
     d = run_dir(spark, "stream_salted_window_grand_total", folder)
     src = _stream(spark, root, "measurements", files_per_trigger).withColumn("clock", F.timestamp_millis("ts_ms"))
@@ -358,24 +359,11 @@ def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger
         .agg(F.sum("cnt").alias("cnt"), F.sum("value").alias("value"))
         .select(F.unix_millis(F.col("w.end")).alias("window_end_ms"), "salt", "cnt", "value")
     )
-    q = to_batches(partials, d, "partials", per_batch_writer(f"{d}/partials"))
-    wm = final_watermark_ms(q)
-    rest = tumbling_sums(
-        read_table(spark, root, "measurements").withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int")),
-        "ts_ms",
-        TUMBLE_MS,
-        keys=("salt",),
-    )
-    if wm is not None:
-        rest = rest.where(F.col("window_end_ms") > F.lit(wm))
-    rest.select("window_end_ms", "salt", "cnt", "value").write.mode("overwrite").parquet(f"{d}/partials/batch_id=closing")
+    q = to_files(partials, d, "partials")
+    partial_schema = "window_end_ms LONG, salt INT, cnt LONG, value DOUBLE"
     stage2 = (
-        bounded(
-            spark.readStream.schema("window_end_ms LONG, salt INT, cnt LONG, value DOUBLE"),
-            files_per_trigger,
-            DEFAULT_BYTES_PER_TRIGGER,
-        )
-        .parquet(f"{d}/partials/*")
+        bounded(spark.readStream.schema(partial_schema), files_per_trigger, DEFAULT_BYTES_PER_TRIGGER)
+        .parquet(f"{d}/partials")
         .withColumn("_key", F.lit(0))
         .groupBy("_key")
         .applyInPandasWithState(
@@ -387,7 +375,23 @@ def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger
         )
     )
     to_files(stage2, d, "totals")
-    return _read(spark, f"{d}/totals", "window_end_ms LONG, total_cnt LONG, total_value DOUBLE")
+    totals = _read(spark, f"{d}/totals", "window_end_ms LONG, total_cnt LONG, total_value DOUBLE")
+    if not close_at_end:
+        return totals
+    wm = final_watermark_ms(q)
+    closed = _read(spark, f"{d}/partials", partial_schema).agg(F.sum("cnt").alias("c"), F.sum("value").alias("v")).first()
+    base_cnt, base_val = (closed["c"] or 0), (closed["v"] or 0.0)
+    rest = tumbling_sums(read_table(spark, root, "measurements"), "ts_ms", TUMBLE_MS)
+    if wm is not None:
+        rest = rest.where(F.col("window_end_ms") > F.lit(wm))
+    open_totals = running_aggregates(
+        rest.select("window_end_ms", "cnt", "value"), "window_end_ms", {"_c": ("sum", "cnt"), "_v": ("sum", "value")}
+    ).select(
+        "window_end_ms",
+        (F.col("_c") + F.lit(base_cnt)).alias("total_cnt"),
+        (F.col("_v") + F.lit(base_val)).alias("total_value"),
+    )
+    return totals.unionByName(open_totals.where(F.col("total_cnt") > F.lit(TOTAL_THRESHOLD)))
 
 
 def stream_topic_publish_partials(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, n=COUNT_WINDOW):
@@ -401,7 +405,7 @@ def stream_topic_publish_partials(spark, root, folder=None, files_per_trigger=DE
     to_batches(src, d, "windows", sequence.count_windows(f"{d}/windows", n))
     windows = (
         bounded(spark.readStream.schema("window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE"), files_per_trigger, DEFAULT_BYTES_PER_TRIGGER)
-        .parquet(f"{d}/windows/out/*")
+        .parquet(f"{d}/windows/out/data/*/*")
     )
     msgs = windows.select(
         "window_no",
@@ -411,7 +415,10 @@ def stream_topic_publish_partials(spark, root, folder=None, files_per_trigger=DE
     t = topics.Topic(PARTIALS_TOPIC, path=f"{d}/topic")
     await_done(topics.publish_stream(msgs, t, f"{d}/_checkpoints/topic", id_col="window_no"))
     back = topics.read_topic(spark, t, schema=topics.table_schema(StructField("window_no", LongType())))
-    return back.select("window_no", "key", "value")
+    # A window published again after a restart carries its window number: keep one copy.
+    return back.groupBy("window_no").agg(F.min(F.struct("key", "value")).alias("m")).select(
+        "window_no", F.col("m.key").alias("key"), F.col("m.value").alias("value")
+    )
 
 
 # ---- text and messages -----------------------------------------------------
@@ -422,7 +429,7 @@ def stream_word_count(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_
     src = _stream(spark, root, "text_lines", files_per_trigger)
     counts = words.word_totals(src, "value")
     to_batches(counts, d, "updates", per_batch_writer(f"{d}/updates"), output_mode="update")
-    updates = spark.read.parquet(f"{d}/updates")
+    updates = read_batches(spark, f"{d}/updates", "word STRING, cnt LONG", with_batch_id=True)
     return updates.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
 
@@ -433,14 +440,12 @@ def stream_parse_reading_lines(spark, root, folder=None, files_per_trigger=DEFAU
 
     def split(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_lines(batch).persist()
-        valid_readings(parsed, ("line_id",)).write.mode("overwrite").parquet(f"{d}/readings/batch_id={batch_id}")
-        quarantined(parsed, ("line_id", "source_file", "value")).write.mode("overwrite").parquet(
-            f"{d}/quarantine/batch_id={batch_id}"
-        )
+        write_batch(valid_readings(parsed, ("line_id",)), f"{d}/readings", batch_id)
+        write_batch(quarantined(parsed, ("line_id", "source_file", "value")), f"{d}/quarantine", batch_id)
         parsed.unpersist()
 
     to_batches(src, d, "parse", split)
-    return _read(spark, f"{d}/readings", "line_id LONG, id STRING, ts_ms LONG, vc INT").select("line_id", "id", "ts_ms", "vc")
+    return read_batches(spark, f"{d}/readings", "line_id LONG, id STRING, ts_ms LONG, vc INT")
 
 
 def stream_running_max_level(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -502,7 +507,7 @@ def stream_topic_consume_total(spark, root, folder=None, files_per_trigger=DEFAU
     )
     handler = sequence.keyed_first_crossing(f"{d}/crossings", "key_cnt", threshold, order="_t", then_by=("partition", "offset"))
     to_batches(decoded, d, "crossings", handler)
-    return _read(spark, f"{d}/crossings/out", "key_cnt LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE")
+    return read_batches(spark, f"{d}/crossings/out", "key_cnt LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE")
 
 
 def synthetic_readings_stream(spark, root, folder=None, rate=None, seed=42, rows=None):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidewater.session import ship_executor_code, work_dir
 
@@ -75,15 +78,40 @@ def final_watermark_ms(query: StreamingQuery) -> int | None:
     return int(datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1000)
 
 
-def per_batch_writer(folder: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler writing each batch to ``<folder>/batch_id=<id>``.
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Keep one micro-batch's rows under ``folder``, never deleting anything.
 
-    A batch that is handed over again after a restart overwrites its own
-    folder, so the output holds every batch exactly once.
+    The rows go to a new attempt folder ``data/batch_id=<k>/attempt=<id>``;
+    once that write has committed, a one-row record of the attempt is
+    appended to ``commits``. A batch run again after a restart writes
+    another attempt with the same rows; ``read_batches`` keeps one.
     """
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{folder}/data/batch_id={batch_id}/attempt={attempt}")
+    record = df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch_id LONG, attempt STRING")
+    record.write.mode("append").parquet(f"{folder}/commits")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str | StructType, with_batch_id: bool = False) -> DataFrame:
+    """The rows ``write_batch`` kept: every batch once, from its first committed attempt."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = list(fields.names)
+    full = StructType(list(fields.fields)).add("batch_id", "long").add("attempt", "string")
+    try:
+        commits = spark.read.schema("batch_id LONG, attempt STRING").parquet(f"{folder}/commits")
+        data = spark.read.schema(full).parquet(f"{folder}/data")
+    except Exception:
+        empty = spark.createDataFrame([], full)
+        return empty.select(*names, "batch_id") if with_batch_id else empty.select(*names)
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    kept = data.join(chosen, ["batch_id", "attempt"], "left_semi")
+    return kept.select(*names, "batch_id") if with_batch_id else kept.select(*names)
+
+
+def per_batch_writer(folder: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler keeping each batch's rows with ``write_batch``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        write_batch(transform(batch) if transform else batch, folder, batch_id)
 
     return write

@@ -7,10 +7,11 @@ scan (``operators.ordered``) orders and prefix-sums the batch's rows on many
 tasks, and only a one-row carry - the totals, or the open window's partial
 - passes from batch to batch.
 
-The carry of batch ``k`` is saved as ``<folder>/carry/batch_id=k`` after
-the batch's output ``<folder>/out/batch_id=k``; both are overwritten if
-batch ``k`` runs again after a restart, and batch ``k`` reads the carry of
-the latest earlier batch, so a replay reproduces the same output. Batches
+The carry of batch ``k`` is kept in ``<folder>/carry`` after the batch's
+output in ``<folder>/out`` (both with ``runner.write_batch``, which never
+deletes: a batch run again after a restart adds an identical attempt and
+readers keep one). Batch ``k`` reads the carry of the latest earlier batch,
+so a replay reproduces the same output. Batches
 must arrive in sequence order (each batch's ``seq`` values follow the
 previous batch's), as the files of an arrival-ordered feed do.
 """
@@ -25,20 +26,17 @@ from pyspark.sql.types import StructType
 
 from tidewater.operators.ordered import DEFAULT_ROWS_PER_BLOCK, running_aggregates
 from tidewater.operators.running import row_ordinal
+from tidewater.streaming.runner import read_batches, write_batch
 
 
 def _carry(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> Row | None:
-    try:
-        with_batch = StructType(list(schema.fields)).add("batch_id", "long")
-        saved = spark.read.schema(with_batch).parquet(f"{folder}/carry")
-    except Exception:
-        return None
+    saved = read_batches(spark, f"{folder}/carry", schema, with_batch_id=True)
     latest = saved.where(F.col("batch_id") < F.lit(batch_id)).orderBy(F.col("batch_id").desc()).limit(1).collect()
     return latest[0] if latest else None
 
 
 def _save_carry(spark: SparkSession, folder: str, schema: StructType, values: tuple, batch_id: int) -> None:
-    spark.createDataFrame([values], schema).write.mode("overwrite").parquet(f"{folder}/carry/batch_id={batch_id}")
+    write_batch(spark.createDataFrame([values], schema), f"{folder}/carry", batch_id)
 
 
 TOTALS = StructType().add("total_cnt", "long").add("total_value", "double")
@@ -59,9 +57,7 @@ def running_totals_above(
             {"_c": ("sum", "cnt"), "_v": ("sum", "value")},
             rows_per_block=rows_per_block,
         ).select("seq", (F.col("_c") + F.lit(tc)).alias("total_cnt"), (F.col("_v") + F.lit(tv)).alias("total_value"))
-        scanned.where(F.col("total_cnt") > F.lit(threshold)).write.mode("overwrite").parquet(
-            f"{folder}/out/batch_id={batch_id}"
-        )
+        write_batch(scanned.where(F.col("total_cnt") > F.lit(threshold)), f"{folder}/out", batch_id)
         last = batch.agg(F.sum("cnt").alias("c"), F.sum("value").alias("v")).first()
         _save_carry(spark, folder, TOTALS, (tc + (last["c"] or 0), tv + (last["v"] or 0.0)), batch_id)
 
@@ -115,9 +111,7 @@ def count_windows(
                 F.sum("value").alias("value"),
             )
         windows = windows.persist()
-        windows.where(F.col("rows") == F.lit(n)).drop("rows").write.mode("overwrite").parquet(
-            f"{folder}/out/batch_id={batch_id}"
-        )
+        write_batch(windows.where(F.col("rows") == F.lit(n)).drop("rows"), f"{folder}/out", batch_id)
         tail = windows.where(F.col("rows") < F.lit(n)).collect()
         if tail:
             t = tail[0]
@@ -139,20 +133,15 @@ def count_windows(
 
 
 def _keyed_carry(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> DataFrame:
-    with_batch = StructType(list(schema.fields)).add("batch_id", "long")
-    try:
-        saved = spark.read.schema(with_batch).parquet(f"{folder}/carry")
-        earlier = saved.where(F.col("batch_id") < F.lit(batch_id))
-        latest = earlier.agg(F.max("batch_id")).first()[0]
-    except Exception:
-        latest = None
+    saved = read_batches(spark, f"{folder}/carry", schema, with_batch_id=True).where(F.col("batch_id") < F.lit(batch_id))
+    latest = saved.agg(F.max("batch_id")).first()[0]
     if latest is None:
         return spark.createDataFrame([], schema)
     return saved.where(F.col("batch_id") == F.lit(latest)).select(*schema.names)
 
 
 def _save_keyed_carry(carry: DataFrame, folder: str, batch_id: int) -> None:
-    carry.write.mode("overwrite").parquet(f"{folder}/carry/batch_id={batch_id}")
+    write_batch(carry, f"{folder}/carry", batch_id)
 
 
 def keyed_ordinals(folder: str, key: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Callable[[DataFrame, int], None]:
@@ -166,7 +155,7 @@ def keyed_ordinals(folder: str, key: str, rows_per_block: int = DEFAULT_ROWS_PER
         out = ranked.join(prior, key, "left").select(
             "seq", key, (F.coalesce(F.col("seen"), F.lit(0)) + F.col("_rank")).alias("ordinal")
         )
-        out.write.mode("overwrite").parquet(f"{folder}/out/batch_id={batch_id}")
+        write_batch(out, f"{folder}/out", batch_id)
         counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("seen"))
         merged = prior.unionByName(counts).groupBy(key).agg(F.sum("seen").cast("long").alias("seen"))
         _save_keyed_carry(merged, folder, batch_id)
@@ -205,9 +194,7 @@ def keyed_count_windows(
             .agg(F.sum("rows").alias("rows"), F.sum("cnt").alias("cnt"), F.min("ts_ms").alias("ts_ms"), F.sum("value").alias("value"))
             .persist()
         )
-        windows.where(F.col("rows") == F.lit(n)).drop("rows").write.mode("overwrite").parquet(
-            f"{folder}/out/batch_id={batch_id}"
-        )
+        write_batch(windows.where(F.col("rows") == F.lit(n)).drop("rows"), f"{folder}/out", batch_id)
         # Per key the newest window is the open one; a full newest window
         # leaves an empty open window after it.
         newest = windows.groupBy(key).agg(F.max_by(F.struct("window_no", "rows", "cnt", "ts_ms", "value"), "window_no").alias("w"))
@@ -265,10 +252,14 @@ def keyed_first_crossing(
             (F.coalesce(F.col("total_value"), F.lit(0.0)) + F.col("_v")).alias("t_val"),
         ).persist()
         crossed = totals.where((F.col("t_cnt") > F.lit(threshold)) & (F.col("t_cnt") - F.col("cnt") <= F.lit(threshold)))
-        crossed.select(
-            F.col(key).alias("key_cnt"), order, F.col("t_cnt").alias("total_cnt"),
-            F.col("t_min").alias("earliest_ts_ms"), F.col("t_val").alias("total_value"),
-        ).write.mode("overwrite").parquet(f"{folder}/out/batch_id={batch_id}")
+        write_batch(
+            crossed.select(
+                F.col(key).alias("key_cnt"), order, F.col("t_cnt").alias("total_cnt"),
+                F.col("t_min").alias("earliest_ts_ms"), F.col("t_val").alias("total_value"),
+            ),
+            f"{folder}/out",
+            batch_id,
+        )
         ends = totals.groupBy(key).agg(
             F.max_by(F.struct("t_cnt", "t_min", "t_val"), F.struct(order, *then_by)).alias("e"),
             F.max((F.col("t_cnt") > F.lit(threshold)).cast("int")).alias("_done"),
