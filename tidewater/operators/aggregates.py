@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import DEFAULT_ROWS_PER_BLOCK
@@ -125,9 +125,10 @@ def largest_values(df: DataFrame, col: str, k: int, rows_per_block: int = DEFAUL
     An ordered limit merges every partition's top ``k`` in one task, which
     at thousands of partitions is itself a large sort. Instead the values
     are counted per fixed-width range (a partially aggregated grouping of
-    at most ``rows / rows_per_block`` ranges); the top ranges holding ``k``
-    values bound a filter that reaches the Parquet scan, and only that
-    slice is sorted.
+    at most ``rows / rows_per_block`` ranges, prefix-summed from the top in
+    Spark); the top ranges holding ``k`` values bound a filter that reaches
+    the Parquet scan, and only that slice is sorted. One row reaches the
+    driver.
     """
     if k <= 0:
         return []
@@ -140,15 +141,13 @@ def largest_values(df: DataFrame, col: str, k: int, rows_per_block: int = DEFAUL
         ranges = max(1, stats["n"] // rows_per_block)
         width = max(1, -(-(int(stats["hi"]) - int(stats["lo"]) + 1) // ranges))
         block = F.floor((c - F.lit(int(stats["lo"]))) / F.lit(width)).cast("long")
-        counts = sorted(
-            ((r[0], r[1]) for r in df.groupBy(block.alias("b")).agg(F.count(F.lit(1))).collect()), reverse=True
-        )
-        held, cut = 0, None
-        for b, cnt in counts:
-            held += cnt
-            cut = b
-            if held >= k:
-                break
+        # Counts per range, and from the top range down the rows held so far:
+        # the cut is the first range at which k rows are held (or the lowest).
+        counts = df.groupBy(block.alias("b")).agg(F.count(F.lit(1)).alias("n"))
+        held = F.sum("n").over(Window.orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, 0))
+        ranked = counts.select("b", held.alias("held"))
+        enough = ranked.where(F.col("held") >= F.lit(k)).agg(F.max("b")).first()[0]
+        cut = enough if enough is not None else ranked.agg(F.min("b")).first()[0]
         candidates = df.where(c >= F.lit(int(stats["lo"]) + cut * width))
     return [r[0] for r in candidates.select(col).orderBy(c.desc()).limit(k).collect()]
 
