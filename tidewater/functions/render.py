@@ -10,6 +10,11 @@ def _text_or_null(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("null"))
 
 
+# Record text formats, as the sensor tools print them: readings as
+# WaterSensor{id='..', ts=.., vc=..}, partials as MyNum{count=.., value=..}
+# or MyData{count=.., timestamp=.., value=..}.
+
+
 def reading_line(id_: Column, ts_ms: Column, vc: Column) -> Column:
     """``WaterSensor{id='s1', ts=1, vc=1}``; a missing level prints as ``null``."""
     return F.concat(
