@@ -48,3 +48,14 @@ def test_key_partitioning_co_locates_sensors(spark, data_dir):
     spread = df.select("id", F.spark_partition_id().alias("p")).distinct().groupBy("id").count()
     assert spread.where(F.col("count") > 1).count() == 0
     assert df.count() == spark.read.parquet(f"{data_dir}/sf0.01/readings.parquet").count()
+
+
+def test_command_line_default_job(spark, data_dir, tmp_path):
+    """``python -m tidewater`` runs the sliding top-N report with size, slide and n from its arguments."""
+    from tidewater.__main__ import main
+
+    out = str(tmp_path / "top")
+    main(["--root", f"{data_dir}/sf0.001", "--size", "20000", "--slide", "10000", "--n", "3", "--out", out])
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    expected = sorted(tuple(r) for r in sensors.keyed_window_top_levels(spark, f"{data_dir}/sf0.001", 20000, 10000, 3).collect())
+    assert got == expected and max(r[1] for r in got) == 3
