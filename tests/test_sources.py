@@ -50,8 +50,9 @@ def test_synthetic_partials_stream_runs(spark, tmp_path):
         .option("checkpointLocation", str(tmp_path / "ck")).start()
     )
     try:
-        q.awaitTermination(3)
-        q.processAllAvailable()
+        for _ in range(60):
+            if q.awaitTermination(0.5) or spark.sql("SELECT count(*) FROM partials_probe").first()[0] > 0:
+                break
     finally:
         q.stop()
     rows = spark.sql("SELECT * FROM partials_probe").collect()
