@@ -166,3 +166,37 @@ def test_preaggregate_publish_decodes_to_count_windows(spark, root):
     assert got.keys() == windows.keys()
     for k, (c, t, v) in windows.items():
         assert got[k][:2] == (c, t) and got[k][2] == pytest.approx(v)
+
+
+def test_parse_quarantine_holds_every_bad_line(spark, root, tmp_path):
+    out = str(tmp_path / "parse")
+    typed = lines.parse_reading_lines(spark, root, out=out)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.columns == ["line_id", "source_file", "value", "reason"]
+    total = spark.read.parquet(f"{root}/reading_lines.parquet").count()
+    assert typed.count() + bad.count() == total
+    assert typed.join(bad, "line_id").count() == 0
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {
+        "null line", "fewer than 3 fields", "ts is not a 64-bit integer", "vc is not a 32-bit integer"
+    }
+
+
+def test_routes_land_in_their_own_folders(spark, root, tmp_path):
+    import os
+
+    from tidewater.plans import sensors
+
+    out = str(tmp_path / "routes")
+    routed = sensors.route_sensor_streams(spark, root, out=out)
+    folders = sorted(p for p in os.listdir(out) if p.startswith("route="))
+    assert folders == ["route=core", "route=main", "route=nrth0"]
+    assert routed.count() == spark.read.parquet(f"{root}/readings.parquet").count()
+
+
+def test_decode_quarantine_has_every_rejected_record(spark, root, tmp_path):
+    out = str(tmp_path / "decode")
+    decoded = messages.decode_partials(spark, root, out=out)
+    rejected = spark.read.parquet(f"{out}/quarantine")
+    records = spark.read.parquet(f"{root}/messages.parquet").where("topic = 'water-partials'")
+    assert decoded.count() + rejected.count() == records.count()
+    assert all(r.value_bytes is None or r.value_bytes < 24 for r in rejected.collect())

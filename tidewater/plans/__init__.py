@@ -3,6 +3,6 @@
 ``root`` holds the raw tables (``readings``, ``reading_lines``,
 ``stream_chunks``, ``measurements``, ``messages``, ``text_lines``,
 ``traffic_lines``). Jobs that write files, topics or quarantine tables put
-them in a fresh folder under ``spark.checkpoint.dir`` and return what they
-wrote, read back.
+them in ``out`` when given, else in a fresh folder under
+``spark.checkpoint.dir``, and return what they wrote, read back.
 """

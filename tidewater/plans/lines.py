@@ -37,21 +37,21 @@ def quarantined(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return parsed.where(F.col("_p.reason").isNotNull()).select(*keep, F.col("_p.reason").alias("reason"))
 
 
-def parse_reading_lines(spark: SparkSession, root: str) -> DataFrame:
+def parse_reading_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed readings from raw lines; bad lines go to a quarantine table with a reason.
 
     Both tables are written; the typed one is returned, read back.
     """
-    out = work_dir(spark, "parse_reading_lines")
+    out = out or work_dir(spark, "parse_reading_lines")
     parsed = parsed_lines(read_table(spark, root, "reading_lines"))
     quarantined(parsed, ("line_id", "source_file", "value")).write.parquet(f"{out}/quarantine")
     valid_readings(parsed, ("line_id",)).write.parquet(f"{out}/readings")
     return spark.read.schema("line_id BIGINT, id STRING, ts_ms BIGINT, vc INT").parquet(f"{out}/readings")
 
 
-def running_max_level(spark: SparkSession, root: str) -> DataFrame:
+def running_max_level(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per valid line, the sensor's highest-level line so far; the newer line wins a tie."""
-    out = work_dir(spark, "running_max_level")
+    out = out or work_dir(spark, "running_max_level")
     parsed = parsed_lines(read_table(spark, root, "reading_lines").select("line_id", "value"))
     quarantined(parsed, ("line_id", "value")).write.parquet(f"{out}/quarantine")
     valid = valid_readings(parsed, ("line_id",))
@@ -77,9 +77,10 @@ def socket_lines_top_levels(
     size_ms: int = WINDOW_SIZE_MS,
     slide_ms: int = WINDOW_SLIDE_MS,
     n: int = TOP_N,
+    out: str | None = None,
 ) -> DataFrame:
     """Top levels per sliding window straight from gateway payloads; bad records quarantined."""
-    out = work_dir(spark, "socket_lines_top_levels")
+    out = out or work_dir(spark, "socket_lines_top_levels")
     records = delimited_record_ingest(spark, root)
     parsed = parsed_lines(records, "record")
     quarantined(parsed, ("chunk_id", "pos", "record")).write.parquet(f"{out}/quarantine")
@@ -99,9 +100,9 @@ def socket_word_count(spark: SparkSession, root: str) -> DataFrame:
     return words.running_word_counts(lines_, "value", "line_id")
 
 
-def topic_text_publish(spark: SparkSession, root: str) -> DataFrame:
+def topic_text_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Text lines published as unkeyed UTF-8 messages; the messages read back."""
-    out = work_dir(spark, "topic_text_publish")
+    out = out or work_dir(spark, "topic_text_publish")
     topic = Topic(TEXT_TOPIC, path=out)
     lines = read_table(spark, root, "text_lines").select("line_id", "value")
     msgs = lines.select("line_id", F.lit(None).cast("binary").alias("key"), text_value(F.col("value")).alias("value"))

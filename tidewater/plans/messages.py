@@ -28,9 +28,9 @@ def topic_text_consume(spark: SparkSession, root: str) -> DataFrame:
     return decode_text(topic_records(spark, root, TEXT_TOPIC))
 
 
-def decode_partials(spark: SparkSession, root: str) -> DataFrame:
+def decode_partials(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Binary partials decoded; records too short to decode are quarantined with their length."""
-    out = work_dir(spark, "decode_partials")
+    out = out or work_dir(spark, "decode_partials")
     records = topic_records(spark, root, PARTIALS_TOPIC)
     undecodable(records).write.parquet(f"{out}/quarantine")
     return decode(records)
@@ -51,9 +51,11 @@ def message_partials_window_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def consume_total_to_threshold(spark: SparkSession, root: str, threshold: int = CROSSING_THRESHOLD) -> DataFrame:
+def consume_total_to_threshold(
+    spark: SparkSession, root: str, threshold: int = CROSSING_THRESHOLD, out: str | None = None
+) -> DataFrame:
     """Per decoded count, the first running total above the threshold, in delivery order."""
-    out = work_dir(spark, "consume_total_to_threshold")
+    out = out or work_dir(spark, "consume_total_to_threshold")
     records = topic_records(spark, root, PARTIALS_TOPIC)
     undecodable(records).write.parquet(f"{out}/quarantine")
     unique = first_deliveries(records)

@@ -168,18 +168,22 @@ def _window_topic_schema():
     return table_schema(StructField("window_no", LongType()))
 
 
-def preaggregate_publish(spark: SparkSession, root: str, n: int = PUBLISH_WINDOW) -> DataFrame:
+def preaggregate_publish(spark: SparkSession, root: str, n: int = PUBLISH_WINDOW, out: str | None = None) -> DataFrame:
     """Count windows of ``n`` published as binary messages; the messages read back."""
-    topic = Topic(PARTIALS_TOPIC, path=work_dir(spark, "preaggregate_publish"))
+    topic = Topic(PARTIALS_TOPIC, path=out or work_dir(spark, "preaggregate_publish"))
     publish(_windowed_messages(measurements(spark, root), n), topic, id_col="window_no")
     return read_topic(spark, topic, schema=_window_topic_schema()).select("window_no", "key", "value")
 
 
 def preaggregate_and_total(
-    spark: SparkSession, root: str, n: int = PUBLISH_WINDOW, threshold: int = CROSSING_THRESHOLD
+    spark: SparkSession,
+    root: str,
+    n: int = PUBLISH_WINDOW,
+    threshold: int = CROSSING_THRESHOLD,
+    out: str | None = None,
 ) -> DataFrame:
     """Pre-aggregate, publish, read back, decode, and report each count's first total above the threshold."""
-    topic = Topic(PARTIALS_TOPIC, path=work_dir(spark, "preaggregate_and_total"))
+    topic = Topic(PARTIALS_TOPIC, path=out or work_dir(spark, "preaggregate_and_total"))
     publish(_windowed_messages(measurements(spark, root), n), topic, id_col="window_no")
     back = read_topic(spark, topic, schema=_window_topic_schema())
     decoded = decode(back, keep=("window_no",)).withColumn("key_cnt", F.col("cnt"))
@@ -202,13 +206,13 @@ def synthetic_partials_table(spark: SparkSession, root: str, seed: int = SEED) -
     return synthetic_partials(spark, _stand_in_rows(spark, root), seed)
 
 
-def synthetic_partials_hourly_files(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+def synthetic_partials_hourly_files(spark: SparkSession, root: str, seed: int = SEED, out: str | None = None) -> DataFrame:
     """Generated raw partials written as ``(1,u)`` lines in the folder of their write hour.
 
     The lines carry no index, so the read-back matches each line to its
     generated row by value (the text round-trips the double exactly).
     """
-    out = work_dir(spark, "synthetic_partials_hourly_files")
+    out = out or work_dir(spark, "synthetic_partials_hourly_files")
     n = _stand_in_rows(spark, root)
     rows = synthetic_partials(spark, n, seed)
     lines = rows.select(
@@ -224,7 +228,7 @@ def synthetic_partials_hourly_files(spark: SparkSession, root: str, seed: int =
     return back.join(rows.select("idx", "value"), "value").select("bucket", "idx", "cnt", "value")
 
 
-def synthetic_sum_benchmark(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+def synthetic_sum_benchmark(spark: SparkSession, root: str, seed: int = SEED, out: str | None = None) -> DataFrame:
     """Generated partials totalled through count-window pre-aggregation, timed per window size.
 
     The index is dense, so a row's window is ``idx div w``: each size is one
@@ -240,7 +244,7 @@ def synthetic_sum_benchmark(spark: SparkSession, root: str, seed: int = SEED) ->
         timings[w] = time.perf_counter() - started
         log.info("window size %d: %.3f s", w, timings[w])
         results.append((w, total["windows"], total["total_cnt"], float(total["total_value"])))
-    out = work_dir(spark, "synthetic_sum_benchmark")
+    out = out or work_dir(spark, "synthetic_sum_benchmark")
     spark.createDataFrame([(json.dumps({str(k): v for k, v in timings.items()}),)], "timings STRING").write.text(out)
     return spark.createDataFrame(
         results, "window_size BIGINT, windows BIGINT, total_cnt BIGINT, total_value DOUBLE"

@@ -69,9 +69,9 @@ def key_partitioned_readings(spark: SparkSession, root: str) -> DataFrame:
     return partition_by_key(readings(spark, root).select(*READING_COLS), ["id"])
 
 
-def route_sensor_streams(spark: SparkSession, root: str) -> DataFrame:
+def route_sensor_streams(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every reading in exactly one route, each route written to its own folder in one pass."""
-    out = work_dir(spark, "route_sensor_streams")
+    out = out or work_dir(spark, "route_sensor_streams")
     routed = route_rows(readings(spark, root).select(*READING_COLS), id_rules(ROUTES))
     routed.write.partitionBy("route").parquet(out)
     back = spark.read.schema("seq BIGINT, id STRING, ts_ms BIGINT, vc INT, route STRING").parquet(out)
@@ -169,9 +169,9 @@ def report_blocks(ranked: DataFrame) -> DataFrame:
     )
 
 
-def readings_hourly_files(spark: SparkSession, root: str) -> DataFrame:
+def readings_hourly_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every reading as a text line in the folder of its arrival hour; the files read back."""
-    out = work_dir(spark, "readings_hourly_files")
+    out = out or work_dir(spark, "readings_hourly_files")
     r = readings(spark, root)
     lines = r.select(
         utc_hour_bucket(epoch_ms(F.col("ingest_ts"))).alias("bucket"),
@@ -181,9 +181,9 @@ def readings_hourly_files(spark: SparkSession, root: str) -> DataFrame:
     return read_hourly_text(spark, out)
 
 
-def alert_lines_hourly_files(spark: SparkSession, root: str) -> DataFrame:
+def alert_lines_hourly_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Jump alerts as text lines in the folder of their arrival hour; the files read back."""
-    out = work_dir(spark, "alert_lines_hourly_files")
+    out = out or work_dir(spark, "alert_lines_hourly_files")
     r = readings(spark, root).select(*READING_COLS, "ingest_ts")
     alerts = jump_alerts(r, "id", "vc", "seq", JUMP_THRESHOLD)
     lines = alerts.select(
@@ -194,9 +194,9 @@ def alert_lines_hourly_files(spark: SparkSession, root: str) -> DataFrame:
     return read_hourly_text(spark, out)
 
 
-def routed_hourly_files(spark: SparkSession, root: str) -> DataFrame:
+def routed_hourly_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Routed readings as text lines under one folder per route and hour, in one pass."""
-    out = work_dir(spark, "routed_hourly_files")
+    out = out or work_dir(spark, "routed_hourly_files")
     r = readings(spark, root)
     lines = route_rows(r, id_rules(ROUTES)).select(
         "route",
@@ -207,9 +207,9 @@ def routed_hourly_files(spark: SparkSession, root: str) -> DataFrame:
     return read_hourly_text(spark, out, folders=("route", "bucket"))
 
 
-def callback_delivery(spark: SparkSession, root: str) -> DataFrame:
+def callback_delivery(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every reading handed to a callback; what the callback recorded."""
-    out = work_dir(spark, "callback_delivery")
+    out = out or work_dir(spark, "callback_delivery")
     r = readings(spark, root).select(*READING_COLS)
     recorder = RecordingCallback(out, r.schema)
     deliver(r, recorder)
