@@ -40,6 +40,7 @@ from tidewater.sources.synthetic import synthetic_readings_stream as readings_ge
 from tidewater.sources.tables import bounded, read_table, stream_table
 from tidewater.sources.text import delimited_records
 from tidewater.streaming import folds, sequence
+from tidewater.streaming.split_scan import keyed_stream_scan
 from tidewater.streaming.runner import (
     DEFAULT_BYTES_PER_TRIGGER,
     DEFAULT_FILES_PER_TRIGGER,
@@ -86,12 +87,18 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # ---- sensor readings -------------------------------------------------------
 
 def stream_running_level_sum(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
-    """Running level sum per sensor, state carried across micro-batches and restarts."""
+    """Running level sum per sensor across micro-batches and restarts, with no sensor in one task.
+
+    Each micro-batch is scanned in blocks; only per-sensor batch totals are
+    folded in streaming state (``streaming.split_scan``).
+    """
     d = run_dir(spark, "stream_running_level_sum", folder)
     src = _stream(spark, root, "readings", files_per_trigger).where(F.col("vc").isNotNull()).select(*READING_COLS)
-    schema = "seq LONG, id STRING, ts_ms LONG, vc_sum LONG"
-    to_files(_fold(src, ["id"], folds.running_sum, schema, "first_ts LONG, total LONG"), d, "out")
-    return _read(spark, f"{d}/out", schema)
+    res = keyed_stream_scan(
+        spark, src, d, "id", "seq", {"vc_sum": ("sum", "vc"), "_first_ts": ("first", "ts_ms")},
+        files_per_trigger=files_per_trigger,
+    )
+    return res.select("seq", "id", F.col("_first_ts").alias("ts_ms"), "vc_sum")
 
 
 def _alerts(src: DataFrame) -> DataFrame:
@@ -106,10 +113,15 @@ def _alerts(src: DataFrame) -> DataFrame:
 
 
 def stream_level_jump_alerts(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
-    """Jump alerts with the last level per sensor kept in checkpointed state."""
+    """Jump alerts with each sensor's last level carried between micro-batches, no sensor in one task."""
     d = run_dir(spark, "stream_level_jump_alerts", folder)
-    to_files(_alerts(_stream(spark, root, "readings", files_per_trigger)).drop("ingest_ts"), d, "out")
-    return _read(spark, f"{d}/out", "seq LONG, id STRING, ts_ms LONG, vc INT, prev_vc INT")
+    src = _stream(spark, root, "readings", files_per_trigger).where(F.col("vc").isNotNull()).select(*READING_COLS)
+    res = keyed_stream_scan(
+        spark, src, d, "id", "seq", {"prev_vc": ("last", "vc")}, inclusive=False, files_per_trigger=files_per_trigger
+    )
+    prev = F.coalesce(F.col("prev_vc"), F.lit(0)).cast("int")
+    alerts = res.withColumn("prev_vc", prev)
+    return alerts.where(F.abs(F.col("vc").cast("long") - F.col("prev_vc").cast("long")) > F.lit(10)).select(*READING_COLS, "prev_vc")
 
 
 def stream_alert_lines_hourly_files(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
