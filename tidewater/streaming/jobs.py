@@ -461,15 +461,25 @@ def stream_parse_reading_lines(spark, root, folder=None, files_per_trigger=DEFAU
 
 
 def stream_running_max_level(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
-    """Per valid line, the sensor's best line so far; invalid lines quarantined by a second query."""
+    """Per valid line, the sensor's best line so far, no sensor in one task; invalid lines quarantined by a second query.
+
+    The running maximum of ``struct(vc, line_id, ts_ms)`` is a two-stage
+    stream scan (``streaming.split_scan``): the larger line id wins a tie.
+    """
     d = run_dir(spark, "stream_running_max_level", folder)
     parsed = parsed_lines(_stream(spark, root, "reading_lines", files_per_trigger).select("line_id", "value"))
     to_files(quarantined(parsed, ("line_id", "value")), d, "quarantine")
     parsed = parsed_lines(_stream(spark, root, "reading_lines", files_per_trigger).select("line_id", "value"))
     valid = valid_readings(parsed, ("line_id",))
-    schema = "line_id LONG, id STRING, best_line_id LONG, best_ts_ms LONG, best_vc INT"
-    to_files(_fold(valid, ["id"], folds.running_best, schema, "vc LONG, line_id LONG, ts_ms LONG"), d, "out")
-    return _read(spark, f"{d}/out", schema)
+    best = F.struct(F.col("vc").alias("vc"), F.col("line_id").alias("line_id"), F.col("ts_ms").alias("ts_ms"))
+    res = keyed_stream_scan(spark, valid, d, "id", "line_id", {"best": ("max", best)}, files_per_trigger=files_per_trigger)
+    return res.select(
+        "line_id",
+        "id",
+        F.col("best.line_id").alias("best_line_id"),
+        F.col("best.ts_ms").alias("best_ts_ms"),
+        F.col("best.vc").alias("best_vc"),
+    )
 
 
 def stream_delimited_record_ingest(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):

@@ -40,26 +40,39 @@ def _summary(batch: DataFrame, key: str, order: str, spec: Mapping[str, tuple[st
     )
 
 
-def _fold_summaries(key, chunks, state: GroupState, kinds: tuple[tuple[str, str], ...]):
-    """Carry per (key, batch): the aggregate over the key's earlier batches."""
+def _fold_summaries(key, chunks, state: GroupState, kinds: tuple[tuple[str, str, tuple[str, ...]], ...]):
+    """Carry per (key, batch): the aggregate over the key's earlier batches.
+
+    A struct maximum arrives as one column per field and is compared as a
+    tuple, field by field, as Spark orders structs.
+    """
     frames = [c for c in chunks if len(c)]
     if not frames:
         return
     df = pd.concat(frames, ignore_index=True).sort_values("b", kind="stable")
+    width = [max(1, len(fields)) for _, _, fields in kinds]
     if state.exists:
-        last_b, *carry = state.get
+        last_b, *flat = state.get
     else:
-        last_b, carry = -1, [None] * len(kinds)
+        last_b, flat = -1, [None] * sum(width)
+    carry, pos = [], 0
+    for w, (_, _, fields) in zip(width, kinds):
+        part = flat[pos:pos + w]
+        carry.append(None if all(x is None for x in part) else (tuple(part) if fields else part[0]))
+        pos += w
     out = []
     at = {c: i for i, c in enumerate(df.columns)}
     for row in df.itertuples(index=False, name=None):
         b = int(row[at["b"]])
         if b <= last_b:
             continue
-        out.append((b, *carry))
-        for i, (name, kind) in enumerate(kinds):
-            v = row[at[f"_bt_{name}"]]
-            v = None if pd.isna(v) else v
+        out.append((b, *_flatten(carry, kinds)))
+        for i, (name, kind, fields) in enumerate(kinds):
+            if fields:
+                parts = tuple(_plain(row[at[f"_bt_{name}__{f}"]]) for f in fields)
+                v = None if all(x is None for x in parts) else parts
+            else:
+                v = _plain(row[at[f"_bt_{name}"]])
             c = carry[i]
             if kind in ("sum", "count"):
                 carry[i] = v if c is None else (c if v is None else c + v)
@@ -72,14 +85,42 @@ def _fold_summaries(key, chunks, state: GroupState, kinds: tuple[tuple[str, str]
             else:
                 carry[i] = v if v is not None else c
         last_b = b
-    state.update((last_b, *carry))
+    state.update((last_b, *_flatten(carry, kinds)))
     if out:
-        cols = ["b"] + [f"_cy_{name}" for name, _ in kinds]
+        cols = ["b"] + _carry_names(kinds)
         res = pd.DataFrame(out, columns=cols)
         res.insert(0, "_key", key[0])
         yield res
 
 
+def _plain(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v.item() if hasattr(v, "item") else v
+
+
+def _flatten(carry, kinds):
+    flat = []
+    for c, (_, _, fields) in zip(carry, kinds):
+        if fields:
+            flat.extend(c if c is not None else [None] * len(fields))
+        else:
+            flat.append(c)
+    return flat
+
+
+def _carry_names(kinds):
+    names = []
+    for name, _, fields in kinds:
+        names.extend([f"_cy_{name}__{f}" for f in fields] if fields else [f"_cy_{name}"])
+    return names
+
+
 def keyed_stream_scan(
     spark: SparkSession,
     src: DataFrame,
@@ -93,7 +134,6 @@ def keyed_stream_scan(
 ) -> DataFrame:
     """Run both stages over the available input; return every row with its running values."""
     spec = {name: (kind, F.col(c) if isinstance(c, str) else c) for name, (kind, c) in aggs.items()}
-    kinds = tuple((name, kind) for name, (kind, _) in spec.items())
 
     def stage1(batch: DataFrame, batch_id: int) -> None:
         rows = running_aggregates(batch, order, dict(aggs), [key], inclusive=inclusive, rows_per_block=rows_per_block)
@@ -107,7 +147,18 @@ def keyed_stream_scan(
     row_schema: StructType = (
         running_aggregates(empty, order, dict(aggs), [key], inclusive=inclusive).withColumn("b", F.lit(0).cast("long")).schema
     )
-    carry_fields = [f"_cy_{name} {summary_schema[f'_bt_{name}'].dataType.simpleString()}" for name, _ in kinds]
+    kinds, flat_cols, carry_fields = [], [key, "b"], []
+    for name, (kind, _) in spec.items():
+        dtype = summary_schema[f"_bt_{name}"].dataType
+        fields = tuple(dtype.names) if isinstance(dtype, StructType) else ()
+        kinds.append((name, kind, fields))
+        if fields:
+            flat_cols += [F.col(f"_bt_{name}.{f}").alias(f"_bt_{name}__{f}") for f in fields]
+            carry_fields += [f"_cy_{name}__{f} {dtype[f].dataType.simpleString()}" for f in fields]
+        else:
+            flat_cols.append(f"_bt_{name}")
+            carry_fields.append(f"_cy_{name} {dtype.simpleString()}")
+    kinds = tuple(kinds)
     key_type = summary_schema[key].dataType.simpleString()
     carry_schema = ", ".join([f"_key {key_type}", "b long", *carry_fields])
     summaries = spark.readStream.schema(StructType(list(summary_schema.fields)).add("batch_id", "long").add("attempt", "string"))
@@ -115,7 +166,7 @@ def keyed_stream_scan(
         summaries = summaries.option("maxFilesPerTrigger", files_per_trigger)
     carries = (
         summaries.parquet(f"{folder}/summaries/data")
-        .select(*summary_schema.names)
+        .select(*flat_cols)
         .groupBy(key)
         .applyInPandasWithState(
             functools.partial(_fold_summaries, kinds=kinds),
@@ -129,7 +180,15 @@ def keyed_stream_scan(
     carried = spark.read.schema(carry_schema).parquet(f"{folder}/carries").withColumnRenamed("_key", key)
     rows = read_batches(spark, f"{folder}/rows", row_schema)
     joined = rows.join(carried, [key, "b"], "left")
+
+    def carried_value(name, fields):
+        if not fields:
+            return F.col(f"_cy_{name}")
+        parts = [F.col(f"_cy_{name}__{f}") for f in fields]
+        present = functools.reduce(lambda a, b: a | b, [p.isNotNull() for p in parts])
+        return F.when(present, F.struct(*[p.alias(f) for p, f in zip(parts, fields)]))
+
     return joined.select(
-        *[c for c in src.columns],
-        *[_combine(kind, F.col(f"_cy_{name}"), F.col(name)).alias(name) for name, kind in kinds],
+        *src.columns,
+        *[_combine(kind, carried_value(name, fields), F.col(name)).alias(name) for name, kind, fields in kinds],
     )
