@@ -26,17 +26,6 @@ def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def running_sum(key, chunks, state: GroupState):
-    """State ``(first_ts, total)``; emits ``seq, id, ts_ms, vc_sum`` per reading."""
-    df = _rows(chunks, ["seq"])
-    if df.empty:
-        return
-    first_ts, total = (state.get if state.exists else (int(df["ts_ms"].iloc[0]), 0))
-    sums = total + df["vc"].astype("int64").cumsum()
-    state.update((int(first_ts), int(sums.iloc[-1])))
-    yield pd.DataFrame({"seq": df["seq"], "id": key[0], "ts_ms": first_ts, "vc_sum": sums})
-
-
 def jump_alerts(key, chunks, state: GroupState, threshold: int = 10, initial: int = 0):
     """State ``(last_vc)``; emits ``seq, id, ts_ms, vc, prev_vc, ingest_ts`` per alert."""
     df = _rows(chunks, ["seq"])
@@ -53,39 +42,6 @@ def jump_alerts(key, chunks, state: GroupState, threshold: int = 10, initial: in
         yield out[["seq", "id", "ts_ms", "vc", "prev_vc", "ingest_ts"]]
 
 
-def running_best(key, chunks, state: GroupState):
-    """State ``(best_vc, best_line_id, best_ts_ms)``; emits the best line so far per line.
-
-    A line becomes the best when its level is at least the best so far, so
-    the newer line wins a tie.
-    """
-    df = _rows(chunks, ["line_id"])
-    if df.empty:
-        return
-    vc = df["vc"].astype("int64").to_numpy()
-    run_max = np.maximum.accumulate(vc)
-    prior = np.concatenate([[state.get[0] if state.exists else np.iinfo(np.int64).min], run_max[:-1]])
-    if state.exists:
-        prior = np.maximum(prior, state.get[0])
-    new_best = vc >= prior
-    idx = np.maximum.accumulate(np.where(new_best, np.arange(len(df)), -1))
-    lines = df["line_id"].to_numpy()
-    ts = df["ts_ms"].to_numpy()
-    best_vc = np.where(idx >= 0, vc[np.maximum(idx, 0)], state.get[0] if state.exists else 0)
-    best_line = np.where(idx >= 0, lines[np.maximum(idx, 0)], state.get[1] if state.exists else 0)
-    best_ts = np.where(idx >= 0, ts[np.maximum(idx, 0)], state.get[2] if state.exists else 0)
-    state.update((int(best_vc[-1]), int(best_line[-1]), int(best_ts[-1])))
-    yield pd.DataFrame(
-        {
-            "line_id": lines,
-            "id": key[0],
-            "best_line_id": best_line.astype("int64"),
-            "best_ts_ms": best_ts.astype("int64"),
-            "best_vc": best_vc.astype("int32"),
-        }
-    )
-
-
 def last_high_with_ttl(key, chunks, state: GroupState, ttl_ms: int = 5000, keep_above: int = 5):
     """State ``(value, last_access_us)``: the latest level above ``keep_above``.
 
