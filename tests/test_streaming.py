@@ -88,3 +88,30 @@ def test_windowed_counts_drop_only_late_rows(spark, data_dir, tmp_path):
         largest = r.ts_ms if largest is None else max(largest, r.ts_ms)
     assert set(on_time) <= set(rows) <= set(every)
     assert all(on_time.get(k, 0) <= rows[k] <= every[k] for k in rows)
+
+
+def test_ttl_stream_carries_state_across_batches(spark, tmp_path):
+    """Dense made-up readings: state must cross batch boundaries, expire at exactly 5 s, and renew on reads."""
+    import datetime
+    import random
+
+    from tidewater.operators.running import last_high_with_ttl
+    from tidewater.schemas import READINGS
+
+    rnd = random.Random(9)
+    t0 = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    rows, clock = [], {"hot": 0, "cold": 0}
+    for seq in range(400):
+        sensor = "hot" if rnd.random() < 0.75 else "cold"
+        clock[sensor] += rnd.choice([500, 1000, 2000, 4999, 5000, 7000])
+        vc = rnd.choice([1, 3, 6, 9, 12, None])
+        rows.append((seq, sensor, clock[sensor], vc, 0, t0 + datetime.timedelta(milliseconds=clock[sensor])))
+    root = str(tmp_path / "root")
+    for part in range(4):
+        chunk = rows[part * 100:(part + 1) * 100]
+        spark.createDataFrame(chunk, READINGS).coalesce(1).write.mode("append").parquet(f"{root}/readings.parquet")
+    got = {r.seq: r.last_high for r in streams.stream_ttl_last_high_level(spark, root, folder=str(tmp_path / "run"), files_per_trigger=1).collect()}
+    df = spark.createDataFrame(rows, READINGS)
+    expected = {r.seq: r.last_high for r in last_high_with_ttl(df, "id", "vc", "seq", "ingest_ts", 5000, 5).collect()}
+    assert got == expected
+    assert sum(1 for v in got.values() if v is not None) > 50

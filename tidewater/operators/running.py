@@ -212,6 +212,7 @@ def last_high_with_ttl(
     keep_above: int = 5,
     out: str = "last_high",
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    reset_col: str | None = None,
 ) -> DataFrame:
     """Per row, the key's latest earlier ``value > keep_above``, held in state with a time-to-live.
 
@@ -224,7 +225,8 @@ def last_high_with_ttl(
 
     As a scan: a row "resets" when its gap to the previous row reaches the
     TTL; the answer is the latest high row before this one, provided no
-    reset lies after it (up to and including this row).
+    reset lies after it (up to and including this row). With ``reset_col``
+    the order value of that latest reset (null if none) is added too.
     """
     ttl_us = int(ttl_ms) * 1000
     present = df.where(F.col(value).isNotNull()).withColumn("_clk", F.unix_micros(F.col(clock)))
@@ -249,7 +251,7 @@ def last_high_with_ttl(
             F.lit(None).cast("long").alias("_first_reset"),
             F.lit(None).cast(high_type).alias("_c_high"),
         )
-        return _ttl_answer(joined, df.columns, out)
+        return _ttl_answer(joined, df.columns, out, reset_col)
     # The summary comes from the same windowed rows the final join uses, so
     # both branches share one shuffle of the rows.
     summary = rows.groupBy(key, BLOCK).agg(
@@ -276,15 +278,16 @@ def last_high_with_ttl(
         F.max(F.greatest("_b_reset", "_first_reset")).over(prior).alias("_c_reset"),
         F.max("_b_high").over(prior).alias("_c_high"),
     )
-    return _ttl_answer(rows.join(carry, [key, BLOCK]), df.columns, out)
+    return _ttl_answer(rows.join(carry, [key, BLOCK]), df.columns, out, reset_col)
 
 
-def _ttl_answer(joined: DataFrame, columns: list[str], out: str) -> DataFrame:
+def _ttl_answer(joined: DataFrame, columns: list[str], out: str, reset_col: str | None = None) -> DataFrame:
     """The latest high value before each row, unless a reset came after it."""
     last_reset = F.greatest("_c_reset", "_first_reset", "_in_reset")
     best = F.greatest("_c_high", "_in_high")
     answer = F.when(best.isNotNull() & (last_reset.isNull() | (best["s"] >= last_reset)), best["v"])
-    return joined.select(*columns, answer.alias(out))
+    extra = [last_reset.alias(reset_col)] if reset_col else []
+    return joined.select(*columns, answer.alias(out), *extra)
 
 
 def watermark_marks(

@@ -42,50 +42,6 @@ def jump_alerts(key, chunks, state: GroupState, threshold: int = 10, initial: in
         yield out[["seq", "id", "ts_ms", "vc", "prev_vc", "ingest_ts"]]
 
 
-def last_high_with_ttl(key, chunks, state: GroupState, ttl_ms: int = 5000, keep_above: int = 5):
-    """State ``(value, last_access_us)``: the latest level above ``keep_above``.
-
-    Rows carry ``clock_us``, the arrival time in epoch microseconds.
-
-    Every reading renews the state; a reading ``ttl_ms`` or more after the
-    previous one finds it expired. The state's event-time timeout (on the
-    clock column's watermark) frees keys that stay silent.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    df = _rows(chunks, ["seq"])
-    if df.empty:
-        return
-    value, last_us = (state.get if state.exists else (None, None))
-    ttl_us = ttl_ms * 1000
-    clocks = df["clock_us"].astype("int64").to_numpy()
-    vc = df["vc"].astype("int64").to_numpy()
-    prev = np.concatenate([[clocks[0] if last_us is None else last_us], clocks[:-1]])
-    expired = (clocks - prev) >= ttl_us
-    if last_us is None:
-        expired[0] = False
-    # Segments start where the state expired; within one, a row sees the
-    # latest earlier high level, and the first segment also sees the state.
-    segment = np.cumsum(expired)
-    high = pd.Series(np.where(vc > keep_above, vc, np.nan))
-    seen = high.groupby(segment).shift(1)
-    seen = seen.groupby(segment).ffill()
-    if value is not None:
-        seen[(segment == 0)] = seen[(segment == 0)].fillna(value)
-    out = [None if np.isnan(x) else int(x) for x in seen.to_numpy()]
-    last_seg = segment == segment[-1]
-    highs_last = high[last_seg].dropna()
-    if len(highs_last):
-        value = int(highs_last.iloc[-1])
-    elif segment[-1] > 0:
-        value = None
-    last_us = int(clocks[-1])
-    state.update((value, last_us))
-    state.setTimeoutTimestamp(last_us // 1000 + ttl_ms)
-    yield pd.DataFrame({"seq": df["seq"], "id": key[0], "vc": df["vc"], "last_high": pd.array(out, dtype="Int32")})
-
-
 def window_grand_total(key, chunks, state: GroupState, threshold: int = 10_000):
     """State ``(total_cnt, total_value, last_end)``: a grand total over window partials.
 

@@ -31,7 +31,7 @@ from tidewater.operators.ordered import running_aggregates
 from tidewater.operators.rows import id_rules, route_rows
 from tidewater.operators.windows import raw_window_counts, top_n_per_window, tumbling_sums, window_counts, with_event_time
 from tidewater.plans.lines import parsed_lines, quarantined, valid_readings
-from tidewater.plans.sensors import ROUTES, TOP_N, WINDOW_SIZE_MS, WINDOW_SLIDE_MS
+from tidewater.plans.sensors import HIGH_LEVEL, ROUTES, TOP_N, TTL_MS, WINDOW_SIZE_MS, WINDOW_SLIDE_MS
 from tidewater.session import ship_executor_code
 from tidewater.sources import topic as topics
 from tidewater.sources.callback import RecordingCallback
@@ -40,7 +40,7 @@ from tidewater.sources.synthetic import synthetic_readings_stream as readings_ge
 from tidewater.sources.tables import bounded, read_table, stream_table
 from tidewater.sources.text import delimited_records
 from tidewater.streaming import folds, sequence
-from tidewater.streaming.split_scan import keyed_stream_scan
+from tidewater.streaming.split_scan import keyed_stream_scan, ttl_stream_scan
 from tidewater.streaming.runner import (
     DEFAULT_BYTES_PER_TRIGGER,
     DEFAULT_FILES_PER_TRIGGER,
@@ -139,20 +139,17 @@ def stream_alert_lines_hourly_files(spark, root, folder=None, files_per_trigger=
 def stream_ttl_last_high_level(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
     """Last level above 5 per sensor in state expiring 5 s after the sensor's last reading.
 
-    The clock is the arrival time; its watermark drives the state timeout
-    that frees silent sensors.
+    The clock is the arrival time. A two-stage stream scan
+    (``streaming.split_scan.ttl_stream_scan``) keeps one state row per
+    sensor, freed by an event-time timeout once the sensor stays silent, and
+    never folds a sensor's rows in one task.
     """
     d = run_dir(spark, "stream_ttl_last_high_level", folder)
-    src = (
-        _stream(spark, root, "readings", files_per_trigger)
-        .where(F.col("vc").isNotNull())
-        .select("seq", "id", "vc", "ingest_ts", F.unix_micros("ingest_ts").alias("clock_us"))
-        .withWatermark("ingest_ts", "5 seconds")
+    src = _stream(spark, root, "readings", files_per_trigger).select("seq", "id", "vc", "ingest_ts")
+    res = ttl_stream_scan(
+        spark, src, d, "id", "vc", "seq", "ingest_ts", TTL_MS, HIGH_LEVEL, files_per_trigger=files_per_trigger
     )
-    schema = "seq LONG, id STRING, vc INT, last_high INT"
-    out = _fold(src, ["id"], folds.last_high_with_ttl, schema, "value INT, last_access_us LONG", GroupStateTimeout.EventTimeTimeout)
-    to_files(out, d, "out")
-    return _read(spark, f"{d}/out", schema)
+    return res.select("seq", "id", "vc", "last_high")
 
 
 def stream_shard_row_counter(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):

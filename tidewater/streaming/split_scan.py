@@ -192,3 +192,132 @@ def keyed_stream_scan(
         *src.columns,
         *[_combine(kind, carried_value(name, fields), F.col(name)).alias(name) for name, kind, fields in kinds],
     )
+
+
+def _fold_ttl(key, chunks, state: GroupState, ttl_ms: int):
+    """Per (sensor, batch): the state carried in (value, and whether it expired at the batch's first row)."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    frames = [c for c in chunks if len(c)]
+    if not frames:
+        return
+    df = pd.concat(frames, ignore_index=True).sort_values("b", kind="stable")
+    v, t_last, last_b = state.get if state.exists else (None, None, -1)
+    ttl_us = ttl_ms * 1000
+    out = []
+    at = {c: i for i, c in enumerate(df.columns)}
+    for row in df.itertuples(index=False, name=None):
+        b = int(row[at["b"]])
+        if b <= last_b:
+            continue
+        first_us, last_us = int(row[at["first_us"]]), int(row[at["last_us"]])
+        reset_seq, hi_seq, hi_vc = (_plain(row[at[c]]) for c in ("reset_seq", "hi_seq", "hi_vc"))
+        expired = t_last is not None and first_us - t_last >= ttl_us
+        out.append((b, v, expired))
+        if reset_seq is not None:
+            v = hi_vc if hi_seq is not None and hi_seq >= reset_seq else None
+        elif expired:
+            v = hi_vc
+        elif hi_vc is not None:
+            v = hi_vc
+        v = None if v is None else int(v)
+        t_last, last_b = last_us, b
+    state.update((v, t_last, last_b))
+    state.setTimeoutTimestamp(t_last // 1000 + ttl_ms)
+    if out:
+        res = pd.DataFrame(out, columns=["b", "v_in", "expired"])
+        res["v_in"] = res["v_in"].astype("Int32")
+        res.insert(0, "_key", key[0])
+        yield res
+
+
+def ttl_stream_scan(
+    spark: SparkSession,
+    src: DataFrame,
+    folder: str,
+    key: str,
+    value: str,
+    order: str,
+    clock: str,
+    ttl_ms: int,
+    keep_above: int,
+    out: str = "last_high",
+    files_per_trigger: int | None = None,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """The expiring last-high-level state of ``operators.running.last_high_with_ttl`` on a stream, in two stages.
+
+    Stage 1 answers each micro-batch as if the state were empty at its start
+    (block scan) and summarises each key's batch: first and last arrival,
+    the latest gap of the TTL inside the batch, and the latest high level.
+    Stage 2 folds those summaries into per-key state (value and last access,
+    freed by an event-time timeout once the key stays silent). A row then
+    takes the carried value only when no gap inside the batch cut it off,
+    the carried state had not expired, and no high level came earlier in
+    the batch.
+    """
+    from tidewater.operators.running import last_high_with_ttl
+
+    cols = list(src.columns)
+
+    def stage1(batch: DataFrame, batch_id: int) -> None:
+        answered = last_high_with_ttl(
+            batch, key, value, order, clock, ttl_ms, keep_above, out="_in_high", rows_per_block=rows_per_block,
+            reset_col="_in_reset",
+        ).withColumn("b", F.lit(batch_id).cast("long"))
+        write_batch(answered, f"{folder}/rows", batch_id)
+        high = F.when(F.col(value) > F.lit(keep_above), F.struct(F.col(order).alias("s"), F.col(value).alias("v")))
+        clk = F.unix_micros(F.col(clock))
+        summary = answered.groupBy(key).agg(
+            F.min_by(clk, F.col(order)).alias("first_us"),
+            F.max_by(clk, F.col(order)).alias("last_us"),
+            F.max("_in_reset").alias("reset_seq"),
+            F.max(high).alias("hi"),
+        )
+        write_batch(
+            summary.select(
+                key, F.lit(batch_id).cast("long").alias("b"), "first_us", "last_us", "reset_seq",
+                F.col("hi.s").alias("hi_seq"), F.col("hi.v").alias("hi_vc"),
+            ),
+            f"{folder}/summaries",
+            batch_id,
+        )
+
+    to_batches(src.where(F.col(value).isNotNull()), folder, "stage1", stage1)
+
+    key_type = src.schema[key].dataType.simpleString()
+    order_type = src.schema[order].dataType.simpleString()
+    value_type = src.schema[value].dataType.simpleString()
+    summary_schema = (
+        f"{key} {key_type}, b long, first_us long, last_us long, reset_seq {order_type}, "
+        f"hi_seq {order_type}, hi_vc {value_type}, batch_id long, attempt string"
+    )
+    carry_schema = f"_key {key_type}, b long, v_in {value_type}, expired boolean"
+    carries = (
+        spark.readStream.schema(summary_schema)
+        .parquet(f"{folder}/summaries/data")
+        .withColumn("_last", F.timestamp_micros("last_us"))
+        .withWatermark("_last", f"{int(ttl_ms)} milliseconds")
+        .groupBy(key)
+        .applyInPandasWithState(
+            functools.partial(_fold_ttl, ttl_ms=ttl_ms),
+            carry_schema,
+            f"v {value_type}, t_last long, last_b long",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    to_files(carries, folder, "carries")
+    carried = spark.read.schema(carry_schema).parquet(f"{folder}/carries").withColumnRenamed("_key", key)
+    row_schema = (
+        StructType(list(src.schema.fields))
+        .add("_in_high", src.schema[value].dataType)
+        .add("_in_reset", src.schema[order].dataType)
+        .add("b", "long")
+    )
+    rows = read_batches(spark, f"{folder}/rows", row_schema)
+    joined = rows.join(carried, [key, "b"], "left")
+    cut = F.col("_in_reset").isNotNull() | F.coalesce(F.col("expired"), F.lit(False))
+    answer = F.when(cut, F.col("_in_high")).otherwise(F.coalesce(F.col("_in_high"), F.col("v_in")))
+    return joined.select(*cols, answer.alias(out))
