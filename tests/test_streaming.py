@@ -35,6 +35,7 @@ CASES = [
     ("readings", "seq", streams.stream_shard_row_counter, sensors.shard_row_counter),
     ("readings", "seq", streams.stream_ttl_last_high_level, sensors.ttl_last_high_level),
     ("readings", "seq", streams.stream_readings_hourly_files, sensors.readings_hourly_files),
+    ("readings", "seq", streams.stream_alert_lines_hourly_files, sensors.alert_lines_hourly_files),
     ("readings", "seq", streams.stream_route_sensor_streams, sensors.route_sensor_streams),
     ("stream_chunks", "chunk_id", streams.stream_delimited_record_ingest, lines.delimited_record_ingest),
     ("measurements", "seq", streams.stream_global_count_windows, partials.global_count_windows),

@@ -26,22 +26,6 @@ def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def jump_alerts(key, chunks, state: GroupState, threshold: int = 10, initial: int = 0):
-    """State ``(last_vc)``; emits ``seq, id, ts_ms, vc, prev_vc, ingest_ts`` per alert."""
-    df = _rows(chunks, ["seq"])
-    if df.empty:
-        return
-    last = state.get[0] if state.exists else initial
-    vc = df["vc"].astype("int64").to_numpy()
-    prev = np.concatenate([[last], vc[:-1]])
-    state.update((int(vc[-1]),))
-    hit = np.abs(vc - prev) > threshold
-    if hit.any():
-        out = df.loc[hit, ["seq", "id", "ts_ms", "vc", "ingest_ts"]].copy()
-        out["prev_vc"] = prev[hit].astype("int32")
-        yield out[["seq", "id", "ts_ms", "vc", "prev_vc", "ingest_ts"]]
-
-
 def window_grand_total(key, chunks, state: GroupState, threshold: int = 10_000):
     """State ``(total_cnt, total_value, last_end)``: a grand total over window partials.
 

@@ -16,6 +16,7 @@ the input (no row of an open window was ever dropped as late).
 from __future__ import annotations
 
 import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from tidewater.plans.sensors import HIGH_LEVEL, ROUTES, TOP_N, TTL_MS, WINDOW_SI
 from tidewater.session import ship_executor_code
 from tidewater.sources import topic as topics
 from tidewater.sources.callback import RecordingCallback
-from tidewater.sources.files import read_hourly_text, stream_hourly_text
+from tidewater.sources.files import read_hourly_text, stream_hourly_text, write_hourly_text
 from tidewater.sources.synthetic import synthetic_readings_stream as readings_generator
 from tidewater.sources.tables import bounded, read_table, stream_table
 from tidewater.sources.text import delimited_records
@@ -125,15 +126,45 @@ def stream_level_jump_alerts(spark, root, folder=None, files_per_trigger=DEFAULT
 
 
 def stream_alert_lines_hourly_files(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
-    """Streaming jump alerts as text lines in hour folders, committed exactly once."""
+    """Streaming jump alerts as text lines in hour folders, each alert kept once across restarts.
+
+    The alerts come from the two-stage scan; a third stage renders each
+    batch's alerts as soon as its carries commit and keeps them with
+    ``write_batch`` under ``bucket=yyyy-MM-dd HH`` folders.
+    """
     d = run_dir(spark, "stream_alert_lines_hourly_files", folder)
-    alerts = _alerts(_stream(spark, root, "readings", files_per_trigger))
-    lines = alerts.select(
-        utc_hour_bucket(epoch_ms(F.col("ingest_ts"))).alias("bucket"),
-        alert_line(F.col("id"), F.col("vc"), F.col("prev_vc")).alias("line"),
+    src = (
+        _stream(spark, root, "readings", files_per_trigger)
+        .where(F.col("vc").isNotNull())
+        .select(*READING_COLS, "ingest_ts")
     )
-    await_done(stream_hourly_text(lines, f"{d}/files", f"{d}/_checkpoints/files"))
-    return read_hourly_text(spark, f"{d}/files")
+
+    def write_lines(rows: DataFrame, batch_id: int) -> None:
+        prev = F.coalesce(F.col("prev_vc"), F.lit(0)).cast("int")
+        alerts = rows.withColumn("prev_vc", prev).where(
+            F.abs(F.col("vc").cast("long") - F.col("prev_vc").cast("long")) > F.lit(10)
+        )
+        lines = alerts.select(
+            utc_hour_bucket(epoch_ms(F.col("ingest_ts"))).alias("bucket"),
+            alert_line(F.col("id"), F.col("vc"), F.col("prev_vc")).alias("line"),
+        )
+        attempt = uuid.uuid4().hex
+        write_hourly_text(lines, f"{d}/files/data/batch_id={batch_id}/attempt={attempt}")
+        spark.createDataFrame([(int(batch_id), attempt)], "batch_id LONG, attempt STRING").write.mode("append").parquet(
+            f"{d}/files/commits"
+        )
+
+    keyed_stream_scan(
+        spark, src, d, "id", "seq", {"prev_vc": ("last", "vc")}, inclusive=False,
+        files_per_trigger=files_per_trigger, on_carries=write_lines,
+    )
+    try:
+        commits = spark.read.schema("batch_id LONG, attempt STRING").parquet(f"{d}/files/commits")
+        lines = spark.read.schema("value STRING, batch_id LONG, attempt STRING, bucket STRING").text(f"{d}/files/data")
+    except Exception:
+        return spark.createDataFrame([], "bucket STRING, line STRING")
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return lines.join(chosen, ["batch_id", "attempt"], "left_semi").select("bucket", F.col("value").alias("line"))
 
 
 def stream_ttl_last_high_level(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):

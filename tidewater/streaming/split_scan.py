@@ -22,7 +22,7 @@ columns.
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,8 +131,14 @@ def keyed_stream_scan(
     inclusive: bool = True,
     files_per_trigger: int | None = None,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
-    """Run both stages over the available input; return every row with its running values."""
+    on_carries: Callable[[DataFrame, int], None] | None = None,
+) -> DataFrame | None:
+    """Run both stages over the available input; return every row with its running values.
+
+    With ``on_carries`` a third streaming stage hands each batch of rows,
+    with their running values, to ``on_carries(rows, batch_id)`` as soon as
+    their carries commit (for incremental sinks), and nothing is returned.
+    """
     spec = {name: (kind, F.col(c) if isinstance(c, str) else c) for name, (kind, c) in aggs.items()}
 
     def stage1(batch: DataFrame, batch_id: int) -> None:
@@ -159,6 +165,17 @@ def keyed_stream_scan(
             flat_cols.append(f"_bt_{name}")
             carry_fields.append(f"_cy_{name} {dtype.simpleString()}")
     kinds = tuple(kinds)
+
+    def carried_value(name, fields):
+        if not fields:
+            return F.col(f"_cy_{name}")
+        parts = [F.col(f"_cy_{name}__{f}") for f in fields]
+        present = functools.reduce(lambda a, b: a | b, [p.isNotNull() for p in parts])
+        return F.when(present, F.struct(*[p.alias(f) for p, f in zip(parts, fields)]))
+
+    def answers():
+        return [_combine(kind, carried_value(name, fields), F.col(name)).alias(name) for name, kind, fields in kinds]
+
     key_type = summary_schema[key].dataType.simpleString()
     carry_schema = ", ".join([f"_key {key_type}", "b long", *carry_fields])
     summaries = spark.readStream.schema(StructType(list(summary_schema.fields)).add("batch_id", "long").add("attempt", "string"))
@@ -177,21 +194,22 @@ def keyed_stream_scan(
         )
     )
     to_files(carries, folder, "carries")
+    if on_carries is not None:
+        # Third stage: as carries commit, join them with their batches' rows.
+        def stage3(carry_batch: DataFrame, batch_id: int) -> None:
+            batches = [r[0] for r in carry_batch.select("b").distinct().collect()]
+            rows = read_batches(spark, f"{folder}/rows", row_schema).where(F.col("b").isin(batches))
+            joined = rows.join(carry_batch.withColumnRenamed("_key", key), [key, "b"], "left")
+            on_carries(joined.select(*src.columns, *answers()), batch_id)
+
+        carry_stream = spark.readStream.schema(carry_schema).parquet(f"{folder}/carries")
+        to_batches(carry_stream, folder, "stage3", stage3)
+        return None
     carried = spark.read.schema(carry_schema).parquet(f"{folder}/carries").withColumnRenamed("_key", key)
     rows = read_batches(spark, f"{folder}/rows", row_schema)
     joined = rows.join(carried, [key, "b"], "left")
 
-    def carried_value(name, fields):
-        if not fields:
-            return F.col(f"_cy_{name}")
-        parts = [F.col(f"_cy_{name}__{f}") for f in fields]
-        present = functools.reduce(lambda a, b: a | b, [p.isNotNull() for p in parts])
-        return F.when(present, F.struct(*[p.alias(f) for p, f in zip(parts, fields)]))
-
-    return joined.select(
-        *src.columns,
-        *[_combine(kind, carried_value(name, fields), F.col(name)).alias(name) for name, kind, fields in kinds],
-    )
+    return joined.select(*src.columns, *answers())
 
 
 def _fold_ttl(key, chunks, state: GroupState, ttl_ms: int):
