@@ -102,17 +102,6 @@ def stream_running_level_sum(spark, root, folder=None, files_per_trigger=DEFAULT
     return res.select("seq", "id", F.col("_first_ts").alias("ts_ms"), "vc_sum")
 
 
-def _alerts(src: DataFrame) -> DataFrame:
-    present = src.where(F.col("vc").isNotNull()).select(*READING_COLS, "ingest_ts")
-    return _fold(
-        present,
-        ["id"],
-        folds.jump_alerts,
-        "seq LONG, id STRING, ts_ms LONG, vc INT, prev_vc INT, ingest_ts TIMESTAMP",
-        "last_vc INT",
-    )
-
-
 def stream_level_jump_alerts(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
     """Jump alerts with each sensor's last level carried between micro-batches, no sensor in one task."""
     d = run_dir(spark, "stream_level_jump_alerts", folder)
