@@ -1,20 +1,16 @@
-"""Per-key state machines for ``applyInPandasWithState``.
+"""State machines for ``applyInPandasWithState`` over small inputs.
 
-Each function folds one key's rows of one micro-batch into the key's
-state, in arrival order: a key's rows may come in several pandas chunks and
-in any order, so they are concatenated and sorted by the order column
-first. The state is saved in the checkpoint after every micro-batch, so a
-restart resumes from it. Micro-batch size (``maxFilesPerTrigger`` /
-``maxOffsetsPerTrigger``) bounds the rows a key folds at once.
-
-All folds run in append mode and emit each output row once.
+A fold gets one key's rows of one micro-batch, possibly in several pandas
+chunks and in any order; they are concatenated and sorted first. Its state
+is saved in the checkpoint after every micro-batch, so a restart resumes
+from it. Folds here only see already-aggregated rows (window partials),
+never a key's raw rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
