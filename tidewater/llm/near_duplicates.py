@@ -7,9 +7,10 @@ pairs; a pair is linked only if its full shingle sets are similar enough.
 
 Documents with equal shingle sets form one class and travel as one row. In
 each band bucket every class is first compared with one head class, so a
-bucket of m classes costs m comparisons and not m * m. Classes that are then
-still outside their bucket's largest component become heads themselves, a few
-at a time, until no pair of separate components in a bucket is untested.
+bucket of m classes costs m comparisons and not m * m. Classes with too much
+text of their own to be linked at all drop out before that. What is then still
+apart is compared exactly: in a small bucket pair by pair, and in a large one
+the classes outside its largest component, in blocks, with all others.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
@@ -32,7 +34,8 @@ from tidewater.llm.words import BASE, mixed, word_blocks
 DOMAIN = 1 << 20
 BAND_ROWS = 4
 MISSED_LINKS = 1e-5
-HEADS_PER_ROUND = 32
+SMALL_BUCKET = 64
+CLASSES_PER_BLOCK = 2000
 
 
 def band_count(percent: int) -> int:
@@ -99,17 +102,46 @@ def signed(docs: DataFrame, key: str, text: str, size: int, bands: int) -> DataF
     return rows.mapInArrow(sign, "id long, n long, name binary, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``node`` and its sorted shingle hashes as bytes, for rows ``(node, text)``."""
+def _marks(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has every node of ``nodes`` marked, and by chance some others."""
+    places = nodes.select(F.pmod("node", F.lit(DOMAIN)).alias("place")).distinct().toPandas()["place"]
+    marked = np.zeros(DOMAIN, bool)
+    marked[places.to_numpy(np.int64)] = True
+    return marked
+
+
+def shingle_sets(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
+    """``node`` and its sorted shingle hashes as bytes, for the rows ``(node, text)`` marked in ``wanted``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(0).is_valid())
+            batch = batch.filter(pa.array(wanted[batch.column(0).to_numpy() % DOMAIN]))
             sets = [shingle_set(words, size).tobytes() for block in word_blocks(batch.column(1)) for _, words in block.rows()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     return docs.mapInArrow(collect, "node long, shingles binary")
 
 
+def linkable_nodes(sets: DataFrame, percent: int) -> DataFrame:
+    """Nodes that share ``percent`` of their shingles with other nodes of ``sets``, taken together.
+
+    Any link needs that much, so a node with more text of its own has none.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                values = np.frombuffer(shingles.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), node)), pa.array(values)], ["node", "shingle"])
+
+    rows = sets.mapInArrow(spread, "node long, shingle long")
+    shared = rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    counts = rows.join(shared.select("shingle"), "shingle").groupBy("node").agg(F.count("*").alias("shared"))
+    sizes = sets.select("node", (F.length("shingles") / 8).alias("n"))
+    return counts.join(sizes, "node").filter(100 * F.col("shared") >= percent * F.col("n")).select("node").distinct()
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets have ``100 * common >= percent * union``."""
 
@@ -171,49 +203,61 @@ def near_duplicates(
 
 
 def _links(docs, key, text, size, percent, known, classes) -> DataFrame:
-    heads_of = known.join(classes, "name").filter("id = node").select("node", F.explode("bands").alias("band")).distinct()
-    buckets = save(heads_of, "near-duplicate-bands")
-    crowded = save(
-        buckets.groupBy("band").agg(F.count("*").alias("members"), F.min("node").alias("head")).filter("members > 1"),
-        "near-duplicate-buckets",
-    )
+    signed_nodes = known.join(classes, "name").filter("id = node")
+    buckets = save(signed_nodes.select("node", F.explode("bands").alias("band")).distinct(), "near-duplicate-bands")
+    crowded = save(buckets.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1"), "near-duplicate-buckets")
     members = save(buckets.join(crowded, "band"), "near-duplicate-members")
     texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).cast("binary").alias("text"))
-    sets = save(shingle_sets(texts.join(members.select("node").distinct(), "node", "left_semi"), size), "near-duplicate-sets")
-
-    pairs = members.filter("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    tested = save(pairs, "near-duplicate-pairs")
+    sets = save(shingle_sets(texts, size, _marks(members)), "near-duplicate-sets")
+
+    several = members.filter("members > 2")
+    linkable = linkable_nodes(sets.join(several.select("node").distinct(), "node", "left_semi"), percent)
+    several = save(several.join(save(linkable, "near-duplicate-linkable"), "node").select("band", "node"), "near-duplicate-members")
+    heads = save(several.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("members")), "near-duplicate-heads")
+    several = save(several.join(heads, "band"), "near-duplicate-members")
+    two = members.filter("members = 2").groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+    stars = several.filter("node <> head").select("head", "node")
+    tested = save(two.select("a", "b").union(stars).distinct(), "near-duplicate-pairs")
     links = save(similar_pairs(tested, sets, percent), "near-duplicate-links")
-    heads = crowded.select("band", F.col("head").alias("node"))
-    members = members.filter("members > 2").select("band", "node")
-    while True:
-        found = components(links)
-        placed = save(
-            members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")),
-            "near-duplicate-placed",
-        )
-        largest = (
-            placed.groupBy("band", "component").agg(F.count("*").alias("members"))
-            .groupBy("band").agg(F.max_by("component", "members").alias("main"))
-        )
-        largest = save(largest, "near-duplicate-main")
-        outside = save(
-            placed.join(largest, "band").filter("component <> main").drop("main").join(heads, ["band", "node"], "left_anti"),
-            "near-duplicate-outside",
-        )
-        if outside.isEmpty():
-            return links
-        place = F.row_number().over(Window.partitionBy("band").orderBy("node"))
-        fresh = save(
-            outside.withColumn("place", place).filter(F.col("place") <= HEADS_PER_ROUND).select("band", F.col("node").alias("head"), F.col("component").alias("own")),
-            "near-duplicate-heads",
-        )
-        pairs = (
-            placed.join(fresh, "band").filter("component <> own")
-            .select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
-            .join(tested, ["a", "b"], "left_anti")
-        )
-        pairs = save(pairs, "near-duplicate-pairs")
-        links = save(links.unionByName(similar_pairs(pairs, sets, percent)), "near-duplicate-links")
-        tested = tested.unionByName(pairs)
-        heads = heads.unionByName(fresh.select("band", F.col("head").alias("node")))
+
+    component = F.coalesce("component", "node").alias("component")
+    placed = save(several.join(components(links), "node", "left").select("band", "members", "node", component), "near-duplicate-placed")
+    small, large = placed.filter(F.col("members") <= SMALL_BUCKET), placed.filter(F.col("members") > SMALL_BUCKET)
+    other = small.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
+    apart = small.withColumnRenamed("node", "a").join(other, "band").filter("a < b and component <> other").select("a", "b")
+    apart = save(apart.distinct().join(tested, ["a", "b"], "left_anti"), "near-duplicate-pairs")
+    sizes = large.groupBy("band", "component").agg(F.count("*").alias("n"))
+    main = save(sizes.groupBy("band").agg(F.max_by("component", "n").alias("main")), "near-duplicate-main")
+    outside = large.join(main, "band").filter("component <> main").select("node").distinct()
+    against = sets.join(large.select("node").distinct(), "node", "left_semi")
+    found = [links, similar_pairs(apart, sets, percent), *_block_links(sets.join(outside, "node", "left_semi"), save(against, "near-duplicate-sets"), percent)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _block_links(some: DataFrame, sets: DataFrame, percent: int) -> Iterator[DataFrame]:
+    """Links between the sets of ``some`` and all of ``sets``, for a bounded block of ``some`` at a time."""
+    for block in batched(save(some, "near-duplicate-outside").toLocalIterator(), CLASSES_PER_BLOCK):
+        nodes = np.array([row["node"] for row in block])
+        values = [np.frombuffer(row["shingles"], np.uint64) for row in block]
+        yield save(sets.mapInArrow(_compare_with(nodes, values, percent), "a long, b long"), "near-duplicate-links")
+
+
+def _compare_with(nodes: np.ndarray, values: list[np.ndarray], percent: int):
+    """Counts what a set has in common with every set of a block by one search in their merged shingles."""
+    lengths = np.array([len(v) for v in values])
+    merged, owner = np.concatenate(values), np.repeat(np.arange(len(nodes)), lengths)
+    order = np.argsort(merged, kind="stable")
+    merged, owner = merged[order], owner[order].astype(np.int32)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                own = np.frombuffer(shingles.as_buffer(), np.uint64)
+                first = np.searchsorted(merged, own, "left")
+                count = np.searchsorted(merged, own, "right") - first
+                at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+                common = np.bincount(owner[at], minlength=len(nodes))
+                linked = nodes[(100 * common >= percent * (len(own) + lengths - common)) & (nodes != node)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(linked), node)), pa.array(linked)], ["a", "b"])
+
+    return compare
