@@ -48,7 +48,7 @@ def ship_executor_code(spark: SparkSession) -> None:
     from pyspark import cloudpickle
 
     from tidewater.sources import callback
-    from tidewater.streaming import folds, split_scan
+    from tidewater.streaming import split_scan
 
-    for module in (folds, callback, split_scan):
+    for module in (callback, split_scan):
         cloudpickle.register_pickle_by_value(module)

@@ -11,20 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewater.functions.timefmt import utc_hour_bucket
-
 DEFAULT_RECORDS_PER_FILE = 100_000
 
 
-def hour_bucket(ms: Column) -> Column:
-    return utc_hour_bucket(ms)
-
-
 def write_hourly_text(
     df: DataFrame,
     path: str,
@@ -60,6 +54,7 @@ def stream_hourly_text(
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .option("maxRecordsPerFile", records_per_file)
+        .option("lineSep", "\n")
         .outputMode("append")
     )
     if available_now:
@@ -72,4 +67,4 @@ def read_hourly_text(
 ) -> DataFrame:
     """Read the committed lines back as ``*folders, line`` (folder values kept as text)."""
     schema = StructType([StructField("value", StringType())] + [StructField(f, StringType()) for f in folders])
-    return spark.read.schema(schema).text(path).select(*folders, F.col("value").alias(line))
+    return spark.read.schema(schema).option("lineSep", "\n").text(path).select(*folders, F.col("value").alias(line))

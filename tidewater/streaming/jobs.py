@@ -20,7 +20,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StructField
 
 from tidewater.functions import codec
@@ -40,22 +39,24 @@ from tidewater.sources.files import read_hourly_text, stream_hourly_text, write_
 from tidewater.sources.synthetic import synthetic_readings_stream as readings_generator
 from tidewater.sources.tables import bounded, read_table, stream_table
 from tidewater.sources.text import delimited_records
-from tidewater.streaming import folds, sequence
+from tidewater.streaming import sequence
 from tidewater.streaming.split_scan import keyed_stream_scan, ttl_stream_scan
 from tidewater.streaming.runner import (
     DEFAULT_BYTES_PER_TRIGGER,
     DEFAULT_FILES_PER_TRIGGER,
     await_done,
-    final_watermark_ms,
+    closed_until_ms,
+    commit_attempt,
+    committed_attempts,
     per_batch_writer,
     read_batches,
+    read_if_written,
     run_dir,
     to_batches,
     to_files,
     write_batch,
 )
 
-NO_TIMEOUT = GroupStateTimeout.NoTimeout
 WATERMARK_DELAY_MS = 3_000
 READING_COLS = ("seq", "id", "ts_ms", "vc")
 TUMBLE_MS = 5_000
@@ -75,10 +76,6 @@ def _stream(spark, root, table, files_per_trigger):
     )
 
 
-def _fold(df: DataFrame, keys, fn, out_schema: str, state_schema: str, timeout=NO_TIMEOUT) -> DataFrame:
-    return df.groupBy(*keys).applyInPandasWithState(fn, out_schema, state_schema, "append", timeout)
-
-
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Committed output with exactly the declared columns (folder names add none)."""
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
@@ -139,20 +136,14 @@ def stream_alert_lines_hourly_files(spark, root, folder=None, files_per_trigger=
         )
         attempt = uuid.uuid4().hex
         write_hourly_text(lines, f"{d}/files/data/batch_id={batch_id}/attempt={attempt}")
-        spark.createDataFrame([(int(batch_id), attempt)], "batch_id LONG, attempt STRING").write.mode("append").parquet(
-            f"{d}/files/commits"
-        )
+        commit_attempt(spark, f"{d}/files", batch_id, attempt)
 
     keyed_stream_scan(
         spark, src, d, "id", "seq", {"prev_vc": ("last", "vc")}, inclusive=False,
         files_per_trigger=files_per_trigger, on_carries=write_lines,
     )
-    try:
-        commits = spark.read.schema("batch_id LONG, attempt STRING").parquet(f"{d}/files/commits")
-        lines = spark.read.schema("value STRING, batch_id LONG, attempt STRING, bucket STRING").text(f"{d}/files/data")
-    except Exception:
-        return spark.createDataFrame([], "bucket STRING, line STRING")
-    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    chosen = committed_attempts(spark, f"{d}/files")
+    lines = read_if_written(spark, f"{d}/files/data", "value STRING, batch_id LONG, attempt STRING, bucket STRING", "text")
     return lines.join(chosen, ["batch_id", "attempt"], "left_semi").select("bucket", F.col("value").alias("line"))
 
 
@@ -231,10 +222,11 @@ def _stream_counts(levels: DataFrame) -> DataFrame:
 
 def _open_counts(batch_levels: DataFrame, watermark: int | None, raw: bool) -> DataFrame:
     count = raw_window_counts if raw else window_counts
-    counts = count(batch_levels, "ts_ms", "vc", WINDOW_SIZE_MS, WINDOW_SLIDE_MS)
     if watermark is not None:
-        counts = counts.where(F.col("window_end_ms") > F.lit(watermark))
-    return counts
+        # Only rows of windows that are still open are read.
+        batch_levels = batch_levels.where(F.col("ts_ms") > F.lit(watermark - WINDOW_SIZE_MS))
+    counts = count(batch_levels, "ts_ms", "vc", WINDOW_SIZE_MS, WINDOW_SLIDE_MS)
+    return counts if watermark is None else counts.where(F.col("window_end_ms") > F.lit(watermark))
 
 
 def stream_keyed_window_level_counts(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, close_at_end=True):
@@ -245,7 +237,7 @@ def stream_keyed_window_level_counts(spark, root, folder=None, files_per_trigger
     if not close_at_end:
         return closed
     batch = read_table(spark, root, "readings").where(F.col("vc").isNotNull()).select("ts_ms", "vc")
-    return closed.unionByName(_open_counts(batch, final_watermark_ms(q), raw=False).select("vc", "cnt", "window_end_ms"))
+    return closed.unionByName(_open_counts(batch, closed_until_ms(spark, q, d), raw=False).select("vc", "cnt", "window_end_ms"))
 
 
 def _ranked_windows(spark, d, levels: DataFrame, batch_levels: DataFrame | None, raw: bool) -> DataFrame:
@@ -262,7 +254,7 @@ def _ranked_windows(spark, d, levels: DataFrame, batch_levels: DataFrame | None,
     ranked = read_batches(spark, f"{d}/ranked", schema).select("window_end_ms", "rank", "vc", "cnt")
     if batch_levels is None:
         return ranked
-    open_ranked = top_n_per_window(_open_counts(batch_levels, final_watermark_ms(q), raw), TOP_N)
+    open_ranked = top_n_per_window(_open_counts(batch_levels, closed_until_ms(spark, q, d), raw), TOP_N)
     return ranked.unionByName(open_ranked.select("window_end_ms", "rank", "vc", "cnt"))
 
 
@@ -299,31 +291,24 @@ def stream_lines_top_levels(spark, root, folder=None, files_per_trigger=DEFAULT_
     return _ranked_windows(spark, d, _event_levels(valid), batch, raw=False)
 
 
-def stream_tumbling_processing_sum(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, close_at_end=True):
-    """Count and sum per 5 s tumbling window of the clock column, in checkpointed window state."""
+def _window_partials(spark, root, d, files_per_trigger, keys=()):
+    """Sums per 5 s window (and keys) over every row that has arrived, whatever its clock value.
+
+    Each micro-batch adds its own partial sums, and reading merges them. They
+    merge in any order, so no row is ever late.
+    """
+    src = _stream(spark, root, "measurements", files_per_trigger)
+    salted = src.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int"))
+    partials = functools.partial(tumbling_sums, clock_ms="ts_ms", size_ms=TUMBLE_MS, keys=keys)
+    to_batches(salted, d, "partials", per_batch_writer(f"{d}/partials", partials))
+    kept = read_batches(spark, f"{d}/partials", "window_start_ms LONG, window_end_ms LONG, cnt LONG, value DOUBLE")
+    return kept.groupBy("window_start_ms", "window_end_ms").agg(F.sum("cnt").alias("cnt"), F.sum("value").alias("value"))
+
+
+def stream_tumbling_processing_sum(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+    """Count and sum per 5 s tumbling window of the clock column, over all rows so far."""
     d = run_dir(spark, "stream_tumbling_processing_sum", folder)
-    src = _stream(spark, root, "measurements", files_per_trigger).withColumn("clock", F.timestamp_millis("ts_ms"))
-    sums = (
-        src.withWatermark("clock", "0 seconds")
-        .groupBy(F.window("clock", f"{TUMBLE_MS} milliseconds").alias("w"))
-        .agg(F.sum("cnt").alias("cnt"), F.sum("value").alias("value"))
-        .select(
-            F.unix_millis(F.col("w.start")).alias("window_start_ms"),
-            F.unix_millis(F.col("w.end")).alias("window_end_ms"),
-            "cnt",
-            "value",
-        )
-    )
-    q = to_files(sums, d, "closed")
-    schema = "window_start_ms LONG, window_end_ms LONG, cnt LONG, value DOUBLE"
-    closed = _read(spark, f"{d}/closed", schema)
-    if not close_at_end:
-        return closed
-    wm = final_watermark_ms(q)
-    rest = tumbling_sums(read_table(spark, root, "measurements"), "ts_ms", TUMBLE_MS)
-    if wm is not None:
-        rest = rest.where(F.col("window_end_ms") > F.lit(wm))
-    return closed.unionByName(rest.select("window_start_ms", "window_end_ms", "cnt", "value"))
+    return _window_partials(spark, root, d, files_per_trigger)
 
 
 # ---- partial sums ----------------------------------------------------------
@@ -370,57 +355,14 @@ def stream_first_threshold_crossing(spark, root, folder=None, files_per_trigger=
     return read_batches(spark, f"{d}/crossings/out", schema)
 
 
-def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, close_at_end=True):
-    """Salted 5 s window partials persisted by one query, totalled in order by a second one.
-
-    Stage 1 merges rows per (window, salt) and commits each closed window's
-    partials once through the file sink. Stage 2 reads those partials as a
-    stream and keeps the grand running total in checkpointed state. At the
-    end of a replay the windows still open are closed from the input, their
-    totals continuing from the committed partials.
-    """
+def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+    """Salted 5 s window partials kept per micro-batch, totalled in window order over all rows so far."""
     d = run_dir(spark, "stream_salted_window_grand_total", folder)
-    src = _stream(spark, root, "measurements", files_per_trigger).withColumn("clock", F.timestamp_millis("ts_ms"))
-    salted = src.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int"))
-    partials = (
-        salted.withWatermark("clock", "0 seconds")
-        .groupBy(F.window("clock", f"{TUMBLE_MS} milliseconds").alias("w"), "salt")
-        .agg(F.sum("cnt").alias("cnt"), F.sum("value").alias("value"))
-        .select(F.unix_millis(F.col("w.end")).alias("window_end_ms"), "salt", "cnt", "value")
-    )
-    q = to_files(partials, d, "partials")
-    partial_schema = "window_end_ms LONG, salt INT, cnt LONG, value DOUBLE"
-    stage2 = (
-        bounded(spark.readStream.schema(partial_schema), files_per_trigger, DEFAULT_BYTES_PER_TRIGGER)
-        .parquet(f"{d}/partials")
-        .withColumn("_key", F.lit(0))
-        .groupBy("_key")
-        .applyInPandasWithState(
-            functools.partial(folds.window_grand_total, threshold=TOTAL_THRESHOLD),
-            "window_end_ms LONG, total_cnt LONG, total_value DOUBLE",
-            "total_cnt LONG, total_value DOUBLE, last_end LONG",
-            "append",
-            NO_TIMEOUT,
-        )
-    )
-    to_files(stage2, d, "totals")
-    totals = _read(spark, f"{d}/totals", "window_end_ms LONG, total_cnt LONG, total_value DOUBLE")
-    if not close_at_end:
-        return totals
-    wm = final_watermark_ms(q)
-    closed = _read(spark, f"{d}/partials", partial_schema).agg(F.sum("cnt").alias("c"), F.sum("value").alias("v")).first()
-    base_cnt, base_val = (closed["c"] or 0), (closed["v"] or 0.0)
-    rest = tumbling_sums(read_table(spark, root, "measurements"), "ts_ms", TUMBLE_MS)
-    if wm is not None:
-        rest = rest.where(F.col("window_end_ms") > F.lit(wm))
-    open_totals = running_aggregates(
-        rest.select("window_end_ms", "cnt", "value"), "window_end_ms", {"_c": ("sum", "cnt"), "_v": ("sum", "value")}
-    ).select(
-        "window_end_ms",
-        (F.col("_c") + F.lit(base_cnt)).alias("total_cnt"),
-        (F.col("_v") + F.lit(base_val)).alias("total_value"),
+    windows = _window_partials(spark, root, d, files_per_trigger, keys=("salt",))
+    totals = running_aggregates(
+        windows.drop("window_start_ms"), "window_end_ms", {"total_cnt": ("sum", "cnt"), "total_value": ("sum", "value")}
     )
-    return totals.unionByName(open_totals.where(F.col("total_cnt") > F.lit(TOTAL_THRESHOLD)))
+    return totals.where(F.col("total_cnt") > F.lit(TOTAL_THRESHOLD)).select("window_end_ms", "total_cnt", "total_value")
 
 
 def stream_topic_publish_partials(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, n=COUNT_WINDOW):

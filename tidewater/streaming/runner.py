@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,13 +71,28 @@ def to_batches(df: DataFrame, folder: str, name: str, fn: Callable[[DataFrame, i
     return await_done(writer.start())
 
 
-def final_watermark_ms(query: StreamingQuery) -> int | None:
-    """The event-time watermark the query ended with, in epoch milliseconds."""
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType, fmt: str = "parquet") -> DataFrame:
+    """The files under ``path``, or no rows where nothing was written yet; any other failure is raised."""
+    reader = spark.read.schema(schema)
+    try:
+        return reader.option("lineSep", "\n").text(path) if fmt == "text" else reader.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def closed_until_ms(spark: SparkSession, query: StreamingQuery, folder: str) -> int | None:
+    """The event-time watermark that the runs in ``folder`` have reached, in epoch milliseconds.
+
+    It is kept in the folder, because a run without new input reports none.
+    """
     progress = query.lastProgress or {}
     text = (progress.get("eventTime") or {}).get("watermark")
-    if not text:
-        return None
-    return int(datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1000)
+    if text:
+        reached = int(datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1000)
+        spark.createDataFrame([(reached,)], "ms LONG").write.mode("append").parquet(f"{folder}/watermarks")
+    return read_if_written(spark, f"{folder}/watermarks", "ms LONG").agg(F.max("ms")).first()[0]
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -88,22 +105,40 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{folder}/data/batch_id={batch_id}/attempt={attempt}")
-    record = df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch_id LONG, attempt STRING")
+    commit_attempt(df.sparkSession, folder, batch_id, attempt)
+
+
+COMMITS = "batch_id LONG, attempt STRING, committed_ns LONG"
+
+
+def commit_attempt(spark: SparkSession, folder: str, batch_id: int, attempt: str) -> None:
+    """Append the record that makes an attempt's files count."""
+    record = spark.createDataFrame([(int(batch_id), attempt, time.time_ns())], COMMITS)
     record.write.mode("append").parquet(f"{folder}/commits")
 
 
+def committed_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """``batch_id`` and its first committed ``attempt``."""
+    commits = read_if_written(spark, f"{folder}/commits", COMMITS)
+    return commits.groupBy("batch_id").agg(F.min_by("attempt", "committed_ns").alias("attempt"))
+
+
+def latest_batch(spark: SparkSession, folder: str, schema: StructType, before: int) -> DataFrame | None:
+    """The rows kept for the last batch under ``before``, read from its own folder only."""
+    last = committed_attempts(spark, folder).where(F.col("batch_id") < F.lit(before)).orderBy(F.desc("batch_id")).first()
+    if last is None:
+        return None
+    path = f"{folder}/data/batch_id={last['batch_id']}/attempt={last['attempt']}"
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str | StructType, with_batch_id: bool = False) -> DataFrame:
     """The rows ``write_batch`` kept: every batch once, from its first committed attempt."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = list(fields.names)
     full = StructType(list(fields.fields)).add("batch_id", "long").add("attempt", "string")
-    try:
-        commits = spark.read.schema("batch_id LONG, attempt STRING").parquet(f"{folder}/commits")
-        data = spark.read.schema(full).parquet(f"{folder}/data")
-    except Exception:
-        empty = spark.createDataFrame([], full)
-        return empty.select(*names, "batch_id") if with_batch_id else empty.select(*names)
-    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    data = read_if_written(spark, f"{folder}/data", full)
+    chosen = committed_attempts(spark, folder)
     kept = data.join(chosen, ["batch_id", "attempt"], "left_semi")
     return kept.select(*names, "batch_id") if with_batch_id else kept.select(*names)
 

@@ -26,13 +26,12 @@ from pyspark.sql.types import StructType
 
 from tidewater.operators.ordered import DEFAULT_ROWS_PER_BLOCK, running_aggregates
 from tidewater.operators.running import row_ordinal
-from tidewater.streaming.runner import read_batches, write_batch
+from tidewater.streaming.runner import latest_batch, write_batch
 
 
 def _carry(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> Row | None:
-    saved = read_batches(spark, f"{folder}/carry", schema, with_batch_id=True)
-    latest = saved.where(F.col("batch_id") < F.lit(batch_id)).orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return latest[0] if latest else None
+    saved = latest_batch(spark, f"{folder}/carry", schema, batch_id)
+    return saved.first() if saved is not None else None
 
 
 def _save_carry(spark: SparkSession, folder: str, schema: StructType, values: tuple, batch_id: int) -> None:
@@ -133,11 +132,8 @@ def count_windows(
 
 
 def _keyed_carry(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> DataFrame:
-    saved = read_batches(spark, f"{folder}/carry", schema, with_batch_id=True).where(F.col("batch_id") < F.lit(batch_id))
-    latest = saved.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return saved.where(F.col("batch_id") == F.lit(latest)).select(*schema.names)
+    saved = latest_batch(spark, f"{folder}/carry", schema, batch_id)
+    return saved if saved is not None else spark.createDataFrame([], schema)
 
 
 def _save_keyed_carry(carry: DataFrame, folder: str, batch_id: int) -> None:
