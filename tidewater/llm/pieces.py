@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import takewhile
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,9 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 MARK = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 LONGEST_CACHED = 48
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 500_000
 UNIGRAM = 1
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
@@ -48,7 +48,8 @@ class Pieces:
         self.longest = max(map(len, self.ids), default=1)
         self.unknown_score = min(self.scores.values(), default=0.0) - 10
         self.raw = [self._raw(p) for p in proto.pieces]
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.packed = {piece: k.to_bytes(4, "little") for piece, k in self.ids.items()}
+        self.apart: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
     def _raw(self, piece) -> bytes:
@@ -67,48 +68,55 @@ class Pieces:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 
     def stay_apart(self, left: str, right: str) -> bool:
-        found = self.apart.get((left, right))
+        """Whether merging ``left + right`` leaves just these two pieces."""
+        key = self.ids.get(left, -1) * len(self.raw) + self.ids.get(right, -1)
+        found = self.apart.get(key) if key >= 0 else None
         if found is None:
-            if len(self.apart) >= CACHED_PAIRS:
-                self.apart.clear()
-            found = self.apart[left, right] = self.merged(left + right) == [left, right]
+            found = self.merged(left + right) == [left, right]
+            if key >= 0 and left in self.ids and right in self.ids:
+                if len(self.apart) >= CACHED_PAIRS:
+                    self.apart.clear()
+                self.apart[key] = found
         return found
 
-    def _extend(self, word: str, end: int, states: list[tuple[str, float]]) -> tuple[str, float]:
-        """The state after ``word[:end]``: its last piece and, for unigram models, the total score."""
-        best = None
+    def _merged_end(self, word: str, end: int, states: list[tuple[str, float]]) -> tuple[str, float]:
+        """The last piece that merging leaves in ``word[:end]``."""
+        ids = self.ids
         for start in range(max(0, end - self.longest), end):
             piece = word[start:end]
-            score = self.scores.get(piece)
-            if score is None and start < end - 1:
-                continue
-            before, total = states[start]
-            if not self.unigram:
-                if not start or self.stay_apart(before, piece):
-                    return piece, 0.0
-                continue
-            total += self.unknown_score if score is None else score
-            if best is None or total > best[1]:
-                best = piece, total
+            if (piece in ids or start == end - 1) and (not start or self.stay_apart(states[start][0], piece)):
+                return piece, 0.0
+        raise ValueError(f"no piece ends {word[:end]!r}")
+
+    def _best_end(self, word: str, end: int, states: list[tuple[str, float]]) -> tuple[str, float]:
+        """The last piece of the best-scored way to cut ``word[:end]``, and its total score."""
+        best = None
+        for start in range(max(0, end - self.longest), end):
+            score = self.scores.get(word[start:end], self.unknown_score if start == end - 1 else None)
+            if score is not None and (best is None or states[start][1] + score > best[1]):
+                best = word[start:end], states[start][1] + score
         return best
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Packed 32-bit ids of each word, from one depth-first walk over the words' trie."""
         found, previous, states = {}, "", [("", 0.0)]
+        extend = self._best_end if self.unigram else self._merged_end
         for word in sorted(words):
-            shared = sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(previous, word)))
+            shared = len(commonprefix((previous, word)))
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                states.append(self._extend(word, end, states))
+                states.append(extend(word, end, states))
             parts, end = [], len(word)
             while end:
                 parts.append(states[end][0])
                 end -= len(parts[-1])
-            found[word] = np.array(self._piece_ids(reversed(parts)), "<i4").tobytes()
+            parts.reverse()
+            packed = [self.packed.get(part) for part in parts]
+            found[word] = b"".join(packed) if None not in packed else np.array(self._piece_ids(parts), "<i4").tobytes()
             previous = word
         return found
 
-    def _piece_ids(self, parts: Iterator[str]) -> list[int]:
+    def _piece_ids(self, parts: list[str]) -> list[int]:
         ids = []
         for part in parts:
             if part in self.ids:

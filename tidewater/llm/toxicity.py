@@ -22,7 +22,7 @@ from tidewater.llm.tables import bounded_sample, save
 TRAINING_ROWS = 3_000
 MAX_TERMS = 4096
 PREFIXES = (4, 5, 6)
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
@@ -80,7 +80,7 @@ def document_terms(labelled: DataFrame) -> DataFrame:
     """``label`` and the distinct terms of each document of ``labelled(id, text, label)``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 100) for b in batches for at in range(0, b.num_rows, 100)):
             found = [list({t for w in set(WORD.findall(text)) for t in terms(w)}) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(found, pa.list_(pa.string()))], ["label", "terms"])
 
