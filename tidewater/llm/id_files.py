@@ -30,7 +30,7 @@ from tidewater.llm.tables import save
 from tidewater.llm.words import mixed
 from tidewater.session import work_dir
 
-CACHED_PIECES = 250_000
+CACHED_PIECES = 700_000
 LONGEST_CACHED = 48
 NO_KEY = -(2**63)
 SHARD_TYPES = "path string, first_key long, ids long"

@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 MARK = "▁"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 LONGEST_CACHED = 48
 CACHED_PAIRS = 500_000
 UNIGRAM = 1
@@ -35,7 +35,8 @@ NORMAL, UNKNOWN, BYTE = 1, 2, 6
 class Pieces:
     """The pieces of a SentencePiece model, given as the bytes of its file."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = CACHED_WORDS):
+        self.remembered = remembered
         proto = model_format.ModelProto()
         proto.ParseFromString(model)
         self.processor = SentencePieceProcessor(model_proto=model)
@@ -131,7 +132,7 @@ class Pieces:
         """Packed 32-bit ids of each text."""
         cut = [self._words(text) for text in texts]
         fresh = self.encode_words({word for words in cut for word in words if word not in self.known})
-        if len(self.known) < CACHED_WORDS:
+        if len(self.known) < self.remembered:
             self.known.update((word, ids) for word, ids in fresh.items() if len(word) <= LONGEST_CACHED)
         known = self.known
         return [b"".join([fresh[w] if w in fresh else known[w] for w in words]) for words in cut]
@@ -156,18 +157,22 @@ class Pieces:
 
 
 @lru_cache(maxsize=2)
-def pieces(model: bytes) -> Pieces:
+def pieces(model: bytes, remembered: int = CACHED_WORDS) -> Pieces:
     """One model per worker process, so that tasks share the words it remembers."""
-    return Pieces(model)
+    return Pieces(model, remembered)
 
 
-def encode_pieces(model: bytes, text: Column) -> Column:
-    """Piece ids of whole texts. A null or empty text has none."""
+def encode_pieces(model: bytes, text: Column, remembered: int = CACHED_WORDS) -> Column:
+    """Piece ids of whole texts. A null or empty text has none.
+
+    Each worker process remembers the ids of up to ``remembered`` words, at
+    about 250 bytes each; fewer cost time and change no result.
+    """
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            packed = [ids for at in range(0, len(batch), 256) for ids in pieces(model).encode([t or "" for t in batch[at : at + 256].to_pylist()])]
+            packed = [ids for at in range(0, len(batch), 256) for ids in pieces(model, remembered).encode([t or "" for t in batch[at : at + 256].to_pylist()])]
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
