@@ -90,7 +90,7 @@ def host_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
 def judge_quality(
     docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
     least_words: int = 50, most_repeated: int = 50, worst_host: float = 0.5,
-) -> DataFrame:
+) -> DataFrame:
     """Counts, ``base_failed``, ``host_failure_rate`` and ``kept`` for every document.
 
     ``base_failed``: fewer than ``least_words`` words, or more than
@@ -105,4 +105,4 @@ def judge_quality(
     return judged.join(rates, F.col("_host").eqNullSafe(F.col("_other")), "left").select(
         F.col("_key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("failure_rate") <= worst_host)).alias("kept"), F.col("failure_rate").alias("host_failure_rate"),
-    )
+    )

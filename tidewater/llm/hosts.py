@@ -107,4 +107,4 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
     return judged.join(ranks, "host", "left").select(
         F.col("page").alias(key), "host", "path", "rule", F.coalesce("decided", verdict).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"),
-    )
+    )

@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
             "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
             F.filter("sentences", lambda s: s["score"] >= 0.5).alias("offending"),
         )
-    )
+    )
 
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -70,7 +70,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", count(0).alias("n_email"), count(1).alias("n_ip"), count(2).alias("n_card"), count(3).alias("n_phone"),
         F.sha2(span_text(F.filter("spans", lambda s: s["kind"] < 4)).cast("binary"), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"),
-    )
+    )
 
 
 def id_file_contents(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ def statistics(text: bytes) -> list[float]:
         len(lines) / count, len(set(lines)) / len(lines), share(UPPER), share(DIGITS), text.count(b"!") / count,
         text.count(b".") / count, text.count(b",") / count, share(SYMBOLS) * size / count, text.count(b"|") / count,
         share(BRACKETS), share(NON_ASCII),
-    ]
+    ]
 
 
 def text_statistics(text: Column) -> Column:

@@ -80,4 +80,4 @@ def _block_starts(sums: DataFrame) -> DataFrame:
     return local.join(files, "position").select(
         "position", "block", start.alias("start"), (F.col("file_earlier") + F.col("earlier")).alias("documents"), opened.alias("open"), F.col("ids"),
         F.coalesce(F.col("file_start") + F.col("mark"), opened).alias("after"), (F.col("file_earlier") + F.col("earlier") + F.col("documents")).alias("documents_after"),
-    )
+    )
