@@ -13,6 +13,7 @@ task are never read.
 from __future__ import annotations
 
 import io
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -73,7 +74,11 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def piece_encoder(tokenizer: str, width: str, plain_text: bool) -> PieceEncoder:
-    """One encoder per worker process, so that tasks share what it remembers."""
+    """One encoder per worker process, so that tasks share what it remembers.
+
+    Every core runs a task of its own, so the tokenizer starts no threads.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(tokenizer, width, plain_text)
 
 
