@@ -32,11 +32,14 @@ UNIGRAM = 1
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
+#: What a beginning of a word leaves to its continuations: last piece, total score and packed ids.
+State = tuple[str, float, bytes]
+
+
 class Pieces:
     """The pieces of a SentencePiece model, given as the bytes of its file."""
 
-    def __init__(self, model: bytes, remembered: int = CACHED_WORDS):
-        self.remembered = remembered
+    def __init__(self, model: bytes):
         proto = model_format.ModelProto()
         proto.ParseFromString(model)
         self.processor = SentencePieceProcessor(model_proto=model)
@@ -45,12 +48,13 @@ class Pieces:
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
         self.ids = {p.piece: k for k, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.bytes = {int(p.piece[3:5], 16): k for k, p in enumerate(proto.pieces) if p.type == BYTE}
-        self.unknown = next((k for k, p in enumerate(proto.pieces) if p.type == UNKNOWN), 0)
-        self.longest = max(map(len, self.ids), default=1)
+        self.unknown = next((k for k, p in enumerate(proto.pieces) if p.type == UNKNOWN), 0).to_bytes(4, "little")
+        self.beginnings = {piece[:end] for piece in self.ids for end in range(1, len(piece))}
+        self.endings: dict[str, tuple[str, list[str]]] = {}
         self.unknown_score = min(self.scores.values(), default=0.0) - 10
         self.raw = [self._raw(p) for p in proto.pieces]
         self.packed = {piece: k.to_bytes(4, "little") for piece, k in self.ids.items()}
-        self.apart: dict[int, bool] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
     def _raw(self, piece) -> bytes:
@@ -68,71 +72,72 @@ class Pieces:
             k = min(joined)[1]
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 
-    def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` leaves just these two pieces."""
-        key = self.ids.get(left, -1) * len(self.raw) + self.ids.get(right, -1)
-        found = self.apart.get(key) if key >= 0 else None
+    def stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the joined ``pair`` leaves just these two pieces."""
+        found = self.merged(pair[0] + pair[1]) == [*pair]
+        if len(self.apart) >= CACHED_PAIRS:
+            self.apart.clear()
+        self.apart[pair] = found
+        return found
+
+    def ends(self, tail: str) -> tuple[str, list[str]]:
+        """The part of ``tail`` that longer pieces may still start with, and the pieces that end it, longest first."""
+        found = self.endings.get(tail)
         if found is None:
-            found = self.merged(left + right) == [left, right]
-            if key >= 0 and left in self.ids and right in self.ids:
-                if len(self.apart) >= CACHED_PAIRS:
-                    self.apart.clear()
-                self.apart[key] = found
+            starts = range(len(tail))
+            pieces = [tail[k:] for k in starts if tail[k:] in self.ids or k == len(tail) - 1]
+            found = next((tail[k:] for k in starts if tail[k:] in self.beginnings), ""), pieces
+            if len(self.endings) >= CACHED_PAIRS:
+                self.endings.clear()
+            self.endings[tail] = found
         return found
 
-    def _merged_end(self, word: str, end: int, states: list[tuple[str, float]]) -> tuple[str, float]:
-        """The last piece that merging leaves in ``word[:end]``."""
-        ids = self.ids
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            if (piece in ids or start == end - 1) and (not start or self.stay_apart(states[start][0], piece)):
-                return piece, 0.0
-        raise ValueError(f"no piece ends {word[:end]!r}")
-
-    def _best_end(self, word: str, end: int, states: list[tuple[str, float]]) -> tuple[str, float]:
-        """The last piece of the best-scored way to cut ``word[:end]``, and its total score."""
-        best = None
-        for start in range(max(0, end - self.longest), end):
-            score = self.scores.get(word[start:end], self.unknown_score if start == end - 1 else None)
-            if score is not None and (best is None or states[start][1] + score > best[1]):
-                best = word[start:end], states[start][1] + score
-        return best
+    def _merged_end(self, options: list[str], states: list[State]) -> State:
+        """The state behind the one last piece that merging leaves."""
+        for piece in options:
+            last, score, ids = states[-len(piece)]
+            if not last:
+                return piece, score, self._with(ids, piece)
+            apart = self.apart.get((last, piece))
+            if self.stay_apart((last, piece)) if apart is None else apart:
+                return piece, score, self._with(ids, piece)
+        raise ValueError(f"no piece ends {states[-1][0] + options[-1]!r}")
+
+    def _best_end(self, options: list[str], states: list[State]) -> State:
+        """The state behind the last piece of the best-scored way to cut the text."""
+        totals = [states[-len(piece)][1] + self.scores.get(piece, self.unknown_score) for piece in options]
+        score = max(totals)
+        piece = options[totals.index(score)]
+        return piece, score, self._with(states[-len(piece)][2], piece)
+
+    def _with(self, ids: bytes, piece: str) -> bytes:
+        """Packed ids followed by those of ``piece``; unknown pieces in a row share one id."""
+        if piece in self.packed:
+            return ids + self.packed[piece]
+        if self.bytes:
+            return ids + np.array([self.bytes[b] for b in piece.encode()], "<i4").tobytes()
+        return ids if ids[-4:] == self.unknown else ids + self.unknown
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Packed 32-bit ids of each word, from one depth-first walk over the words' trie."""
-        found, previous, states = {}, "", [("", 0.0)]
+        found, previous, states, tails = {}, "", [("", 0.0, b"")], [""]
         extend = self._best_end if self.unigram else self._merged_end
         for word in sorted(words):
             shared = len(commonprefix((previous, word)))
-            del states[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                states.append(extend(word, end, states))
-            parts, end = [], len(word)
-            while end:
-                parts.append(states[end][0])
-                end -= len(parts[-1])
-            parts.reverse()
-            packed = [self.packed.get(part) for part in parts]
-            found[word] = b"".join(packed) if None not in packed else np.array(self._piece_ids(parts), "<i4").tobytes()
+            del states[shared + 1 :], tails[shared + 1 :]
+            for letter in word[shared:]:
+                tail, options = self.ends(tails[-1] + letter)
+                states.append(extend(options, states))
+                tails.append(tail)
+            found[word] = states[-1][2]
             previous = word
         return found
 
-    def _piece_ids(self, parts: list[str]) -> list[int]:
-        ids = []
-        for part in parts:
-            if part in self.ids:
-                ids.append(self.ids[part])
-            elif self.bytes:
-                ids.extend(self.bytes[b] for b in part.encode())
-            elif not ids or ids[-1] != self.unknown:
-                ids.append(self.unknown)
-        return ids
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed 32-bit ids of each text."""
+    def encode(self, texts: list[str], remembered: int = CACHED_WORDS) -> list[bytes]:
+        """Packed 32-bit ids of each text, remembering up to ``remembered`` words for later calls."""
         cut = [self._words(text) for text in texts]
         fresh = self.encode_words({word for words in cut for word in words if word not in self.known})
-        if len(self.known) < self.remembered:
+        if len(self.known) < remembered:
             self.known.update((word, ids) for word, ids in fresh.items() if len(word) <= LONGEST_CACHED)
         known = self.known
         return [b"".join([fresh[w] if w in fresh else known[w] for w in words]) for words in cut]
@@ -157,9 +162,9 @@ class Pieces:
 
 
 @lru_cache(maxsize=2)
-def pieces(model: bytes, remembered: int = CACHED_WORDS) -> Pieces:
+def pieces(model: bytes) -> Pieces:
     """One model per worker process, so that tasks share the words it remembers."""
-    return Pieces(model, remembered)
+    return Pieces(model)
 
 
 def encode_pieces(model: bytes, text: Column, remembered: int = CACHED_WORDS) -> Column:
@@ -172,7 +177,7 @@ def encode_pieces(model: bytes, text: Column, remembered: int = CACHED_WORDS) ->
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            packed = [ids for at in range(0, len(batch), 256) for ids in pieces(model, remembered).encode([t or "" for t in batch[at : at + 256].to_pylist()])]
+            packed = [ids for at in range(0, len(batch), 256) for ids in pieces(model).encode([t or "" for t in batch[at : at + 256].to_pylist()], remembered)]
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
