@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import ordered
 from tidewater.operators.aggregates import count_windows
 from tidewater.operators.ordered import running_aggregates
 from tidewater.operators.running import first_crossing, jump_alerts, last_high_with_ttl, running_argmax
@@ -173,3 +174,21 @@ def test_hot_key_is_split_into_bounded_contiguous_blocks(spark):
     assert len(hot) >= 10 and max(n for _, _, n in hot) <= 2_000
     assert all(a[1] < b[0] for a, b in zip(hot, hot[1:]))
     assert sizes.where(F.col("k") != "hot").agg(F.max(BLOCK)).first()[0] == 0
+
+
+@pytest.mark.parametrize("broadcast_keys", [10_000, 0])
+def test_heavy_keys_are_never_joined_on_the_key_alone(spark, monkeypatch, capsys, broadcast_keys):
+    monkeypatch.setattr(ordered, "BROADCAST_KEYS", broadcast_keys)
+    rows = spark.range(1000).select(F.col("id").alias("seq"), F.when(F.col("id") % 10 < 9, "hot").otherwise("cold").alias("k"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        blocked, split = ordered.block_plan(rows, "seq", ["k"], rows_per_block=50)
+        blocked.explain()
+        plan = capsys.readouterr().out
+        blocks = {(r.k, r._blk): r.n for r in blocked.groupBy("k", "_blk").agg(F.count(F.lit(1)).alias("n")).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert split and sum(blocks.values()) == 1000 and max(blocks.values()) <= 60
+    assert ("BroadcastHashJoin" in plan) == (broadcast_keys > 0)
+    assert broadcast_keys or "_row_salt" in plan

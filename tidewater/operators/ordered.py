@@ -30,6 +30,10 @@ from pyspark.sql import functions as F
 BLOCK = "_blk"
 DEFAULT_ROWS_PER_BLOCK = 1 << 21
 
+#: Up to this many heavy keys travel to every task; the rows of more are joined by key and salt.
+BROADCAST_KEYS = 10_000
+KEY_SALTS = 64
+
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -78,10 +82,18 @@ def block_plan(
             ).alias("_w"),
         )
     )
-    if heavy.isEmpty():
+    found = heavy.limit(BROADCAST_KEYS + 1).count()
+    if not found:
         return df.withColumn(BLOCK, F.lit(0).cast("long")), False
     cond = [F.col(k) == F.col(r) for k, r in zip(keys, renamed)]
-    joined = df.join(heavy, cond, "left")
+    if found <= BROADCAST_KEYS:
+        joined = df.join(F.broadcast(heavy), cond, "left")
+    else:
+        # Too many to broadcast: a salt spreads the rows of each key over tasks.
+        salts = heavy.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(KEY_SALTS - 1))))
+        salt = F.pmod(F.xxhash64(o), F.lit(KEY_SALTS)).cast("int")
+        joined = df.withColumn("_row_salt", salt).join(salts, [*cond, F.col("_row_salt") == F.col("_salt")], "left")
+        joined = joined.drop("_row_salt", "_salt")
     block = F.coalesce(_block_of(o, F.col("_w")), F.lit(0).cast("long"))
     return joined.withColumn(BLOCK, block).drop(*renamed, "_w"), True
 

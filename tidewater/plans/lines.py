@@ -114,3 +114,26 @@ def topic_text_publish(spark: SparkSession, root: str, out: str | None = None) -
 def traffic_log_scan(spark: SparkSession, root: str) -> DataFrame:
     """The raw traffic log as unparsed lines, read with a declared schema."""
     return read_table(spark, root, "traffic_lines").select("line_id", "value")
+
+
+def phone_traffic_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Requests and bytes per phone number of the traffic log; unreadable lines quarantined.
+
+    Bytes are counted from the end of a line, as lines without a host have one
+    field more. A valid line has 7 fields or more, a phone, and bytes up and
+    down of 1 to 12 digits.
+    """
+    out = out or work_dir(spark, "phone_traffic_totals")
+    fields = F.split("value", "\t", -1)
+    number = lambda place: F.regexp_extract(F.get(fields, F.size(fields) - place), r"\A[0-9]{1,12}\z", 0)
+    parsed = read_table(spark, root, "traffic_lines").select(
+        "line_id", "value", F.get(fields, F.lit(1)).alias("phone"), number(3).alias("_up"), number(2).alias("_down"),
+        F.size(fields).alias("_fields"),
+    )
+    valid = F.coalesce((F.col("_fields") >= 7) & (F.col("phone") != "") & (F.col("_up") != "") & (F.col("_down") != ""), F.lit(False))
+    parsed.where(~valid).select("line_id", "value").write.parquet(f"{out}/quarantine")
+    up, down = F.col("_up").cast("long"), F.col("_down").cast("long")
+    return parsed.where(valid).groupBy("phone").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(up).alias("bytes_up"), F.sum(down).alias("bytes_down"),
+        F.sum(up + down).alias("bytes_total"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.render import alert_line, reading_line, top_n_block
 from tidewater.functions.timefmt import epoch_ms, utc_hour_bucket, utc_millis_text
+from tidewater.operators.ordered import running_aggregates
 from tidewater.operators.rows import conditional_explode, filter_rows, id_rules, partition_by_key, project, route_rows
 from tidewater.operators.running import jump_alerts, last_high_with_ttl, row_ordinal, running_sum, watermark_marks, with_previous
 from tidewater.operators.windows import raw_window_counts, top_n_per_window, window_counts
@@ -300,3 +301,55 @@ def shard_balance(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("id").alias("sensors"),
         F.count(F.when(F.col("behind"), 1)).alias("late"),
     )
+
+
+DAY_MS = 86_400_000
+
+
+def sensor_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and UTC day: readings, resent copies, stuck values, late rows and the range of real levels.
+
+    Copies are all but one row of each equal ``id, ts_ms, vc``. Counting those
+    groups first leaves few rows for the second grouping, also for a hot sensor.
+    """
+    r = readings(spark, root).select("seq", "id", "ts_ms", "vc")
+    groups = watermark_marks(r, "seq", "ts_ms", WATERMARK_DELAY_MS).groupBy("id", "ts_ms", "vc").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("behind"), 1)).alias("_late")
+    )
+    stuck = F.col("vc") == F.lit(STUCK_LEVEL)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts_ms") / F.lit(DAY_MS)).cast("int"))
+    return groups.groupBy("id", day.alias("day")).agg(
+        F.sum("_n").alias("readings"),
+        F.sum(F.col("_n") - 1).alias("resent"),
+        F.sum(F.when(stuck, F.col("_n")).otherwise(0)).alias("stuck"),
+        F.sum("_late").alias("late"),
+        F.min(F.when(~stuck, F.col("vc"))).alias("min_vc"),
+        F.max(F.when(~stuck, F.col("vc"))).alias("max_vc"),
+    )
+
+
+def high_water_episodes(spark: SparkSession, root: str, threshold: int = HIGH_LEVEL) -> DataFrame:
+    """Per sensor, each unbroken run of readings above ``threshold`` in event-time order.
+
+    Null and stuck levels and resent copies are skipped. The number of low
+    readings so far names a run; the low reading that ends a run is counted
+    with it, so that one grouping finds both. The count is a block-ordered
+    scan, which spreads a hot sensor over many tasks.
+    """
+    real = readings(spark, root).where(F.col("vc").isNotNull() & (F.col("vc") != F.lit(STUCK_LEVEL)))
+    r = real.groupBy("id", "ts_ms", "vc").agg(F.min("seq").alias("seq"))
+    high = F.col("vc") > F.lit(threshold)
+    low = F.when(high, 0).otherwise(1)
+    counted = running_aggregates(r, "ts_ms", {"_lows": ("sum", low)}, keys=["id"], then_by=["seq"])
+    place = F.when(high, F.struct("ts_ms", "seq"))
+    runs = counted.groupBy("id", (F.col("_lows") - low).alias("_run")).agg(
+        F.min(place).alias("_first"),
+        F.max(place).alias("_last"),
+        F.max(F.when(~high, F.col("ts_ms"))).alias("over_ms"),
+        F.count(F.when(high, 1)).alias("readings"),
+        F.max(F.when(high, F.col("vc"))).alias("peak_vc"),
+    )
+    return runs.where(F.col("readings") > 0).select(
+        "id", F.col("_first.seq").alias("first_seq"), F.col("_first.ts_ms").alias("start_ms"),
+        F.col("_last.ts_ms").alias("last_ms"), "over_ms", "readings", "peak_vc",
+    )
