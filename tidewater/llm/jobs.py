@@ -13,7 +13,7 @@ from tidewater.llm.hosts import judge_urls
 from tidewater.llm.id_files import id_width, read_id_files, write_id_files
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.personal_data import personal_spans, span_text
-from tidewater.llm.pieces import decode_pieces, encode_pieces
+from tidewater.llm.pieces import encode_and_decode
 from tidewater.llm.quality import fit_quality, measured, quality_score
 from tidewater.llm.tables import documents, fold, tokenizer_file
 from tidewater.llm.toxicity import fit_toxicity, toxicity
@@ -83,8 +83,8 @@ def id_file_contents(spark: SparkSession, root: str, tokenizer_folder: str | Non
 def piece_ids(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
     """SentencePiece ids of every document and the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_folder)
-    encoded = documents(spark, root).select("doc_id", encode_pieces(model, F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", decode_pieces(model, F.col("ids")).alias("text"))
+    coded = documents(spark, root).select("doc_id", encode_and_decode(model, F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").alias("n_pieces"), "coded.ids", "coded.text")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

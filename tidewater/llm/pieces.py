@@ -167,6 +167,18 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+def _id_lists(model: bytes, texts: pa.Array, remembered: int) -> pa.ListArray:
+    """Piece ids of an Arrow column of texts, encoded 256 texts at a time."""
+    packed = [ids for at in range(0, len(texts), 256) for ids in pieces(model).encode([t or "" for t in texts[at : at + 256].to_pylist()], remembered)]
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+
+
+def _decoded(model: bytes, ids: pa.ListArray) -> pa.Array:
+    empty = np.zeros(0, np.int32)
+    return pa.array([pieces(model).decode(row.values.to_numpy() if row.is_valid else empty) for row in ids], pa.string())
+
+
 def encode_pieces(model: bytes, text: Column, remembered: int = CACHED_WORDS) -> Column:
     """Piece ids of whole texts. A null or empty text has none.
 
@@ -177,9 +189,7 @@ def encode_pieces(model: bytes, text: Column, remembered: int = CACHED_WORDS) ->
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            packed = [ids for at in range(0, len(batch), 256) for ids in pieces(model).encode([t or "" for t in batch[at : at + 256].to_pylist()], remembered)]
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+            yield _id_lists(model, batch, remembered)
 
     return encode(text)
 
@@ -190,7 +200,21 @@ def decode_pieces(model: bytes, ids: Column) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            empty = np.zeros(0, np.int32)
-            yield pa.array([pieces(model).decode(row.values.to_numpy() if row.is_valid else empty) for row in batch], pa.string())
+            yield _decoded(model, batch)
 
     return decode(ids)
+
+
+def encode_and_decode(model: bytes, text: Column, remembered: int = CACHED_WORDS) -> Column:
+    """``ids`` as ``encode_pieces`` gives them and ``text``, decoded from these ids.
+
+    Both come from one pass, so a task needs one worker process and one copy of the model, not two.
+    """
+
+    @F.arrow_udf("ids array<int>, text string")
+    def recode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = _id_lists(model, batch, remembered)
+            yield pa.StructArray.from_arrays([ids, _decoded(model, ids)], ["ids", "text"])
+
+    return recode(text)
