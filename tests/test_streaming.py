@@ -39,6 +39,7 @@ CASES = [
     ("readings", "seq", streams.stream_route_sensor_streams, sensors.route_sensor_streams),
     ("stream_chunks", "chunk_id", streams.stream_delimited_record_ingest, lines.delimited_record_ingest),
     ("measurements", "seq", streams.stream_global_count_windows, partials.global_count_windows),
+    ("measurements", "seq", streams.stream_count_window_cascade, partials.count_window_cascade),
     ("measurements", "seq", streams.stream_keyed_bucket_count_windows, partials.keyed_bucket_count_windows),
     ("measurements", "seq", streams.stream_running_total_above, partials.running_total_above),
     ("measurements", "seq", streams.stream_first_threshold_crossing, partials.first_threshold_crossing),
@@ -116,3 +117,25 @@ def test_ttl_stream_carries_state_across_batches(spark, tmp_path):
     expected = {r.seq: r.last_high for r in last_high_with_ttl(df, "id", "vc", "seq", "ingest_ts", 5000, 5).collect()}
     assert got == expected
     assert sum(1 for v in got.values() if v is not None) > 50
+
+
+def test_ttl_state_outlives_a_feed_with_an_earlier_clock(spark, tmp_path):
+    """Made-up readings: the second feed starts at an earlier clock time, after a restart."""
+    import datetime
+
+    from tidewater.operators.running import last_high_with_ttl
+    from tidewater.schemas import READINGS
+
+    t0 = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    root, rows = str(tmp_path / "root"), []
+    for part, start in enumerate((600, 0, 20)):
+        chunk = [
+            (seq, "ab"[seq % 2], 0, 9 if seq % 10 < 2 else 3, 0, t0 + datetime.timedelta(seconds=start + seq % 20))
+            for seq in range(part * 20, part * 20 + 20)
+        ]
+        rows += chunk
+        spark.createDataFrame(chunk, READINGS).coalesce(1).write.mode("append").parquet(f"{root}/readings.parquet")
+        if part != 1:
+            got = streams.stream_ttl_last_high_level(spark, root, folder=str(tmp_path / "run"), files_per_trigger=1)
+    expected = last_high_with_ttl(spark.createDataFrame(rows, READINGS), "id", "vc", "seq", "ingest_ts", 5000, 5)
+    assert {r.seq: r.last_high for r in got.collect()} == {r.seq: r.last_high for r in expected.collect()}

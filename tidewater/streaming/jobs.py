@@ -31,6 +31,7 @@ from tidewater.operators.ordered import running_aggregates
 from tidewater.operators.rows import id_rules, route_rows
 from tidewater.operators.windows import raw_window_counts, top_n_per_window, tumbling_sums, window_counts, with_event_time
 from tidewater.plans.lines import parsed_lines, quarantined, valid_readings
+from tidewater.plans.partials import CASCADE_SIZES
 from tidewater.plans.sensors import HIGH_LEVEL, ROUTES, TOP_N, TTL_MS, WINDOW_SIZE_MS, WINDOW_SLIDE_MS
 from tidewater.session import ship_executor_code
 from tidewater.sources import topic as topics
@@ -151,9 +152,8 @@ def stream_ttl_last_high_level(spark, root, folder=None, files_per_trigger=DEFAU
     """Last level above 5 per sensor in state expiring 5 s after the sensor's last reading.
 
     The clock is the arrival time. A two-stage stream scan
-    (``streaming.split_scan.ttl_stream_scan``) keeps one state row per
-    sensor, freed by an event-time timeout once the sensor stays silent, and
-    never folds a sensor's rows in one task.
+    (``streaming.split_scan.ttl_stream_scan``) keeps one small state row per
+    sensor and never folds a sensor's rows in one task.
     """
     d = run_dir(spark, "stream_ttl_last_high_level", folder)
     src = _stream(spark, root, "readings", files_per_trigger).select("seq", "id", "vc", "ingest_ts")
@@ -325,6 +325,14 @@ def stream_global_count_windows(spark, root, folder=None, files_per_trigger=DEFA
     return read_batches(spark, f"{d}/windows/out", "window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE")
 
 
+def stream_count_window_cascade(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, sizes=CASCADE_SIZES):
+    """Count windows of 2 fed into count windows of 2; both levels carry their open window from batch to batch."""
+    d = run_dir(spark, "stream_count_window_cascade", folder)
+    src = _stream(spark, root, "measurements", files_per_trigger)
+    to_batches(src, d, "cascade", sequence.cascaded_count_windows(f"{d}/cascade", sizes))
+    return read_batches(spark, f"{d}/cascade/level{len(sizes) - 1}/out", "window_no LONG, cnt LONG, value DOUBLE")
+
+
 def stream_keyed_bucket_count_windows(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
     """Count windows of 10 per value bucket; each bucket's open partial is carried from batch to batch."""
     d = run_dir(spark, "stream_keyed_bucket_count_windows", folder)

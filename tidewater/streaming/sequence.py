@@ -18,7 +18,7 @@ previous batch's), as the files of an arrival-ordered feed do.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +71,7 @@ OPEN_WINDOW = (
     .add("ts_ms", "long")
     .add("value", "double")
 )
+FULL_WINDOW = StructType([field for field in OPEN_WINDOW if field.name != "rows"])
 
 
 def count_windows(
@@ -88,6 +89,7 @@ def count_windows(
         prior = _carry(spark, folder, OPEN_WINDOW, batch_id)
         w0, held = (prior["window_no"], prior["rows"]) if prior else (0, 0)
         if batch.isEmpty():
+            write_batch(spark.createDataFrame([], FULL_WINDOW), f"{folder}/out", batch_id)
             if prior:
                 _save_carry(spark, folder, OPEN_WINDOW, tuple(prior[c] for c in OPEN_WINDOW.names), batch_id)
             return
@@ -124,6 +126,26 @@ def count_windows(
     return handle
 
 
+def cascaded_count_windows(
+    folder: str, sizes: Sequence[int], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler: count windows over the stream, fed into further count windows.
+
+    Level ``k`` lives in ``<folder>/level<k>`` and keeps its own open window.
+    The windows that a batch fills at one level are the next level's batch,
+    in the order of their numbers.
+    """
+    levels = [(f"{folder}/level{k}", count_windows(f"{folder}/level{k}", n, rows_per_block)) for k, n in enumerate(sizes)]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        for level, fill in levels:
+            fill(batch, batch_id)
+            filled = latest_batch(batch.sparkSession, f"{level}/out", FULL_WINDOW, batch_id + 1)
+            batch = filled.withColumnRenamed("window_no", "seq")
+
+    return handle
+
+
 # ---- keyed scans with few keys --------------------------------------------
 #
 # Shards, value buckets and partial counts are few but each can hold a large

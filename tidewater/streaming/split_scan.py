@@ -214,9 +214,6 @@ def keyed_stream_scan(
 
 def _fold_ttl(key, chunks, state: GroupState, ttl_ms: int):
     """Per (sensor, batch): the state carried in (value, and whether it expired at the batch's first row)."""
-    if state.hasTimedOut:
-        state.remove()
-        return
     frames = [c for c in chunks if len(c)]
     if not frames:
         return
@@ -242,7 +239,6 @@ def _fold_ttl(key, chunks, state: GroupState, ttl_ms: int):
         v = None if v is None else int(v)
         t_last, last_b = last_us, b
     state.update((v, t_last, last_b))
-    state.setTimeoutTimestamp(t_last // 1000 + ttl_ms)
     if out:
         res = pd.DataFrame(out, columns=["b", "v_in", "expired"])
         res["v_in"] = res["v_in"].astype("Int32")
@@ -269,8 +265,10 @@ def ttl_stream_scan(
     Stage 1 answers each micro-batch as if the state were empty at its start
     (block scan) and summarises each key's batch: first and last arrival,
     the latest gap of the TTL inside the batch, and the latest high level.
-    Stage 2 folds those summaries into per-key state (value and last access,
-    freed by an event-time timeout once the key stays silent). A row then
+    Stage 2 folds those summaries into per-key state (value and last access).
+    Only the key's own next row can tell that its value has expired, because
+    another feed may start at an earlier clock time; so no shared watermark
+    clears state, and a silent key keeps its one small row. A row then
     takes the carried value only when no gap inside the batch cut it off,
     the carried state had not expired, and no high level came earlier in
     the batch.
@@ -315,15 +313,13 @@ def ttl_stream_scan(
     carries = (
         spark.readStream.schema(summary_schema)
         .parquet(f"{folder}/summaries/data")
-        .withColumn("_last", F.timestamp_micros("last_us"))
-        .withWatermark("_last", f"{int(ttl_ms)} milliseconds")
         .groupBy(key)
         .applyInPandasWithState(
             functools.partial(_fold_ttl, ttl_ms=ttl_ms),
             carry_schema,
             f"v {value_type}, t_last long, last_b long",
             "append",
-            GroupStateTimeout.EventTimeTimeout,
+            GroupStateTimeout.NoTimeout,
         )
     )
     to_files(carries, folder, "carries")
