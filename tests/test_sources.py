@@ -1,5 +1,7 @@
 """Text sources and sinks on files the tests write."""
 
+from pyspark.sql import functions as F
+
 from tidewater.sources.files import read_hourly_text, write_hourly_text
 from tidewater.sources.text import delimited_file_records, text_scan
 
@@ -93,3 +95,11 @@ def test_batches_are_kept_once_without_deleting(spark, tmp_path):
     got = sorted(tuple(r) for r in read_batches(spark, folder, "n BIGINT, s STRING").collect())
     assert got == [(1, "a"), (2, "b"), (3, "c")]
     assert read_batches(spark, str(tmp_path / "none"), "n BIGINT, s STRING").count() == 0
+
+
+def test_hourly_files_do_not_multiply_with_tasks(spark, tmp_path):
+    hour = F.concat(F.lit("2026-03-02 0"), F.col("id") % 3).alias("bucket")
+    lines = spark.range(0, 300, 1, 16).select(hour, F.col("id").cast("string").alias("line"))
+    write_hourly_text(lines, str(tmp_path / "files"))
+    assert len(list((tmp_path / "files").glob("*/*.txt"))) == 3
+    assert read_hourly_text(spark, str(tmp_path / "files")).count() == 300

@@ -26,9 +26,14 @@ def write_hourly_text(
     folders: Sequence[str] = ("bucket",),
     records_per_file: int = DEFAULT_RECORDS_PER_FILE,
 ) -> None:
-    """Batch write of ``line`` under one folder per value of ``folders`` (outermost first)."""
+    """Batch write of ``line`` under one folder per value of ``folders`` (outermost first).
+
+    Rows are first gathered by folder, and large folders split over several
+    tasks, so the number of files follows the data and not the number of tasks.
+    """
     (
         df.select(*folders, line)
+        .hint("rebalance", *folders)
         .write.mode("errorifexists")
         .partitionBy(*folders)
         .option("maxRecordsPerFile", records_per_file)
