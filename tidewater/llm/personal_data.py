@@ -24,7 +24,7 @@ BYTE = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
 #: A label, its sign and an opening quote, then the value behind them.
 LABEL = r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z0-9_-]{1,40}\x20?[:=]\x20?[\"']?"
-VALUE = r"[^\s\"',;<>]{4,200}"
+VALUE = r"[^\s\"',;<>]{4,}"
 #: Values that are entities by their format alone and so can seed patterns.
 SEED = (
     r"^(?:[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\+?[0-9][0-9().-]{7,20}[0-9]|AKIA[0-9A-Z]{16}"
