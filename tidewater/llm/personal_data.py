@@ -22,8 +22,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BETWEEN_CARDS = r"[^0-9]{2,}|[^0-9\x20-]|\A[^0-9]|[^0-9]\z"
 BYTE = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
-#: A label, its sign and an opening quote, then the value behind them.
-LABEL = r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z0-9_-]{1,40}\x20?[:=]\x20?[\"']?"
+#: A label that may be in quotes, its sign and an opening quote, then the value behind them.
+LABEL = r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z0-9_-]{1,40}[\"']?\x20?[:=]\x20?[\"']?"
 VALUE = r"[^\s\"',;<>]{4,}"
 #: Values that are entities by their format alone and so can seed patterns.
 SEED = (
@@ -90,8 +90,25 @@ def fixed_spans(text: Column) -> Column:
 
 
 def labelled_values(text: Column) -> Column:
-    """Spans of ``label value`` pairs, in texts that hold a sign of one."""
-    return matches(4, text, LABEL + VALUE, text.contains("=") | text.contains(":"))
+    """Spans of ``label value`` pairs, in texts that hold a sign of one.
+
+    A value may itself begin with or hold a label, as in ``config: pin=...``;
+    both pairs are returned.
+    """
+    pattern = f"{LABEL}(?={VALUE})"
+    labels = F.regexp_extract_all(text, F.lit(pattern), 0)
+    gaps = F.split(text, pattern, -1)
+    behind = F.zip_with(labels, F.slice(gaps, F.lit(2), F.size(labels)), lambda label, gap: F.struct(label.alias("label"), gap.alias("gap")))
+
+    def add(pairs: Column, item: Column) -> Column:
+        value = F.regexp_extract(F.concat(item["gap"], F.coalesce(F.get(pairs, F.lit(0)), F.lit(""))), f"^{VALUE}", 0)
+        return F.concat(F.array(F.concat(item["label"], value)), pairs)
+
+    pairs = F.aggregate(F.reverse(behind), F.array().cast("array<string>"), add)
+    placed = _placed(4, F.slice(gaps, F.lit(1), F.size(labels)), labels)
+    whole = lambda at, pair: F.struct(at["kind"].alias("kind"), at["start"].alias("start"), (at["start"] + F.length(pair)).alias("end"), pair.alias("value"))
+    likely = text.contains("=") | text.contains(":")
+    return F.when(likely, F.zip_with(placed, pairs, whole)).otherwise(F.array().cast(SPANS))
 
 
 def _label(value: Column) -> Column:
