@@ -14,6 +14,8 @@ from tidewater.llm.tables import save
 
 RESTART = 0.15
 ROUNDS = 12
+#: A host is suspect if more than this share of the ways along its links leads to blocked hosts.
+SUSPECT = 0.25
 ROUNDS_PER_TABLE = 4
 
 
@@ -61,25 +63,33 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
     ``seeds`` has ``host``, ``trust`` and ``distrust``, each column the seed
     weights. The result has every host reached. Both ranks move in one pass:
     a link carries a share of its source's trust one way and of its target's
-    distrust the other way.
+    distrust the other way. ``exposure`` moves with distrust but is a mean over
+    a host's own outgoing links, from 0 to 1; a seed starts with the share of
+    distrust in its weights and never has less.
     """
     out = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
     into = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("total"))
-    forward = links.join(out.withColumnRenamed("node", "source"), "source").select(F.col("source").alias("node"), F.col("target").alias("next"), (F.col("weight") / F.col("total")).alias("trusts"), F.lit(0.0).alias("doubts"))
-    backward = links.join(into.withColumnRenamed("node", "target"), "target").select(F.col("target").alias("node"), F.col("source").alias("next"), F.lit(0.0).alias("trusts"), (F.col("weight") / F.col("total")).alias("doubts"))
-    shares = save(forward.unionByName(backward).groupBy("node", "next").agg(F.sum("trusts").alias("trusts"), F.sum("doubts").alias("doubts")), "host-links")
+    forward = links.join(out.withColumnRenamed("node", "source"), "source").select(F.col("source").alias("node"), F.col("target").alias("next"), (F.col("weight") / F.col("total")).alias("trusts"), F.lit(0.0).alias("doubts"), F.lit(0.0).alias("exposes"))
+    own = out.select(F.col("node").alias("source"), F.col("total").alias("own"))
+    backward = links.join(into.withColumnRenamed("node", "target"), "target").join(own, "source").select(F.col("target").alias("node"), F.col("source").alias("next"), F.lit(0.0).alias("trusts"), (F.col("weight") / F.col("total")).alias("doubts"), (F.col("weight") / F.col("own")).alias("exposes"))
+    shares = save(forward.unionByName(backward).groupBy("node", "next").agg(F.sum("trusts").alias("trusts"), F.sum("doubts").alias("doubts"), F.sum("exposes").alias("exposes")), "host-links")
     totals = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
     scaled = [(F.col(name) / (total or 1.0)).alias(name) for name, total in (("trust", totals["t"]), ("distrust", totals["d"]))]
-    start = save(seeds.select("host", *scaled), "host-seeds")
+    ruled = F.col("trust") + F.col("distrust")
+    exposure = F.when(ruled > 0, F.col("distrust") / ruled).otherwise(0.0).alias("exposure")
+    start = save(seeds.select("host", *scaled, exposure), "host-seeds")
     ranks = start
-    restart = start.select("host", *[(RESTART * F.col(name)).alias(name) for name in ("trust", "distrust")])
+    restart = start.select("host", *[(RESTART * F.col(name)).alias(name) for name in ("trust", "distrust")], F.lit(0.0).alias("exposure"), F.col("exposure").alias("least"))
     for step in range(1, rounds + 1):
         moved = shares.join(ranks, shares["node"] == ranks["host"]).select(
             F.col("next").alias("host"),
             ((1 - RESTART) * F.col("trust") * F.col("trusts")).alias("trust"),
             ((1 - RESTART) * F.col("distrust") * F.col("doubts")).alias("distrust"),
+            ((1 - RESTART) * F.col("exposure") * F.col("exposes")).alias("exposure"), F.lit(0.0).alias("least"),
+        )
+        ranks = moved.unionByName(restart).groupBy("host").agg(
+            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"), F.greatest(F.sum("exposure"), F.max("least")).alias("exposure")
         )
-        ranks = moved.unionByName(restart).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         if step % ROUNDS_PER_TABLE == 0 and step < rounds:
             ranks = save(ranks, "host-ranks")
     return ranks
@@ -89,7 +99,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
     """``key``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of every page.
 
     A rule that fits decides. Other urls are blocked if their host holds more
-    distrust than trust, and allowed if not; a host that no seed reaches has
+    distrust than trust and its exposure, the share of its own links that lead
+    to blocked hosts, is over ``SUSPECT``; else they are allowed. A host that no seed reaches has
     neither and is allowed. A null url, or one without ``://``, has an empty host and is
     allowed. Seeds are the hosts of urls that rules fit, weighted by the share
     of their pages that is allowed or blocked. An empty table gives no rows.
@@ -103,7 +114,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
     share = lambda verdict: F.avg(F.coalesce((F.col("decided") == verdict).cast("double"), F.lit(0.0)))
     seeds = judged.filter("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     ranks = save(spread(save(host_links(parsed), "host-edges"), seeds), "host-trust")
-    verdict = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    verdict = F.when((F.col("distrust") > F.col("trust")) & (F.col("exposure") > SUSPECT), "block").otherwise("allow")
     return judged.join(ranks, "host", "left").select(
         F.col("page").alias(key), "host", "path", "rule", F.coalesce("decided", verdict).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"),
