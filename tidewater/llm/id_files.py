@@ -23,6 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -177,7 +178,7 @@ def write_id_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = piece_encoder(tokenizer, width, plain_text), np.array([end_id], width).tobytes()
-        files, place = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        files, place = file_system(folder)
         name = f"part-{uuid.uuid4().hex}"
         keys, sizes, out = [], [], None
         for batch in batches:
@@ -204,9 +205,50 @@ def write_id_files(
     return save(rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(write, SHARD_TYPES), "token-id-shards")
 
 
+def write_flat_ids(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode whole texts into plain id files, one for each part of the table, without moving texts or keeping an index.
+
+    ``end_id`` closes every document and stands nowhere else. Returns one row
+    per document: ``file`` (the number of the part), ``path`` without its
+    ending, ``document`` (its place in the file, from 0) and ``key``. A null
+    text counts as empty; null and repeated keys are kept as they are.
+    """
+    folder, width = work_dir(docs.sparkSession, "flat-ids"), id_width(tokenizer)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = piece_encoder(tokenizer, width, True), np.array([end_id], width).tobytes()
+        number, path, written, out = TaskContext.get().partitionId(), f"{folder}/part-{uuid.uuid4().hex}", 0, None
+        for batch in (b for b in batches if b.num_rows):
+            out = out or new_file(f"{path}.ids")
+            for value in batch.column(1):
+                out.write(encoder.encode(value.as_py() or "") + end)
+            places = pa.array(np.arange(written, written + batch.num_rows))
+            written += batch.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number] * batch.num_rows, pa.int64()), pa.array([path] * batch.num_rows), places, batch.column(0)], ["file", "path", "document", "key"]
+            )
+        if out:
+            out.close()
+
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    return save(rows.mapInArrow(write, "file long, path string, document long, key long"), "flat-id-documents")
+
+
+def new_file(path: str) -> pa.NativeFile:
+    """A file for writing, with its folder made where the file system has folders."""
+    files, place = file_system(path)
+    files.create_dir(os.path.dirname(place), recursive=True)
+    return files.open_output_stream(place)
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the place there; a path without a scheme is a local one."""
+    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+
+
 def open_file(path: str) -> pa.NativeFile:
     """A shard file for reading, on any file system that Arrow knows."""
-    files, place = fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+    files, place = file_system(path)
     return files.open_input_file(place)
 
 

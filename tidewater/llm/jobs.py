@@ -15,7 +15,9 @@ from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.personal_data import personal_spans, span_text
 from tidewater.llm.pieces import encode_and_decode
 from tidewater.llm.quality import fit_quality, measured, quality_score
+from tidewater.llm.separators import document_token_counts
 from tidewater.llm.tables import documents, fold, tokenizer_file
+from tidewater.llm.top_scores import top_scores
 from tidewater.llm.toxicity import fit_toxicity, toxicity
 
 
@@ -38,8 +40,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document and its offending sentences; one key fold in three is held out of the fit."""
     docs = documents(spark, root).withColumn("held_out", fold("doc_id", 3) == 1)
     labels = documents(spark, root, "labels").select("doc_id", "toxic")
-    known = docs.filter(~F.col("held_out")).select("doc_id", "text").join(labels, "doc_id")
-    model = fit_toxicity(known, "doc_id", "text", "toxic")
+    model = fit_toxicity(docs.filter(~F.col("held_out")), labels, "doc_id", "text", "toxic")
     return (
         docs.select("doc_id", "held_out", toxicity(model, F.col("text")).alias("found"))
         .select("doc_id", "held_out", F.col("found.score").alias("score"), F.col("found.sentences").alias("sentences"))
@@ -50,6 +51,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+END_OF_TEXT = 50256
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -80,6 +82,12 @@ def id_file_contents(spark: SparkSession, root: str, tokenizer_folder: str | Non
     return read_id_files(shards, id_width(tokenizer)).withColumnRenamed("key", "doc_id")
 
 
+def separator_token_counts(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Token counts of every document, found in flat id files by their end-of-text ids."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_folder).decode()
+    return document_token_counts(documents(spark, root), tokenizer, END_OF_TEXT)
+
+
 def piece_ids(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
     """SentencePiece ids of every document and the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_folder)
@@ -93,3 +101,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     found = [docs.select("doc_id", F.inline(leaked_items(index, F.col("text")))) for index in passage_indexes(docs, documents(spark, root, "benchmark"))]
     empty = spark.createDataFrame([], "doc_id long, item long, share double")
     return reduce(DataFrame.unionByName, found, empty).withColumnRenamed("item", "item_id")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    return top_scores(documents(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.id_files import open_file
+from tidewater.llm.id_files import id_width, open_file, write_flat_ids
 from tidewater.llm.tables import save
 
 BLOCK_IDS = 1 << 22
@@ -81,3 +81,33 @@ def _block_starts(sums: DataFrame) -> DataFrame:
         "position", "block", start.alias("start"), (F.col("file_earlier") + F.col("earlier")).alias("documents"), opened.alias("open"), F.col("ids"),
         F.coalesce(F.col("file_start") + F.col("mark"), opened).alias("after"), (F.col("file_earlier") + F.col("earlier") + F.col("documents")).alias("documents_after"),
     )
+
+
+def file_lengths(files: DataFrame, width: str) -> DataFrame:
+    """``files(path, position)`` with ``ids``, the number of ids in each file."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = []
+            for path in batch.column(0).to_pylist():
+                with open_file(f"{path}.ids") as source:
+                    sizes.append(source.size() // int(width[2]))
+            yield batch.append_column("ids", pa.array(sizes, pa.int64()))
+
+    return files.select("path", "position").mapInArrow(measure, "path string, position long, ids long")
+
+
+def document_token_counts(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Write the ids of ``docs`` to flat files and count each document's ids there.
+
+    Returns ``key``, ``start`` (ids before it over all files, in the table's
+    order) and ``n_tokens``, the end id included. A null text has the end id
+    alone. Null and repeated keys have a row each; an empty table has none.
+    """
+    written = write_flat_ids(docs, tokenizer, end_id, key, text)
+    names = written.groupBy("path").agg(F.first("file").alias("position"), F.count("*").alias("documents"))
+    earlier = F.coalesce(F.sum("documents").over(Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    files = save(names.withColumn("before", earlier), "flat-id-files")
+    counts = token_counts(file_lengths(files, id_width(tokenizer)), end_id, id_width(tokenizer))
+    numbered = written.join(files.select("path", "before"), "path").select("key", (F.col("before") + F.col("document")).alias("document"))
+    return numbered.join(counts, "document").select(F.col("key").alias(key), "start", "n_tokens")

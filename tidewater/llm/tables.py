@@ -33,8 +33,17 @@ def fold(key: str, parts: int):
 
 
 def bounded_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows of ``frame``, chosen by a hash of ``key`` and so alike in every run."""
-    return frame.orderBy(F.xxhash64(key), key).limit(rows)
+    """At most ``rows`` rows of ``frame``, those with the smallest hashes of ``key``, and so alike in every run.
+
+    The number of rows tells how small the hashes of the sample must be, so
+    that little more than the sample itself is sorted.
+    """
+    count = frame.count()
+    drawn = F.xxhash64(key)
+    if count > 2 * rows:
+        share = (1.2 * rows + 100) / count
+        frame = frame.filter(drawn <= int((2 * min(share, 1.0) - 1) * (2**63 - 1)))
+    return frame.orderBy(drawn, key).limit(rows)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:

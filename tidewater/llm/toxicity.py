@@ -3,13 +3,15 @@
 A sentence's score is a logistic function of weights of the words in it, and a
 document's score is the noisy-or of its sentences: the chance that at least
 one is toxic. Fitting needs only document labels, yet the fitted weights also
-point at the offending sentences.
+point at the offending sentences. A term that a document repeats weighs more,
+as a word that is harmless once may not be when it keeps coming back.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,6 +39,17 @@ def terms(word: str) -> Iterator[str]:
             yield word[:size]
 
 
+def again(term: str) -> str:
+    """The term that stands beside ``term`` wherever a document holds it more than once."""
+    return f"{term}+"
+
+
+def marked_terms(found: Iterable[str], counts: Counter[str]) -> set[str]:
+    """``found`` and, for what ``counts`` has more than once in the document, the marks of that."""
+    found = set(found)
+    return found | {again(term) for term in found if counts[term] > 1}
+
+
 @dataclass
 class ToxicityModel:
     """Term weights, the bias of a sentence, and the chance left for a document without any term."""
@@ -44,44 +57,50 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
     leak: float
-    _known: dict[str, float] = field(default_factory=dict)
+    _known: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def __getstate__(self):
         return {"weights": self.weights, "bias": self.bias, "leak": self.leak, "_known": {}}
 
-    def word_weight(self, word: str) -> float:
-        """Sum of the weights of the terms in one blank-separated piece of text."""
+    def known_terms(self, word: str) -> tuple[str, ...]:
+        """Terms with a weight in one blank-separated piece of text."""
         found = self._known.get(word)
         if found is None:
             if len(self._known) >= CACHED_WORDS:
                 self._known.clear()
-            found = sum(self.weights.get(term, 0.0) for part in WORD.findall(word) for term in terms(part))
+            found = tuple(t for part in WORD.findall(word) for t in terms(part) if t in self.weights or again(t) in self.weights)
             self._known[word] = found
         return found
 
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """Start, end and score of each sentence that holds a known term."""
+        counts = Counter(term for word in text.split() for term in self.known_terms(word))
         spans = []
         for match in SENTENCE.finditer(text):
-            weights = [w for w in map(self.word_weight, match[0].split()) if w]
-            if weights:
-                spans.append((*match.span(), float(1 / (1 + np.exp(-(self.bias + sum(weights)))))))
+            found = [term for word in match[0].split() for term in self.known_terms(word)]
+            if found:
+                total = sum(self.weights.get(term, 0.0) for term in marked_terms(found, counts))
+                spans.append((*match.span(), float(1 / (1 + np.exp(-(self.bias + total))))))
         return spans
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        if not text or not any(map(self.word_weight, set(text.split()))):
+        if not text or not any(map(self.known_terms, set(text.split()))):
             return self.leak, []
         spans = self.sentences(text)
         clean = (1 - self.leak) * np.prod([1 - s for _, _, s in spans])
         return float(1 - clean), spans
 
 
+def term_counts(text: str) -> Counter[str]:
+    return Counter(term for word in WORD.findall(text) for term in terms(word))
+
+
 def document_terms(labelled: DataFrame) -> DataFrame:
     """``label`` and the distinct terms of each document of ``labelled(id, text, label)``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 100) for b in batches for at in range(0, b.num_rows, 100)):
-            found = [list({t for w in set(WORD.findall(text)) for t in terms(w)}) for text in batch.column(1).to_pylist()]
+            found = [list(marked_terms(counts, counts)) for counts in map(term_counts, batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(found, pa.list_(pa.string()))], ["label", "terms"])
 
     return labelled.mapInArrow(cut, "label int, terms array<string>")
@@ -92,32 +111,37 @@ def telling_sentences(labelled: DataFrame, vocabulary: list[str]) -> DataFrame:
     wanted = frozenset(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = lambda words: {t for w in words for t in terms(w)} & wanted
         for batch in batches:
             rows = []
             for row, text, label in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held(set(WORD.findall(text))):
-                    found = (sorted(held(WORD.findall(sentence))) for sentence in SENTENCE.findall(text))
+                counts = term_counts(text)
+                if not wanted.isdisjoint(marked_terms(counts, counts)):
+                    found = (sorted(marked_terms(term_counts(sentence), counts) & wanted) for sentence in SENTENCE.findall(text))
                     rows += [{"id": row, "label": label, "terms": x} for x in found if x]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("label", pa.int32()), ("terms", pa.list_(pa.string()))]))
 
     return labelled.mapInArrow(cut, "id long, label int, terms array<string>")
 
 
-def fit_toxicity(labelled: DataFrame, key: str, text: str, label: str, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` rows of each label 0 and 1, chosen by a hash of the key.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int = TRAINING_ROWS, max_terms: int = MAX_TERMS
+) -> ToxicityModel:
+    """Fit on texts of ``docs``, at most ``rows`` of each label 0 and 1 that ``labels(key, label)`` gives.
 
-    Spark counts the documents of each label that hold a term; the
-    ``MAX_TERMS`` terms that most favour toxic documents are kept. The
-    sentences that hold one of them are few and short, and the noisy-or
-    weights are fitted to them with numpy. Rows with a null label or text are
-    left out. Without toxic rows every score is the same small number.
+    The sample is drawn by a hash of the key before any text is read, so only
+    its keys travel. Spark counts the documents of each label that hold a
+    term; the ``max_terms`` terms that most favour toxic documents are kept.
+    The sentences that hold one of them are few and short, and the noisy-or
+    weights are fitted to them with numpy. Rows with a null key, label or text
+    are left out; keys may have any type. Without toxic rows every score is
+    the same small number.
     """
-    usable = labelled.filter(F.col(text).isNotNull()).select(
-        F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")
-    )
-    chosen = bounded_sample(usable.filter("label = 1"), "id", rows).unionByName(bounded_sample(usable.filter("label = 0"), "id", rows))
-    chosen = save(chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism), "toxicity-sample")
+    known = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("label")).dropDuplicates(["_key"])
+    known = save(docs.select(F.col(key).alias("_key")).distinct().join(known.filter("label in (0, 1)"), "_key"), "toxicity-labels")
+    keys = [bounded_sample(known.filter(F.col("label") == value), "_key", rows) for value in (0, 1)]
+    sample = docs.filter(F.col(text).isNotNull()).join(F.broadcast(keys[0].unionByName(keys[1])), F.col(key) == F.col("_key"))
+    chosen = save(sample.select(F.monotonically_increasing_id().alias("id"), F.col(text).alias("text"), "label"), "toxicity-sample")
+    chosen = chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism)
     sizes = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     held = (
@@ -126,7 +150,7 @@ def fit_toxicity(labelled: DataFrame, key: str, text: str, label: str, rows: int
     )
     odds = F.log((F.col("bad") + 0.1) / (toxic + 0.2)) - F.log((F.col("good") + 0.1) / (clean + 0.2))
     best = held.filter("bad > 1").withColumn("odds", odds).filter("odds > 2").orderBy(F.desc(F.col("bad") * F.col("odds")), "term")
-    vocabulary = [r["term"] for r in best.select("term").limit(MAX_TERMS).collect()]
+    vocabulary = [r["term"] for r in best.select("term").limit(max_terms).collect()]
     return _fit_noisy_or(telling_sentences(chosen, vocabulary).collect(), vocabulary, toxic, 0.5 / (toxic + clean + 1))
 
 
