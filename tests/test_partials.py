@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators.aggregates import cascade_count_windows, count_windows, merge_partials, salted_totals, window_size_sweep
+from tidewater.operators.aggregates import cascade_count_windows, count_windows, dense_count_window_totals, merge_partials, salted_totals, window_size_sweep
 from tidewater.operators.running import first_crossing, running_totals_above
 from tidewater.operators.windows import tumbling_sums
 
@@ -57,3 +57,14 @@ def test_largest_values(spark, block):
     df = spark.createDataFrame([(v,) for v in values], "s BIGINT").repartition(7)
     for k in (1, 5, 64, 900, 2000):
         assert largest_values(df, "s", k, rows_per_block=block) == sorted(values, reverse=True)[:k]
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 64, 1000])
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_dense_window_totals_leave_out_the_short_window(spark, n, shuffled):
+    rows = spark.range(0, 500, 1, 7).selectExpr("id AS idx", "id % 3 AS cnt", "CAST(id AS DOUBLE) AS value")
+    rows = rows.repartition(5, "cnt") if shuffled else rows
+    covered = range(500 // n * n)
+    expected = (500 // n, sum(k % 3 for k in covered), float(sum(covered)))
+    assert tuple(dense_count_window_totals(rows, n).first()) == expected
+    assert tuple(dense_count_window_totals(rows.limit(0), n).first()) == (0, 0, 0.0)

@@ -66,6 +66,38 @@ def test_stream_restart_equals_batch(spark, data_dir, tmp_path, table, order, st
     assert same_rows(got, expected) is None, same_rows(got, expected)
 
 
+IN_ANY_ORDER = [
+    ("readings", streams.stream_shard_row_counter, sensors.shard_row_counter),
+    ("measurements", streams.stream_global_count_windows, partials.global_count_windows),
+    ("measurements", streams.stream_count_window_cascade, partials.count_window_cascade),
+    ("measurements", streams.stream_keyed_bucket_count_windows, partials.keyed_bucket_count_windows),
+    ("measurements", streams.stream_running_total_above, partials.running_total_above),
+    ("measurements", streams.stream_first_threshold_crossing, partials.first_threshold_crossing),
+]
+
+
+@pytest.mark.parametrize("table,stream_job,batch_job", IN_ANY_ORDER, ids=[c[1].__name__ for c in IN_ANY_ORDER])
+def test_files_may_overlap_in_sequence(spark, data_dir, tmp_path, table, stream_job, batch_job):
+    """Rows dealt to files at random, one file a batch, with a restart before the last."""
+    src, root, folder = f"{data_dir}/sf0.001", str(tmp_path / "root"), str(tmp_path / "run")
+    rows = spark.read.parquet(f"{src}/{table}.parquet").withColumn("_file", F.pmod(F.xxhash64("seq"), F.lit(4)))
+    for file in range(4):
+        rows.where(F.col("_file") == file).drop("_file").coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+        if file >= 2:
+            got_df = stream_job(spark, root, folder=folder, files_per_trigger=1)
+    expected_df = batch_job(spark, src)
+    got = [tuple(r) for r in got_df.select(*expected_df.columns).collect()]
+    assert same_rows(got, [tuple(r) for r in expected_df.collect()]) is None
+
+
+def test_published_windows_need_files_in_sequence(spark, tmp_path):
+    root = str(tmp_path / "root")
+    for start in (100, 0):
+        spark.range(start, start + 50).selectExpr("id AS seq", "1L AS cnt", "id AS ts_ms", "0.5D AS value").coalesce(1).write.mode("append").parquet(f"{root}/measurements.parquet")
+    with pytest.raises(Exception, match="needs them in order"):
+        streams.stream_topic_publish_partials(spark, root, folder=str(tmp_path / "run"), files_per_trigger=1)
+
+
 def test_windowed_counts_drop_only_late_rows(spark, data_dir, tmp_path):
     """Across micro-batches each window is emitted once; counts lie between on-time and all rows.
 

@@ -8,13 +8,20 @@ serves every stage, in any grouping and any order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import DEFAULT_ROWS_PER_BLOCK
 from tidewater.operators.running import row_ordinal
+from tidewater.session import ship_executor_code
+
+
+# Windows of so few rows are totalled in the task that reads them.
+SMALL_WINDOW = 4
 
 
 def merge_aggs(count: str = "cnt", time: str = "ts_ms", value: str = "value") -> list[Column]:
@@ -69,24 +76,69 @@ def count_windows(
     return windows
 
 
+def fold_windows(index: np.ndarray, cnt: np.ndarray, value: np.ndarray, n: int) -> tuple[tuple, tuple[np.ndarray, ...]]:
+    """Fold rows into count windows of ``n``, window ``w`` being index ``w*n`` to ``w*n+n-1``.
+
+    Returns the totals ``(windows, cnt, value)`` of the windows that lie wholly
+    in these rows, and window number, rows, count and value of the others.
+    """
+    window = index // n
+    if np.any(window[1:] < window[:-1]):
+        order = np.argsort(window, kind="stable")
+        window, cnt, value = window[order], cnt[order], value[order]
+    first = np.flatnonzero(np.append(True, window[1:] != window[:-1]))
+    rows = np.diff(np.append(first, len(window)))
+    counts, values = np.add.reduceat(cnt, first), np.add.reduceat(value, first)
+    full = rows == n
+    part = ~full
+    return (int(full.sum()), int(counts[full].sum()), float(values[full].sum())), (window[first][part], rows[part], counts[part], values[part])
+
+
+def _folded_in_tasks(rows: DataFrame, n: int) -> DataFrame:
+    """Windows of ``rows(idx, cnt, value)`` totalled where they are read.
+
+    Returns ``window, rows, cnt, value``: parts of windows that a batch of
+    rows cuts, and without a window number the totals of a task's whole
+    windows, ``rows`` being their number.
+    """
+    names = ["window", "rows", "cnt", "value"]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows, counts, values = 0, 0, 0.0
+        for batch in (b for b in batches if b.num_rows):
+            whole, parts = fold_windows(*(column.fill_null(0).to_numpy(zero_copy_only=False) for column in batch.columns), n)
+            windows, counts, values = windows + whole[0], counts + whole[1], values + whole[2]
+            if len(parts[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(part) for part in parts], names)
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([windows]), pa.array([counts]), pa.array([values])], names)
+
+    ship_executor_code(rows.sparkSession)
+    return rows.mapInArrow(fold, "window long, rows long, cnt long, value double")
+
+
 def dense_count_window_totals(rows: DataFrame, n: int, idx: str = "idx") -> DataFrame:
     """Totals of full count windows of ``n`` rows over a dense 0-based index.
 
-    Window ``w`` is ``idx div n``, so the windows need no sort: each is a
-    group of a partially aggregated grouping, and its partial is totalled.
-    Returns one row ``windows, total_cnt, total_value``.
+    Window ``w`` is ``idx div n``, so no sort is needed. Windows of up to
+    ``SMALL_WINDOW`` rows are nearly as many as the rows: each task folds and
+    totals those that it holds whole, and only parts of windows, two per batch
+    where rows come in index order, are exchanged. Larger windows are groups,
+    which Spark folds before their exchange. Rows may come in any order. Null
+    counts and values add nothing. Returns ``windows, total_cnt, total_value``.
     """
     if n <= 0:
         raise ValueError("window size must be positive")
-    partials = (
-        rows.groupBy(F.call_function("div", F.col(idx), F.lit(n)).alias("_w"))
-        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("cnt").alias("_cnt"), F.sum("value").alias("_val"))
-        .where(F.col("_rows") == F.lit(n))
-    )
-    return partials.agg(
-        F.count(F.lit(1)).alias("windows"),
-        F.coalesce(F.sum("_cnt"), F.lit(0)).cast("long").alias("total_cnt"),
-        F.coalesce(F.sum("_val"), F.lit(0.0)).alias("total_value"),
+    source = rows.where(F.col(idx).isNotNull()).select(F.col(idx).cast("long").alias("idx"), F.col("cnt").cast("long"), F.col("value").cast("double"))
+    if n <= SMALL_WINDOW:
+        parts = _folded_in_tasks(source, n)
+    else:
+        parts = source.select(F.call_function("div", "idx", F.lit(n)).alias("window"), F.lit(1).alias("rows"), "cnt", "value")
+    windows = parts.groupBy("window").agg(F.sum("rows").alias("rows"), F.sum("cnt").alias("cnt"), F.sum("value").alias("value"))
+    totals = F.col("window").isNull()
+    return windows.where(totals | (F.col("rows") == F.lit(n))).agg(
+        F.coalesce(F.sum(F.when(totals, F.col("rows")).otherwise(1)), F.lit(0)).cast("long").alias("windows"),
+        F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("total_cnt"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_value"),
     )
 
 

@@ -60,6 +60,7 @@ from tidewater.streaming.runner import (
 
 WATERMARK_DELAY_MS = 3_000
 READING_COLS = ("seq", "id", "ts_ms", "vc")
+PARTIAL_COLS = ("seq", "cnt", "ts_ms", "value")
 TUMBLE_MS = 5_000
 SALTS = 3
 TOTAL_THRESHOLD = 10_000
@@ -171,8 +172,9 @@ def stream_shard_row_counter(spark, root, folder=None, files_per_trigger=DEFAULT
     """
     d = run_dir(spark, "stream_shard_row_counter", folder)
     src = _stream(spark, root, "readings", files_per_trigger).select("seq", "shard")
-    to_batches(src, d, "ordinals", sequence.keyed_ordinals(f"{d}/ordinals", "shard"))
-    return read_batches(spark, f"{d}/ordinals/out", "seq LONG, shard INT, ordinal LONG")
+    handler = sequence.keyed_ordinals(f"{d}/ordinals", "shard")
+    to_batches(src, d, "ordinals", sequence.in_sequence(f"{d}/ordinals", handler, ("seq", "shard")))
+    return sequence.read_standing(spark, f"{d}/ordinals", "out", "seq LONG, shard INT, ordinal LONG")
 
 
 def stream_route_sensor_streams(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -321,16 +323,16 @@ def stream_global_count_windows(spark, root, folder=None, files_per_trigger=DEFA
     """
     d = run_dir(spark, "stream_global_count_windows", folder)
     src = _stream(spark, root, "measurements", files_per_trigger)
-    to_batches(src, d, "windows", sequence.count_windows(f"{d}/windows", n))
-    return read_batches(spark, f"{d}/windows/out", "window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE")
+    to_batches(src, d, "windows", sequence.in_sequence(f"{d}/windows", sequence.count_windows(f"{d}/windows", n), PARTIAL_COLS))
+    return sequence.read_standing(spark, f"{d}/windows", "out", "window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE")
 
 
 def stream_count_window_cascade(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, sizes=CASCADE_SIZES):
     """Count windows of 2 fed into count windows of 2; both levels carry their open window from batch to batch."""
     d = run_dir(spark, "stream_count_window_cascade", folder)
     src = _stream(spark, root, "measurements", files_per_trigger)
-    to_batches(src, d, "cascade", sequence.cascaded_count_windows(f"{d}/cascade", sizes))
-    return read_batches(spark, f"{d}/cascade/level{len(sizes) - 1}/out", "window_no LONG, cnt LONG, value DOUBLE")
+    to_batches(src, d, "cascade", sequence.in_sequence(f"{d}/cascade", sequence.cascaded_count_windows(f"{d}/cascade", sizes), PARTIAL_COLS))
+    return sequence.read_standing(spark, f"{d}/cascade", f"level{len(sizes) - 1}/out", "window_no LONG, cnt LONG, value DOUBLE")
 
 
 def stream_keyed_bucket_count_windows(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -339,8 +341,9 @@ def stream_keyed_bucket_count_windows(spark, root, folder=None, files_per_trigge
     src = _stream(spark, root, "measurements", files_per_trigger).withColumn(
         "bucket", (F.lit(BUCKETS) * F.col("value")).cast("int")
     )
-    to_batches(src, d, "windows", sequence.keyed_count_windows(f"{d}/windows", "bucket", COUNT_WINDOW))
-    return read_batches(spark, f"{d}/windows/out", "bucket INT, window_no LONG, cnt LONG, value DOUBLE")
+    handler = sequence.keyed_count_windows(f"{d}/windows", "bucket", COUNT_WINDOW)
+    to_batches(src, d, "windows", sequence.in_sequence(f"{d}/windows", handler, (*PARTIAL_COLS, "bucket")))
+    return sequence.read_standing(spark, f"{d}/windows", "out", "bucket INT, window_no LONG, cnt LONG, value DOUBLE")
 
 
 def stream_running_total_above(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -350,17 +353,18 @@ def stream_running_total_above(spark, root, folder=None, files_per_trigger=DEFAU
     """
     d = run_dir(spark, "stream_running_total_above", folder)
     src = _stream(spark, root, "measurements", files_per_trigger)
-    to_batches(src, d, "totals", sequence.running_totals_above(f"{d}/totals", TOTAL_THRESHOLD))
-    return read_batches(spark, f"{d}/totals/out", "seq LONG, total_cnt LONG, total_value DOUBLE")
+    to_batches(src, d, "totals", sequence.in_sequence(f"{d}/totals", sequence.running_totals_above(f"{d}/totals", TOTAL_THRESHOLD), PARTIAL_COLS))
+    return sequence.read_standing(spark, f"{d}/totals", "out", "seq LONG, total_cnt LONG, total_value DOUBLE")
 
 
 def stream_first_threshold_crossing(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, threshold=CROSSING_THRESHOLD):
     """Per partial count, the first total above the threshold; a carried done flag stops the key."""
     d = run_dir(spark, "stream_first_threshold_crossing", folder)
     src = _stream(spark, root, "measurements", files_per_trigger).withColumn("key_cnt", F.col("cnt"))
-    to_batches(src, d, "crossings", sequence.keyed_first_crossing(f"{d}/crossings", "key_cnt", threshold))
+    handler = sequence.keyed_first_crossing(f"{d}/crossings", "key_cnt", threshold)
+    to_batches(src, d, "crossings", sequence.in_sequence(f"{d}/crossings", handler, (*PARTIAL_COLS, "key_cnt")))
     schema = "key_cnt LONG, seq LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE"
-    return read_batches(spark, f"{d}/crossings/out", schema)
+    return sequence.read_standing(spark, f"{d}/crossings", "out", schema)
 
 
 def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
@@ -381,7 +385,9 @@ def stream_topic_publish_partials(spark, root, folder=None, files_per_trigger=DE
     """
     d = run_dir(spark, "stream_topic_publish_partials", folder)
     src = _stream(spark, root, "measurements", files_per_trigger)
-    to_batches(src, d, "windows", sequence.count_windows(f"{d}/windows", n))
+    handler = sequence.count_windows(f"{d}/windows", n)
+    # A published message cannot be taken back, so this feed must come in order.
+    to_batches(src, d, "windows", sequence.in_sequence(f"{d}/windows", handler, PARTIAL_COLS, may_replace=False))
     windows = (
         bounded(spark.readStream.schema("window_no LONG, cnt LONG, ts_ms LONG, value DOUBLE"), files_per_trigger, DEFAULT_BYTES_PER_TRIGGER)
         .parquet(f"{d}/windows/out/data/*/*")
@@ -495,8 +501,9 @@ def stream_topic_consume_total(spark, root, folder=None, files_per_trigger=DEFAU
         .withColumn("_t", F.unix_micros("timestamp"))
     )
     handler = sequence.keyed_first_crossing(f"{d}/crossings", "key_cnt", threshold, order="_t", then_by=("partition", "offset"))
-    to_batches(decoded, d, "crossings", handler)
-    return read_batches(spark, f"{d}/crossings/out", "key_cnt LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE")
+    columns = ("_t", "partition", "offset", "key_cnt", "cnt", "ts_ms", "value")
+    to_batches(decoded, d, "crossings", sequence.in_sequence(f"{d}/crossings", handler, columns, order="_t"))
+    return sequence.read_standing(spark, f"{d}/crossings", "out", "key_cnt LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE")
 
 
 def synthetic_readings_stream(spark, root, folder=None, rate=None, seed=42, rows=None):

@@ -11,9 +11,12 @@ The carry of batch ``k`` is kept in ``<folder>/carry`` after the batch's
 output in ``<folder>/out`` (both with ``runner.write_batch``, which never
 deletes: a batch run again after a restart adds an identical attempt and
 readers keep one). Batch ``k`` reads the carry of the latest earlier batch,
-so a replay reproduces the same output. Batches
-must arrive in sequence order (each batch's ``seq`` values follow the
-previous batch's), as the files of an arrival-ordered feed do.
+so a replay reproduces the same output.
+
+Files may arrive out of order. ``in_sequence`` keeps every batch's rows and
+how far in the sequence the scan had come after it. A batch with rows from
+before that point goes back to the last carry that precedes them all and scans
+again from there, late rows included; what was put out since is replaced.
 """
 
 from __future__ import annotations
@@ -26,7 +29,73 @@ from pyspark.sql.types import StructType
 
 from tidewater.operators.ordered import DEFAULT_ROWS_PER_BLOCK, running_aggregates
 from tidewater.operators.running import row_ordinal
-from tidewater.streaming.runner import latest_batch, write_batch
+from tidewater.streaming.runner import latest_batch, read_batches, write_batch
+
+
+Handler = Callable[[DataFrame, int, int], None]
+SCANNED = "after LONG, reached LONG"
+
+
+def standing_batches(spark: SparkSession, folder: str, before: int | None = None) -> list[Row]:
+    """The batches whose output and carry still count, in order: ``batch_id`` and ``reached``.
+
+    A batch continues from the carry of the batch ``after`` and replaces all
+    between. There is one small record per micro-batch.
+    """
+    kept = read_batches(spark, f"{folder}/scanned", SCANNED, with_batch_id=True).collect()
+    records = {r["batch_id"]: r for r in kept if before is None or r["batch_id"] < before}
+    standing, batch_id = [], max(records, default=-1)
+    while batch_id >= 0:
+        standing.append(records[batch_id])
+        batch_id = records[batch_id]["after"]
+    return standing[::-1]
+
+
+def read_standing(spark: SparkSession, folder: str, out: str, schema: str) -> DataFrame:
+    """The output rows of all standing batches, written under ``<folder>/<out>``."""
+    ids = [r["batch_id"] for r in standing_batches(spark, folder)]
+    return read_batches(spark, f"{folder}/{out}", schema, with_batch_id=True).where(F.col("batch_id").isin(ids)).drop("batch_id")
+
+
+def in_sequence(folder: str, handle: Handler, columns: Sequence[str], order: str = "seq", may_replace: bool = True) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler that lets ``handle`` see rows in ``order``, whichever batch brought them.
+
+    ``handle(rows, batch_id, before)`` continues from the last carry before
+    batch ``before``. Without ``may_replace``, for output that cannot be taken
+    back, rows from before the last carry are an error.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        schema = batch.select(*columns).schema
+        write_batch(batch.select(*columns), f"{folder}/rows", batch_id)
+        rows = latest_batch(spark, f"{folder}/rows", schema, batch_id + 1)
+        span = rows.agg(F.min(order).alias("lowest"), F.max(order).alias("highest")).first()
+        standing = standing_batches(spark, folder, batch_id)
+        kept = [r for r in standing if span["lowest"] is None or r["reached"] is None or r["reached"] < span["lowest"]]
+        if len(kept) < len(standing):
+            if not may_replace:
+                raise ValueError(f"rows from {order} {span['lowest']} on arrived after {order} {standing[-1]['reached']}; this output needs them in order")
+            rows = read_batches(spark, f"{folder}/rows", schema, with_batch_id=True).where(F.col("batch_id") <= batch_id).drop("batch_id")
+            if kept and kept[-1]["reached"] is not None:
+                rows = rows.where(F.col(order) > kept[-1]["reached"])
+        after = kept[-1]["batch_id"] if kept else -1
+        handle(rows, batch_id, after + 1)
+        reached = max((x for x in (span["highest"], standing[-1]["reached"] if standing else None) if x is not None), default=None)
+        write_batch(spark.createDataFrame([(after, reached)], SCANNED), f"{folder}/scanned", batch_id)
+
+    return run
+
+
+def require_sequence(batch: DataFrame, folder: str, order: str, batch_id: int) -> None:
+    """Fail if ``batch`` has rows from before the end of an earlier batch, which its scan could not place."""
+    spark, schema = batch.sparkSession, "reached LONG"
+    span = batch.agg(F.min(order).alias("lowest"), F.max(order).alias("highest")).first()
+    earlier = latest_batch(spark, f"{folder}/reached", schema, batch_id)
+    reached = earlier.first()["reached"] if earlier is not None else None
+    if reached is not None and span["lowest"] is not None and span["lowest"] <= reached:
+        raise ValueError(f"rows from {order} {span['lowest']} on arrived after {order} {reached}; this stream needs them in order")
+    write_batch(spark.createDataFrame([(reached if span["highest"] is None else span["highest"],)], schema), f"{folder}/reached", batch_id)
 
 
 def _carry(spark: SparkSession, folder: str, schema: StructType, batch_id: int) -> Row | None:
@@ -43,12 +112,12 @@ TOTALS = StructType().add("total_cnt", "long").add("total_value", "double")
 
 def running_totals_above(
     folder: str, threshold: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
-) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler: grand running totals of ``cnt`` and ``value``; rows above ``threshold``."""
+) -> Handler:
+    """Handler for ``in_sequence``: grand running totals of ``cnt`` and ``value``; rows above ``threshold``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, before: int) -> None:
         spark = batch.sparkSession
-        prior = _carry(spark, folder, TOTALS, batch_id)
+        prior = _carry(spark, folder, TOTALS, before)
         tc, tv = (prior["total_cnt"], prior["total_value"]) if prior else (0, 0.0)
         scanned = running_aggregates(
             batch.select("seq", "cnt", "value"),
@@ -76,17 +145,17 @@ FULL_WINDOW = StructType([field for field in OPEN_WINDOW if field.name != "rows"
 
 def count_windows(
     folder: str, n: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
-) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler: full count windows of ``n`` rows over the whole stream.
+) -> Handler:
+    """Handler for ``in_sequence``: full count windows of ``n`` rows over the whole stream.
 
     The open (short) window is the carry; it is merged into the batch's
     first window, and the batch's own short tail becomes the next carry.
     Output rows: ``window_no, cnt, ts_ms, value``.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, before: int) -> None:
         spark = batch.sparkSession
-        prior = _carry(spark, folder, OPEN_WINDOW, batch_id)
+        prior = _carry(spark, folder, OPEN_WINDOW, before)
         w0, held = (prior["window_no"], prior["rows"]) if prior else (0, 0)
         if batch.isEmpty():
             write_batch(spark.createDataFrame([], FULL_WINDOW), f"{folder}/out", batch_id)
@@ -128,8 +197,8 @@ def count_windows(
 
 def cascaded_count_windows(
     folder: str, sizes: Sequence[int], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
-) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler: count windows over the stream, fed into further count windows.
+) -> Handler:
+    """Handler for ``in_sequence``: count windows over the stream, fed into further count windows.
 
     Level ``k`` lives in ``<folder>/level<k>`` and keeps its own open window.
     The windows that a batch fills at one level are the next level's batch,
@@ -137,9 +206,9 @@ def cascaded_count_windows(
     """
     levels = [(f"{folder}/level{k}", count_windows(f"{folder}/level{k}", n, rows_per_block)) for k, n in enumerate(sizes)]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, before: int) -> None:
         for level, fill in levels:
-            fill(batch, batch_id)
+            fill(batch, batch_id, before)
             filled = latest_batch(batch.sparkSession, f"{level}/out", FULL_WINDOW, batch_id + 1)
             batch = filled.withColumnRenamed("window_no", "seq")
 
@@ -162,13 +231,13 @@ def _save_keyed_carry(carry: DataFrame, folder: str, batch_id: int) -> None:
     write_batch(carry, f"{folder}/carry", batch_id)
 
 
-def keyed_ordinals(folder: str, key: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler: rows numbered from 0 per ``key`` across the whole stream."""
+def keyed_ordinals(folder: str, key: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Handler:
+    """Handler for ``in_sequence``: rows numbered from 0 per ``key`` across the whole stream."""
     schema = StructType().add(key, "integer").add("seen", "long")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, before: int) -> None:
         spark = batch.sparkSession
-        prior = _keyed_carry(spark, folder, schema, batch_id)
+        prior = _keyed_carry(spark, folder, schema, before)
         ranked = row_ordinal(batch.select("seq", key), key, "seq", "_rank", rows_per_block)
         out = ranked.join(prior, key, "left").select(
             "seq", key, (F.coalesce(F.col("seen"), F.lit(0)) + F.col("_rank")).alias("ordinal")
@@ -183,16 +252,16 @@ def keyed_ordinals(folder: str, key: str, rows_per_block: int = DEFAULT_ROWS_PER
 
 def keyed_count_windows(
     folder: str, key: str, n: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
-) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler: full count windows of ``n`` rows per ``key``; each key's open window is carried."""
+) -> Handler:
+    """Handler for ``in_sequence``: full count windows of ``n`` rows per ``key``; each key's open window is carried."""
     schema = (
         StructType().add(key, "integer").add("window_no", "long").add("rows", "long")
         .add("cnt", "long").add("ts_ms", "long").add("value", "double")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, before: int) -> None:
         spark = batch.sparkSession
-        prior = _keyed_carry(spark, folder, schema, batch_id)
+        prior = _keyed_carry(spark, folder, schema, before)
         start = prior.select(key, F.col("window_no").alias("_w0"), F.col("rows").alias("_held"))
         ranked = row_ordinal(batch.select("seq", key, "cnt", "ts_ms", "value"), key, "seq", "_rank", rows_per_block)
         placed = ranked.join(start, key, "left").select(
@@ -238,8 +307,8 @@ def keyed_first_crossing(
     order: str = "seq",
     then_by: tuple[str, ...] = (),
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler: per ``key``, the first running total whose count exceeds ``threshold``, once.
+) -> Handler:
+    """Handler for ``in_sequence``: per ``key``, the first running total whose count exceeds ``threshold``, once.
 
     Rows are ordered by ``order`` then ``then_by``. The carry per key is the
     running totals and a done flag; keys already done are dropped from later
@@ -251,9 +320,9 @@ def keyed_first_crossing(
         .add("total_value", "double").add("done", "boolean")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, before: int) -> None:
         spark = batch.sparkSession
-        prior = _keyed_carry(spark, folder, schema, batch_id)
+        prior = _keyed_carry(spark, folder, schema, before)
         open_keys = batch.join(prior.where(F.col("done")).select(key), key, "left_anti")
         scanned = running_aggregates(
             open_keys.select(key, order, *then_by, "cnt", "ts_ms", "value"),

@@ -14,7 +14,8 @@ to one task. Here the work is split in two stages:
    counted once.
 
 The answer of a row combines its in-batch value with its (key, batch)
-carry. Batches must arrive in arrival order, as the files of a feed do.
+carry. Batches must arrive in arrival order, as the files of a feed do; rows from
+before the last batch end the stream with an error.
 Kinds are those of ``operators.ordered.running_aggregates`` over scalar
 columns.
 """
@@ -32,6 +33,7 @@ from pyspark.sql.types import StructType
 
 from tidewater.operators.ordered import DEFAULT_ROWS_PER_BLOCK, _block_total, _combine, running_aggregates
 from tidewater.streaming.runner import read_batches, to_batches, to_files, write_batch
+from tidewater.streaming.sequence import require_sequence
 
 
 def _summary(batch: DataFrame, key: str, order: str, spec: Mapping[str, tuple[str, Column]]) -> DataFrame:
@@ -142,6 +144,7 @@ def keyed_stream_scan(
     spec = {name: (kind, F.col(c) if isinstance(c, str) else c) for name, (kind, c) in aggs.items()}
 
     def stage1(batch: DataFrame, batch_id: int) -> None:
+        require_sequence(batch, folder, order, batch_id)
         rows = running_aggregates(batch, order, dict(aggs), [key], inclusive=inclusive, rows_per_block=rows_per_block)
         write_batch(rows.withColumn("b", F.lit(batch_id).cast("long")), f"{folder}/rows", batch_id)
         write_batch(_summary(batch, key, order, spec).withColumn("b", F.lit(batch_id).cast("long")), f"{folder}/summaries", batch_id)
@@ -278,6 +281,7 @@ def ttl_stream_scan(
     cols = list(src.columns)
 
     def stage1(batch: DataFrame, batch_id: int) -> None:
+        require_sequence(batch, folder, order, batch_id)
         answered = last_high_with_ttl(
             batch, key, value, order, clock, ttl_ms, keep_above, out="_in_high", rows_per_block=rows_per_block,
             reset_col="_in_reset",
