@@ -67,6 +67,7 @@ def test_stream_restart_equals_batch(spark, data_dir, tmp_path, table, order, st
 
 
 IN_ANY_ORDER = [
+    ("readings", streams.stream_current_levels, sensors.current_levels),
     ("readings", streams.stream_shard_row_counter, sensors.shard_row_counter),
     ("measurements", streams.stream_global_count_windows, partials.global_count_windows),
     ("measurements", streams.stream_count_window_cascade, partials.count_window_cascade),
@@ -171,3 +172,31 @@ def test_ttl_state_outlives_a_feed_with_an_earlier_clock(spark, tmp_path):
             got = streams.stream_ttl_last_high_level(spark, root, folder=str(tmp_path / "run"), files_per_trigger=1)
     expected = last_high_with_ttl(spark.createDataFrame(rows, READINGS), "id", "vc", "seq", "ingest_ts", 5000, 5)
     assert {r.seq: r.last_high for r in got.collect()} == {r.seq: r.last_high for r in expected.collect()}
+
+
+def test_rolled_files_hold_every_line_once(spark, tmp_path):
+    """Made-up lines over two hours, one file a batch, with a restart: files span under a minute and close at 200 bytes."""
+    import datetime
+    from collections import Counter
+
+    t0 = datetime.datetime(2026, 3, 2, 9, 58, tzinfo=datetime.timezone.utc)
+    texts = ["", "a,1,2", "a,1,2", "wl-mühle,7,9\r", "#" * 300]
+    rows = [(k, "f", t0 + datetime.timedelta(seconds=7 * k % 240), texts[k % 5]) for k in range(150)]
+    root, folder = str(tmp_path / "root"), str(tmp_path / "run")
+    for part in range(3):
+        some = spark.createDataFrame(rows[part * 50 : part * 50 + 50], "line_id LONG, source_file STRING, received_at TIMESTAMP, value STRING")
+        some.coalesce(1).write.mode("append").parquet(f"{root}/reading_lines.parquet")
+        if part:
+            manifest = streams.stream_minute_rolled_files(spark, root, folder=folder, files_per_trigger=1, size=200).collect()
+    found, lines = Counter(), Counter()
+    for entry in manifest:
+        with open(entry.file, "rb") as file:
+            data = file.read()
+        kept = data.decode().split("\n")[:-1]
+        assert (len(data), len(kept)) == (entry.bytes, entry.lines)
+        assert entry.bytes - len(kept[-1].encode()) - 1 < 200
+        assert (entry.last_received - entry.first_received).total_seconds() < 60
+        found.update((entry.bucket, line) for line in kept)
+        lines[entry.bucket] += entry.lines
+    assert found == Counter((r[2].strftime("%Y-%m-%d %H"), r[3]) for r in rows)
+    assert len({entry.file for entry in manifest}) == len(manifest) and len(lines) == 2

@@ -106,3 +106,42 @@ def tumbling_sums(
         .agg(F.sum(count).alias("cnt"), F.sum(value).alias("value"))
         .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
     )
+
+
+def on_time_window_counts(
+    df: DataFrame, time_ms: str, key: str, watermark_ms: str, size_ms: int, slide_ms: int
+) -> DataFrame:
+    """Rows per ``key`` and sliding window: ``cnt``, and ``on_time``, those that came before the window closed.
+
+    A window is closed for a row once the row's ``watermark_ms`` has reached
+    the window's end; a null watermark closes nothing.
+    """
+    t = F.col(time_ms)
+    first_end = (floor_div(t, slide_ms) + 1) * F.lit(slide_ms)
+    last_end = floor_div(t + F.lit(size_ms), slide_ms) * F.lit(slide_ms)
+    ends = df.select(key, watermark_ms, F.explode(F.sequence(first_end, last_end, F.lit(slide_ms).cast("long"))).alias("window_end_ms"))
+    open_ = F.coalesce(F.col("window_end_ms") > F.col(watermark_ms), F.lit(True))
+    return ends.groupBy("window_end_ms", key).agg(F.count(F.lit(1)).alias("cnt"), F.sum(open_.cast("long")).alias("on_time"))
+
+
+def ranking_changes(counts: DataFrame, n: int, key: str = "vc") -> DataFrame:
+    """Ranks whose level or count differs between the rankings by ``on_time`` and by ``cnt``.
+
+    Both rank the ``n`` largest counts per window, ties by smaller ``key``.
+    Returns ``window_end_ms, rank``, the old level and count (null where the
+    rank was empty) and the new ones.
+    """
+    order = lambda count: F.row_number().over(Window.partitionBy("window_end_ms").orderBy(F.col(count).desc(), F.col(key).asc()))
+    ranked = counts.select(
+        "window_end_ms", order("cnt").alias("_new"), order("on_time").alias("_old"), F.struct(F.col(key).alias("key"), F.col("cnt").alias("n")).alias("new"),
+        F.when(F.col("on_time") > 0, F.struct(F.col(key).alias("key"), F.col("on_time").alias("n"))).alias("old"),
+    )
+    nothing = F.lit(None).cast(ranked.schema["new"].dataType)
+    places = F.array(
+        F.struct(F.col("_new").alias("rank"), F.col("new").alias("new"), nothing.alias("old")),
+        F.struct(F.col("_old").alias("rank"), nothing.alias("new"), F.col("old").alias("old")),
+    )
+    both = ranked.select("window_end_ms", F.inline(places)).where(F.col("rank") <= F.lit(n)).groupBy("window_end_ms", "rank").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    return both.where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        "window_end_ms", "rank", F.col("old.key").alias(f"old_{key}"), F.col("old.n").alias("old_cnt"), F.col("new.key").alias(key), F.col("new.n").alias("cnt")
+    )

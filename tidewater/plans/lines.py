@@ -137,3 +137,23 @@ def phone_traffic_totals(spark: SparkSession, root: str, out: str | None = None)
         F.count(F.lit(1)).alias("requests"), F.sum(up).alias("bytes_up"), F.sum(down).alias("bytes_down"),
         F.sum(up + down).alias("bytes_total"),
     )
+
+
+def unified_reading_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every measurement once, from typed readings, landing files and gateway payloads, with how often each delivered it.
+
+    The history and a quarantine of unreadable lines and records, with their
+    path and text, are written as tables; the history is returned, read back.
+    """
+    out = out or work_dir(spark, "unified_reading_history")
+    texts = read_table(spark, root, "reading_lines").select(F.lit("files").alias("path"), F.col("value").alias("text")).unionByName(
+        delimited_record_ingest(spark, root).select(F.lit("gateways").alias("path"), F.col("record").alias("text"))
+    )
+    parsed = parsed_lines(texts, "text")
+    quarantined(parsed, ("path", "text")).write.parquet(f"{out}/quarantine")
+    typed = read_table(spark, root, "readings").where(F.col("vc").isNotNull()).select(F.lit("readings").alias("path"), "id", "ts_ms", "vc")
+    came_by = lambda path: F.count(F.when(F.col("path") == F.lit(path), True)).alias(f"from_{path}")
+    every = typed.unionByName(valid_readings(parsed, ("path",)))
+    every.groupBy("id", "ts_ms", "vc").agg(*map(came_by, ("readings", "files", "gateways"))).write.parquet(f"{out}/history")
+    schema = "id STRING, ts_ms BIGINT, vc INT, from_readings BIGINT, from_files BIGINT, from_gateways BIGINT"
+    return spark.read.schema(schema).parquet(f"{out}/history")

@@ -10,7 +10,7 @@ from tidewater.functions.timefmt import epoch_ms, utc_hour_bucket, utc_millis_te
 from tidewater.operators.ordered import running_aggregates
 from tidewater.operators.rows import conditional_explode, filter_rows, id_rules, partition_by_key, project, route_rows
 from tidewater.operators.running import jump_alerts, last_high_with_ttl, row_ordinal, running_sum, watermark_marks, with_previous
-from tidewater.operators.windows import raw_window_counts, top_n_per_window, window_counts
+from tidewater.operators.windows import on_time_window_counts, ranking_changes, raw_window_counts, top_n_per_window, window_counts
 from tidewater.session import work_dir
 from tidewater.sources.callback import RecordingCallback, deliver
 from tidewater.sources.files import read_hourly_text, write_hourly_text
@@ -353,3 +353,22 @@ def high_water_episodes(spark: SparkSession, root: str, threshold: int = HIGH_LE
         "id", F.col("_first.seq").alias("first_seq"), F.col("_first.ts_ms").alias("start_ms"),
         F.col("_last.ts_ms").alias("last_ms"), "over_ms", "readings", "peak_vc",
     )
+
+
+def late_window_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What late readings change in the published top levels per window: the ranks to correct, with old and new values."""
+    marked = watermark_marks(readings(spark, root).select("seq", "ts_ms", "vc"), "seq", "ts_ms", WATERMARK_DELAY_MS)
+    levels = marked.where(F.col("vc").isNotNull())
+    counts = on_time_window_counts(levels, "ts_ms", "vc", "watermark_ms", WINDOW_SIZE_MS, WINDOW_SLIDE_MS)
+    return ranking_changes(counts, TOP_N)
+
+
+def newest_readings(df: DataFrame) -> DataFrame:
+    """Per sensor of ``df(id, ts_ms, vc, seq)``, the reading with the latest event time, then the latest arrival."""
+    newest = F.max(F.struct("ts_ms", "seq", "vc")).alias("r")
+    return df.where(F.col("vc").isNotNull()).groupBy("id").agg(newest).select("id", "r.ts_ms", "r.vc", "r.seq")
+
+
+def current_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The newest level of every sensor by event time."""
+    return newest_readings(readings(spark, root).select("id", "ts_ms", "vc", "seq"))

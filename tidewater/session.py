@@ -41,15 +41,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def ship_executor_code(spark: SparkSession) -> None:
     """Let Python workers run this package's executor-side functions without installing it.
 
-    Window folding, the stream state machines and the recording callback are pickled by
+    Window folding, rolling files, the stream state machines and the recording
+    callback are pickled by
     value (their code travels with the task), so executors need only
     PySpark, pandas, NumPy and PyArrow.
     """
     from pyspark import cloudpickle
 
     from tidewater.operators import aggregates
-    from tidewater.sources import callback
+    from tidewater.sources import callback, files
     from tidewater.streaming import split_scan
 
-    for module in (aggregates, callback, split_scan):
+    for module in (aggregates, callback, files, split_scan):
         cloudpickle.register_pickle_by_value(module)

@@ -16,11 +16,12 @@ the input (no row of an open window was ever dropped as late).
 from __future__ import annotations
 
 import functools
+import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.functions import codec
 from tidewater.functions.render import alert_line, reading_line
@@ -32,11 +33,11 @@ from tidewater.operators.rows import id_rules, route_rows
 from tidewater.operators.windows import raw_window_counts, top_n_per_window, tumbling_sums, window_counts, with_event_time
 from tidewater.plans.lines import parsed_lines, quarantined, valid_readings
 from tidewater.plans.partials import CASCADE_SIZES
-from tidewater.plans.sensors import HIGH_LEVEL, ROUTES, TOP_N, TTL_MS, WINDOW_SIZE_MS, WINDOW_SLIDE_MS
+from tidewater.plans.sensors import HIGH_LEVEL, ROUTES, TOP_N, TTL_MS, WINDOW_SIZE_MS, WINDOW_SLIDE_MS, newest_readings
 from tidewater.session import ship_executor_code
 from tidewater.sources import topic as topics
 from tidewater.sources.callback import RecordingCallback
-from tidewater.sources.files import read_hourly_text, stream_hourly_text, write_hourly_text
+from tidewater.sources.files import MANIFEST, read_hourly_text, stream_hourly_text, write_hourly_text, write_rolled_text
 from tidewater.sources.synthetic import synthetic_readings_stream as readings_generator
 from tidewater.sources.tables import bounded, read_table, stream_table
 from tidewater.sources.text import delimited_records
@@ -49,6 +50,7 @@ from tidewater.streaming.runner import (
     closed_until_ms,
     commit_attempt,
     committed_attempts,
+    latest_batch,
     per_batch_writer,
     read_batches,
     read_if_written,
@@ -207,6 +209,50 @@ def stream_callback_delivery(spark, root, folder=None, files_per_trigger=DEFAULT
     return recorder.recorded_batches(spark)
 
 
+CURRENT_LEVELS = "id STRING, ts_ms LONG, vc INT, seq LONG"
+
+
+def live_levels(spark, folder):
+    """The status table that the last finished micro-batch of ``stream_current_levels`` left in ``folder``: one row per sensor."""
+    schema = StructType.fromDDL(CURRENT_LEVELS)
+    table = latest_batch(spark, f"{folder}/levels", schema, sys.maxsize)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
+def stream_current_levels(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+    """A live status table of each sensor's newest reading by event time, replaced whole after every micro-batch.
+
+    Late and older readings never replace newer ones, so the table depends
+    neither on the order of the input nor on how it is cut. ``live_levels``
+    reads it at any time.
+    """
+    d = run_dir(spark, "stream_current_levels", folder)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        before = latest_batch(batch.sparkSession, f"{d}/levels", StructType.fromDDL(CURRENT_LEVELS), batch_id)
+        news = newest_readings(batch)
+        write_batch(news if before is None else newest_readings(before.unionByName(news)), f"{d}/levels", batch_id)
+
+    to_batches(_stream(spark, root, "readings", files_per_trigger).select("id", "ts_ms", "vc", "seq"), d, "levels", update)
+    return live_levels(spark, d)
+
+
+def stream_minute_rolled_files(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, seconds=60, size=1 << 20):
+    """Gateway lines archived unchanged in hour folders; files span under ``seconds`` and close at ``size`` bytes.
+
+    Returns the manifest of all committed files, which loaders read from.
+    """
+    d = run_dir(spark, "stream_minute_rolled_files", folder)
+    src = _stream(spark, root, "reading_lines", files_per_trigger)
+    lines = src.select(utc_hour_bucket(epoch_ms(F.col("received_at"))).alias("bucket"), "received_at", "value")
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        write_batch(write_rolled_text(batch, f"{d}/files", seconds, size), f"{d}/manifest", batch_id)
+
+    to_batches(lines, d, "archive", archive)
+    return read_batches(spark, f"{d}/manifest", MANIFEST)
+
+
 # ---- event-time windows ----------------------------------------------------
 
 def _event_levels(src: DataFrame) -> DataFrame:
