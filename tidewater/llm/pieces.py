@@ -134,11 +134,14 @@ class Pieces:
         return found
 
     def encode(self, texts: list[str], remembered: int = CACHED_WORDS) -> list[bytes]:
-        """Packed 32-bit ids of each text, remembering up to ``remembered`` words for later calls."""
+        """Packed 32-bit ids of each text, remembering up to ``remembered`` words, pairs and endings for later calls."""
         cut = [self._words(text) for text in texts]
         fresh = self.encode_words({word for words in cut for word in words if word not in self.known})
         if len(self.known) < remembered:
             self.known.update((word, ids) for word, ids in fresh.items() if len(word) <= LONGEST_CACHED)
+        for held in (self.apart, self.endings):
+            if len(held) > remembered:
+                held.clear()
         known = self.known
         return [b"".join([fresh[w] if w in fresh else known[w] for w in words]) for words in cut]
 

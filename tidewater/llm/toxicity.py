@@ -139,8 +139,9 @@ def fit_toxicity(
     known = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("label")).dropDuplicates(["_key"])
     known = save(docs.select(F.col(key).alias("_key")).distinct().join(known.filter("label in (0, 1)"), "_key"), "toxicity-labels")
     keys = [bounded_sample(known.filter(F.col("label") == value), "_key", rows) for value in (0, 1)]
-    sample = docs.filter(F.col(text).isNotNull()).join(F.broadcast(keys[0].unionByName(keys[1])), F.col(key) == F.col("_key"))
-    chosen = save(sample.select(F.monotonically_increasing_id().alias("id"), F.col(text).alias("text"), "label"), "toxicity-sample")
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).filter("text is not null")
+    sample = texts.join(F.broadcast(keys[0].unionByName(keys[1])), "_key")
+    chosen = save(sample.select(F.monotonically_increasing_id().alias("id"), "text", "label"), "toxicity-sample")
     chosen = chosen.repartition(chosen.sparkSession.sparkContext.defaultParallelism)
     sizes = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
