@@ -47,3 +47,14 @@ def test_a_rerun_adds_nothing(spark, data_dir, tmp_path, stream, batch):
     first = rounded(stream(spark, root, folder=str(tmp_path)))
     again = stream(spark, root, folder=str(tmp_path))
     assert rounded(again) == first == rounded(batch(spark, root).select(again.columns))
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_keyed_window_level_counts, streams.stream_keyed_window_top_levels, streams.stream_all_window_top_levels, streams.stream_lines_top_levels]
+)
+def test_a_run_that_ends_before_closing_windows_repeats_none(spark, data_dir, tmp_path, job):
+    """The first run stops right after its last micro-batch; the next one closes what is still open, once."""
+    root = f"{data_dir}/sf0.001"
+    job(spark, root, folder=str(tmp_path), close_at_end=False)
+    resumed = job(spark, root, folder=str(tmp_path)).collect()
+    assert sorted(map(tuple, resumed)) == sorted(map(tuple, job(spark, root).collect()))

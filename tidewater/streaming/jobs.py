@@ -280,12 +280,12 @@ def _open_counts(batch_levels: DataFrame, watermark: int | None, raw: bool) -> D
 def stream_keyed_window_level_counts(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, close_at_end=True):
     """Per-level counts in 10 s / 5 s event-time windows, 3 s out-of-orderness, each window emitted once."""
     d = run_dir(spark, "stream_keyed_window_level_counts", folder)
-    q = to_files(_stream_counts(_event_levels(_stream(spark, root, "readings", files_per_trigger))), d, "closed")
+    to_files(_stream_counts(_event_levels(_stream(spark, root, "readings", files_per_trigger))), d, "closed")
     closed = _read(spark, f"{d}/closed", "vc INT, cnt LONG, window_end_ms LONG")
     if not close_at_end:
         return closed
     batch = read_table(spark, root, "readings").where(F.col("vc").isNotNull()).select("ts_ms", "vc")
-    return closed.unionByName(_open_counts(batch, closed_until_ms(spark, q, d), raw=False).select("vc", "cnt", "window_end_ms"))
+    return closed.unionByName(_open_counts(batch, closed_until_ms(spark, d, "closed"), raw=False).select("vc", "cnt", "window_end_ms"))
 
 
 def _ranked_windows(spark, d, levels: DataFrame, batch_levels: DataFrame | None, raw: bool) -> DataFrame:
@@ -297,12 +297,12 @@ def _ranked_windows(spark, d, levels: DataFrame, batch_levels: DataFrame | None,
     else:
         counts = _stream_counts(levels)
     rank = functools.partial(top_n_per_window, n=TOP_N)
-    q = to_batches(counts, d, "ranked", per_batch_writer(f"{d}/ranked", rank))
+    to_batches(counts, d, "ranked", per_batch_writer(f"{d}/ranked", rank))
     schema = "window_end_ms LONG, vc INT, cnt LONG, rank INT"
     ranked = read_batches(spark, f"{d}/ranked", schema).select("window_end_ms", "rank", "vc", "cnt")
     if batch_levels is None:
         return ranked
-    open_ranked = top_n_per_window(_open_counts(batch_levels, closed_until_ms(spark, q, d), raw), TOP_N)
+    open_ranked = top_n_per_window(_open_counts(batch_levels, closed_until_ms(spark, d, "ranked"), raw), TOP_N)
     return ranked.unionByName(open_ranked.select("window_end_ms", "rank", "vc", "cnt"))
 
 

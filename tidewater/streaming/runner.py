@@ -5,7 +5,6 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,17 +81,15 @@ def read_if_written(spark: SparkSession, path: str, schema: str | StructType, fm
         return spark.createDataFrame([], schema)
 
 
-def closed_until_ms(spark: SparkSession, query: StreamingQuery, folder: str) -> int | None:
-    """The event-time watermark that the runs in ``folder`` have reached, in epoch milliseconds.
+def closed_until_ms(spark: SparkSession, folder: str, name: str) -> int | None:
+    """The event-time watermark that query ``name`` has reached, in epoch milliseconds.
 
-    It is kept in the folder, because a run without new input reports none.
+    It is read from the query's own checkpoint, so it is right even if a run
+    ended right after its last micro-batch.
     """
-    progress = query.lastProgress or {}
-    text = (progress.get("eventTime") or {}).get("watermark")
-    if text:
-        reached = int(datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1000)
-        spark.createDataFrame([(reached,)], "ms LONG").write.mode("append").parquet(f"{folder}/watermarks")
-    return read_if_written(spark, f"{folder}/watermarks", "ms LONG").agg(F.max("ms")).first()[0]
+    planned = spark.read.text(f"{folder}/_checkpoints/{name}/offsets/*")
+    reached = F.try_variant_get(F.try_parse_json("value"), "$.batchWatermarkMs", "long")
+    return planned.agg(F.max(reached)).first()[0]
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
