@@ -7,7 +7,7 @@ files, stops, adds the rest, and resumes from the same checkpoint folder.
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import lines, partials, sensors
+from tidewater.plans import lines, messages, partials, sensors
 from tidewater.plans.compare import same_rows
 from tidewater.streaming import jobs as streams
 
@@ -200,3 +200,19 @@ def test_rolled_files_hold_every_line_once(spark, tmp_path):
         lines[entry.bucket] += entry.lines
     assert found == Counter((r[2].strftime("%Y-%m-%d %H"), r[3]) for r in rows)
     assert len({entry.file for entry in manifest}) == len(manifest) and len(lines) == 2
+
+
+@pytest.mark.parametrize(
+    "stream_job,batch_job",
+    [
+        (streams.stream_topic_consume_total, messages.consume_total_to_threshold),
+        (streams.stream_topic_text_consume, messages.topic_text_consume),
+        (streams.stream_topic_text_publish, lines.topic_text_publish),
+        (streams.stream_callback_delivery, sensors.callback_delivery),
+    ],
+)
+def test_topic_and_callback_streams_equal_batches(spark, data_dir, stream_job, batch_job):
+    root = f"{data_dir}/sf0.001"
+    expected = batch_job(spark, root)
+    got = stream_job(spark, root).select(*expected.columns)
+    assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()]) is None
