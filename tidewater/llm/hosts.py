@@ -45,13 +45,15 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     """Links between different hosts, ``source``, ``target`` and ``weight``, for pages that have a ``host``.
 
     Absolute links in the HTML count once each. A host also links to its
-    parent domain and back, so the sites of one domain share what is known of
-    one of them.
+    parent domain and back, if that has pages of its own, so the sites of one
+    domain share what is known of one of them. Public suffixes have no pages.
     """
     target = F.explode(F.regexp_extract_all(html, F.lit(r"(?i)\b(?:href|src)\s*=\s*[\"']?(https?://[^\s\"'<>]+)"), 1))
     linked = pages.filter(F.col(html).contains("://")).select(F.col("host").alias("source"), target.alias("url"))
     linked = linked.select("source", host_of(F.col("url")).alias("target")).groupBy("source", "target").agg(F.count("*").cast("double").alias("weight"))
-    parents = pages.select("host").distinct().select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("target"), F.lit(1.0).alias("weight"))
+    hosts = pages.select("host").distinct()
+    parents = hosts.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("target"), F.lit(1.0).alias("weight"))
+    parents = parents.join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target", "weight")
     back = parents.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
     every = linked.unionByName(parents).unionByName(back).filter("source <> '' and target <> '' and source <> target")
     return every.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
@@ -64,8 +66,8 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
     weights. The result has every host reached. Both ranks move in one pass:
     a link carries a share of its source's trust one way and of its target's
     distrust the other way. ``exposure`` moves with distrust but is a mean over
-    a host's own outgoing links, from 0 to 1; a seed starts with the share of
-    distrust in its weights and never has less.
+    a host's own outgoing links, from 0 to 1; a seed starts with its
+    distrust, the share of its pages that is blocked, and never has less.
     """
     out = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
     into = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("total"))
@@ -75,8 +77,7 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
     shares = save(forward.unionByName(backward).groupBy("node", "next").agg(F.sum("trusts").alias("trusts"), F.sum("doubts").alias("doubts"), F.sum("exposes").alias("exposes")), "host-links")
     totals = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
     scaled = [(F.col(name) / (total or 1.0)).alias(name) for name, total in (("trust", totals["t"]), ("distrust", totals["d"]))]
-    ruled = F.col("trust") + F.col("distrust")
-    exposure = F.when(ruled > 0, F.col("distrust") / ruled).otherwise(0.0).alias("exposure")
+    exposure = F.least("distrust", F.lit(1.0)).alias("exposure")
     start = save(seeds.select("host", *scaled, exposure), "host-seeds")
     ranks = start
     restart = start.select("host", *[(RESTART * F.col(name)).alias(name) for name in ("trust", "distrust")], F.lit(0.0).alias("exposure"), F.col("exposure").alias("least"))
