@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.render import alert_line, reading_line, top_n_block
@@ -10,7 +10,7 @@ from tidewater.functions.timefmt import epoch_ms, utc_hour_bucket, utc_millis_te
 from tidewater.operators.ordered import running_aggregates
 from tidewater.operators.rows import conditional_explode, filter_rows, id_rules, partition_by_key, project, route_rows
 from tidewater.operators.running import jump_alerts, last_high_with_ttl, row_ordinal, running_sum, watermark_marks, with_previous
-from tidewater.operators.windows import on_time_window_counts, ranking_changes, raw_window_counts, top_n_per_window, window_counts
+from tidewater.operators.windows import floor_div, on_time_window_counts, ranking_changes, raw_window_counts, top_n_per_window, window_counts
 from tidewater.session import work_dir
 from tidewater.sources.callback import RecordingCallback, deliver
 from tidewater.sources.files import read_hourly_text, write_hourly_text
@@ -372,3 +372,66 @@ def newest_readings(df: DataFrame) -> DataFrame:
 def current_levels(spark: SparkSession, root: str) -> DataFrame:
     """The newest level of every sensor by event time."""
     return newest_readings(readings(spark, root).select("id", "ts_ms", "vc", "seq"))
+
+
+MINUTE_MS = 60_000
+HOUR_MS = 3_600_000
+
+
+def _real_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with a level that a working gauge measured."""
+    return readings(spark, root).select(*READING_COLS).where(F.col("vc").isNotNull() & (F.col("vc") != F.lit(STUCK_LEVEL)))
+
+
+def minute_level_series(spark: SparkSession, root: str, carry_ms: int = HOUR_MS) -> DataFrame:
+    """Every live sensor's level at the end of each minute, the last known one carried for up to ``carry_ms``.
+
+    Readings are first reduced to one row per sensor and minute, which a hot
+    sensor cannot outgrow; each of these then fills the minutes up to the next.
+    """
+    end = (floor_div(F.col("ts_ms"), MINUTE_MS) + 1) * F.lit(MINUTE_MS)
+    minutes = _real_levels(spark, root).groupBy("id", end.alias("_end")).agg(
+        F.max(F.struct("ts_ms", "seq", "vc")).alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    following = F.lead("_end").over(Window.partitionBy("id").orderBy("_end")) - F.lit(MINUTE_MS)
+    expires = floor_div(F.col("_last.ts_ms") + F.lit(carry_ms), MINUTE_MS) * F.lit(MINUTE_MS)
+    filled = minutes.withColumn("_until", F.least(following, expires)).withColumn(
+        "minute_end_ms", F.explode(F.sequence("_end", "_until", F.lit(MINUTE_MS).cast("long")))
+    )
+    return filled.select(
+        "id", "minute_end_ms", F.col("_last.vc").alias("vc"), (F.col("minute_end_ms") - F.col("_last.ts_ms")).alias("age_ms"),
+        F.when(F.col("minute_end_ms") == F.col("_end"), F.col("_n")).otherwise(0).alias("readings"),
+    )
+
+
+def level_outliers(
+    spark: SparkSession, root: str, baseline_ms: int = HOUR_MS, least: int = 10, deviations: int = 3
+) -> DataFrame:
+    """Readings more than ``deviations`` standard deviations off their sensor's mean level of the past hour.
+
+    A reading joins the baseline right after its own time and leaves it
+    ``baseline_ms`` later. Running sums over these changes give every baseline
+    in one block-ordered scan, however many readings an hour holds. The test
+    multiplies by the count, so it stays in whole numbers.
+    """
+    level = F.col("vc").cast("decimal(10,0)")
+    real = _real_levels(spark, root).groupBy("id", "ts_ms", "vc").agg(F.min("seq").alias("seq"))
+    sums = real.groupBy("id", "ts_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("long")).alias("total"), F.sum(level * level).alias("squares")
+    )
+    moves = sums.withColumn("_move", F.explode(F.array(F.struct(F.lit(1).alias("ms"), F.lit(1).alias("sign")), F.struct(F.lit(baseline_ms + 1).alias("ms"), F.lit(-1).alias("sign")))))
+    signed = [(F.col(c) * F.col("_move.sign")).cast(t).alias(c) for c, t in (("n", "long"), ("total", "long"), ("squares", "decimal(32,0)"))]
+    nothing = [F.lit(0).cast(t).alias(c) for c, t in (("n", "long"), ("total", "long"), ("squares", "decimal(32,0)"))]
+    changes = moves.select("id", (F.col("ts_ms") + F.col("_move.ms")).alias("at"), F.col("_move.sign").alias("_kind"), F.lit(None).cast("long").alias("seq"), F.lit(None).cast("int").alias("vc"), *signed)
+    asked = real.select("id", F.col("ts_ms").alias("at"), F.lit(2).alias("_kind"), "seq", "vc", *nothing)
+    scanned = running_aggregates(
+        changes.unionByName(asked), "at", {"_n": ("sum", "n"), "_total": ("sum", "total"), "_squares": ("sum", "squares")},
+        keys=["id"], then_by=["_kind", "seq"],
+    )
+    count, total = F.col("_n").cast("decimal(12,0)"), F.col("_total").cast("decimal(19,0)")
+    off = (count * level - total).cast("decimal(19,0)")
+    spread = (count * F.col("_squares")).cast("decimal(38,0)") - (total * total).cast("decimal(38,0)")
+    found = scanned.where((F.col("_kind") == 2) & (F.col("_n") >= F.lit(least)))
+    return found.where(off * off > F.lit(deviations**2) * spread).select(
+        "seq", "id", F.col("at").alias("ts_ms"), "vc", F.col("_n").alias("n"), (F.col("_total") / F.col("_n")).alias("mean")
+    )

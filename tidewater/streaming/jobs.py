@@ -520,6 +520,23 @@ def stream_topic_text_consume(spark, root, folder=None, files_per_trigger=DEFAUL
     return _read(spark, f"{d}/text", "partition INT, offset LONG, text STRING")
 
 
+def stream_topic_latest_partials(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+    """Partials that reach the topic after the job's first start, decoded; unreadable ones are quarantined.
+
+    The offsets at which the first run found each partition are kept in
+    ``folder``, so records that arrive while the job is down are read.
+    """
+    d = run_dir(spark, "stream_topic_latest_partials", folder)
+    ends = topics.first_seen_offsets(topics.of_topic(read_table(spark, root, "messages"), PARTIALS_TOPIC), f"{d}/backlog")
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        write_batch(msg.decode_partials(batch), f"{d}/partials", batch_id)
+        write_batch(msg.undecodable(batch), f"{d}/quarantine", batch_id)
+
+    to_batches(topics.after_backlog(_topic_stream(spark, root, PARTIALS_TOPIC, files_per_trigger), ends), d, "partials", split)
+    return read_batches(spark, f"{d}/partials", "partition INT, offset LONG, cnt LONG, ts_ms LONG, value DOUBLE")
+
+
 def stream_topic_text_publish(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
     """Arriving text lines published as unkeyed UTF-8 messages carrying their line id."""
     d = run_dir(spark, "stream_topic_text_publish", folder)
