@@ -6,6 +6,7 @@ import pytest
 
 from tidewater.plans import lines, partials, sensors
 from tidewater.streaming import jobs as streams
+from tidewater.streaming import sequence
 
 
 def rounded(frame):
@@ -58,3 +59,19 @@ def test_a_run_that_ends_before_closing_windows_repeats_none(spark, data_dir, tm
     job(spark, root, folder=str(tmp_path), close_at_end=False)
     resumed = job(spark, root, folder=str(tmp_path)).collect()
     assert sorted(map(tuple, resumed)) == sorted(map(tuple, job(spark, root).collect()))
+
+
+def test_the_grand_total_goes_on_from_the_last_batch(spark, tmp_path):
+    """Made-up partials: later windows add to the kept total, and a late row shifts all totals behind it."""
+    root, folder = str(tmp_path / "tables"), str(tmp_path / "run")
+    schema = "seq LONG, cnt LONG, ts_ms LONG, value DOUBLE"
+
+    def totals_after(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/measurements.parquet")
+        return sorted(map(tuple, streams.stream_salted_window_grand_total(spark, root, folder=folder).collect()))
+
+    assert totals_after((1, 9_000, 1_000, 1.0), (2, 2_000, 6_000, 1.0)) == [(10_000, 11_000, 2.0)]
+    assert totals_after((3, 5, 12_000, 1.0)) == [(10_000, 11_000, 2.0), (15_000, 11_005, 3.0)]
+    kept = sequence.standing_batches(spark, f"{folder}/totals")
+    assert [(r.after, r.reached) for r in kept] == [(-1, 10_000), (0, 15_000)]
+    assert totals_after((4, 2_000, 0, 1.0)) == [(5_000, 11_000, 2.0), (10_000, 13_000, 3.0), (15_000, 13_005, 4.0)]

@@ -28,7 +28,6 @@ from tidewater.functions.render import alert_line, reading_line
 from tidewater.functions.timefmt import epoch_ms, utc_hour_bucket
 from tidewater.operators import messages as msg
 from tidewater.operators import words
-from tidewater.operators.ordered import running_aggregates
 from tidewater.operators.rows import id_rules, route_rows
 from tidewater.operators.windows import raw_window_counts, top_n_per_window, tumbling_sums, window_counts, with_event_time
 from tidewater.plans.lines import parsed_lines, quarantined, valid_readings
@@ -339,16 +338,15 @@ def stream_lines_top_levels(spark, root, folder=None, files_per_trigger=DEFAULT_
     return _ranked_windows(spark, d, _event_levels(valid), batch, raw=False)
 
 
-def _window_partials(spark, root, d, files_per_trigger, keys=()):
-    """Sums per 5 s window (and keys) over every row that has arrived, whatever its clock value.
+def _window_partials(spark, root, d, files_per_trigger):
+    """Sums per 5 s window over every row that has arrived, whatever its clock value.
 
     Each micro-batch adds its own partial sums, and reading merges them. They
     merge in any order, so no row is ever late.
     """
     src = _stream(spark, root, "measurements", files_per_trigger)
-    salted = src.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int"))
-    partials = functools.partial(tumbling_sums, clock_ms="ts_ms", size_ms=TUMBLE_MS, keys=keys)
-    to_batches(salted, d, "partials", per_batch_writer(f"{d}/partials", partials))
+    partials = functools.partial(tumbling_sums, clock_ms="ts_ms", size_ms=TUMBLE_MS)
+    to_batches(src, d, "partials", per_batch_writer(f"{d}/partials", partials))
     kept = read_batches(spark, f"{d}/partials", "window_start_ms LONG, window_end_ms LONG, cnt LONG, value DOUBLE")
     return kept.groupBy("window_start_ms", "window_end_ms").agg(F.sum("cnt").alias("cnt"), F.sum("value").alias("value"))
 
@@ -414,13 +412,20 @@ def stream_first_threshold_crossing(spark, root, folder=None, files_per_trigger=
 
 
 def stream_salted_window_grand_total(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
-    """Salted 5 s window partials kept per micro-batch, totalled in window order over all rows so far."""
+    """Grand running total over 5 s windows, from window partials per salt; every total above 10000.
+
+    Each micro-batch keeps its partials and the grand total it reached. A
+    batch with later windows only adds to that total; one that changes earlier
+    windows totals them again from the last total before them.
+    """
     d = run_dir(spark, "stream_salted_window_grand_total", folder)
-    windows = _window_partials(spark, root, d, files_per_trigger, keys=("salt",))
-    totals = running_aggregates(
-        windows.drop("window_start_ms"), "window_end_ms", {"total_cnt": ("sum", "cnt"), "total_value": ("sum", "value")}
-    )
-    return totals.where(F.col("total_cnt") > F.lit(TOTAL_THRESHOLD)).select("window_end_ms", "total_cnt", "total_value")
+    src = _stream(spark, root, "measurements", files_per_trigger)
+    salted = src.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int"))
+    handler = sequence.window_totals_above(f"{d}/totals", TOTAL_THRESHOLD)
+    total = sequence.in_sequence(f"{d}/totals", handler, ("window_end_ms", "salt", "cnt", "value"), order="window_end_ms")
+    to_batches(salted, d, "totals", lambda batch, batch_id: total(tumbling_sums(batch, "ts_ms", TUMBLE_MS, keys=("salt",)), batch_id))
+    totals = sequence.read_standing(spark, f"{d}/totals", "out", "seq LONG, total_cnt LONG, total_value DOUBLE")
+    return totals.withColumnRenamed("seq", "window_end_ms")
 
 
 def stream_topic_publish_partials(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, n=COUNT_WINDOW):

@@ -132,6 +132,17 @@ def running_totals_above(
     return handle
 
 
+def window_totals_above(folder: str, threshold: int) -> Handler:
+    """Handler for ``in_sequence``: running totals over windows, each first merged from its partials."""
+    total = running_totals_above(folder, threshold)
+
+    def handle(partials: DataFrame, batch_id: int, before: int) -> None:
+        windows = partials.groupBy(F.col("window_end_ms").alias("seq")).agg(F.sum("cnt").alias("cnt"), F.sum("value").alias("value"))
+        total(windows, batch_id, before)
+
+    return handle
+
+
 OPEN_WINDOW = (
     StructType()
     .add("window_no", "long")
