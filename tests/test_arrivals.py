@@ -2,7 +2,7 @@
 
 import random
 import struct
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -82,3 +82,22 @@ def test_message_tables_can_be_read_from_the_latest_offset(spark, tmp_path):
     assert newest() == [2]
     with pytest.raises(ValueError, match="folder"):
         read_topic(spark, topic, starting="latest")
+
+
+def test_the_earliest_delivery_of_a_message_counts(spark, tmp_path):
+    """Made-up partials of 600: ``a`` is delivered again after ``b`` and ``c``, in its own file and in a later one."""
+    root, folder = str(tmp_path / "tables"), str(tmp_path / "run")
+    start = datetime(2026, 3, 2, tzinfo=timezone.utc)
+
+    def totals_after(*deliveries):
+        rows = [
+            (name.encode(), struct.pack(">qqd", cnt, 7, value), streams.PARTIALS_TOPIC, 0, second, start + timedelta(seconds=second), 0)
+            for name, cnt, value, second in deliveries
+        ]
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(f"{root}/messages.parquet")
+        return sorted(map(tuple, streams.stream_topic_consume_total(spark, root, folder=folder, files_per_trigger=1).collect()))
+
+    a, b, c = ("a", 600, 1.0), ("b", 600, 10.0), ("c", 600, 100.0)
+    assert totals_after((*a, 4), (*c, 3), (*b, 2), (*a, 1), ("d", 700, 1.0, 5)) == [(600, 1200, 7, 11.0)]
+    assert totals_after((*a, 6), ("d", 700, 1.0, 7)) == [(600, 1200, 7, 11.0)]
+    assert totals_after(("e", 700, 2.0, 8)) == [(600, 1200, 7, 11.0), (700, 1400, 7, 3.0)]

@@ -556,13 +556,13 @@ def stream_topic_text_publish(spark, root, folder=None, files_per_trigger=DEFAUL
 def stream_topic_consume_total(spark, root, folder=None, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, threshold=CROSSING_THRESHOLD):
     """Partials topic consumed as a stream: decode, drop redeliveries, first total above the threshold per count.
 
-    Redeliveries are dropped by the stream's deduplication state; each
-    micro-batch is then ordered by delivery (timestamp, partition, offset)
+    Of a message delivered several times the earliest delivery counts, among
+    those in the micro-batch that first brings it. Each micro-batch is ordered by delivery (timestamp, partition, offset)
     per count on the distributed block scan, with per-count totals carried.
     """
     d = run_dir(spark, "stream_topic_consume_total", folder)
     to_files(msg.undecodable(_topic_stream(spark, root, PARTIALS_TOPIC, files_per_trigger)), d, "quarantine")
-    records = _topic_stream(spark, root, PARTIALS_TOPIC, files_per_trigger).dropDuplicates(["key", "value"])
+    records = msg.first_arrivals(_topic_stream(spark, root, PARTIALS_TOPIC, files_per_trigger))
     decoded = (
         msg.decode_partials(records, keep=("timestamp", "partition", "offset"))
         .withColumn("key_cnt", F.col("cnt"))
@@ -570,7 +570,7 @@ def stream_topic_consume_total(spark, root, folder=None, files_per_trigger=DEFAU
     )
     handler = sequence.keyed_first_crossing(f"{d}/crossings", "key_cnt", threshold, order="_t", then_by=("partition", "offset"))
     columns = ("_t", "partition", "offset", "key_cnt", "cnt", "ts_ms", "value")
-    to_batches(decoded, d, "crossings", sequence.in_sequence(f"{d}/crossings", handler, columns, order="_t"))
+    to_batches(decoded, d, "crossings", sequence.in_sequence(f"{d}/crossings", handler, columns, order="_t"), output_mode="update")
     return sequence.read_standing(spark, f"{d}/crossings", "out", "key_cnt LONG, total_cnt LONG, earliest_ts_ms LONG, total_value DOUBLE")
 
 
