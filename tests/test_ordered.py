@@ -192,3 +192,27 @@ def test_heavy_keys_are_never_joined_on_the_key_alone(spark, monkeypatch, capsys
     assert split and sum(blocks.values()) == 1000 and max(blocks.values()) <= 60
     assert ("BroadcastHashJoin" in plan) == (broadcast_keys > 0)
     assert broadcast_keys or "_row_salt" in plan
+
+
+@pytest.mark.parametrize("few", [0, 10])
+def test_a_join_per_key_spreads_a_hot_key(spark, monkeypatch, few):
+    monkeypatch.setattr(ordered, "BROADCAST_KEYS", few)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(1000, numPartitions=4).select(F.col("id").alias("seq"), F.when(F.col("id") < 990, 1).otherwise(2).alias("key"))
+        table = spark.createDataFrame([(1, 5)], "key INT, held LONG")
+        joined = ordered.join_per_key(rows, table, "key", "seq").withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.seq, r.key, r.held) for r in joined) == [(k, 1, 5) if k < 990 else (k, 2, None) for k in range(1000)]
+    assert len({r.part for r in joined if r.key == 1}) > 1
+
+
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_a_crossing_goes_on_from_earlier_totals(spark, block):
+    rows = [(key, seq, 2, 100 - seq, 0.5) for key in (1, 2, 3) for seq in range(10)]
+    df = spark.createDataFrame(rows, "key LONG, seq LONG, cnt LONG, ts_ms LONG, value DOUBLE")
+    start = spark.createDataFrame([(1, 7, 50, 3.0), (2, 1, 99, 1.0), (4, 9, 0, 1.0)], "key LONG, total_cnt LONG, earliest LONG, total_value DOUBLE")
+    found = first_crossing(df, "key", "seq", 10, rows_per_block=block, start=start)
+    columns = ("key", "seq", "total_cnt", "earliest", "total_value")
+    assert sorted(map(tuple, found.select(*columns).collect())) == [(1, 1, 11, 50, 4.0), (2, 4, 11, 96, 3.5), (3, 5, 12, 95, 3.0)]
