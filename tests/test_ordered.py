@@ -216,3 +216,14 @@ def test_a_crossing_goes_on_from_earlier_totals(spark, block):
     found = first_crossing(df, "key", "seq", 10, rows_per_block=block, start=start)
     columns = ("key", "seq", "total_cnt", "earliest", "total_value")
     assert sorted(map(tuple, found.select(*columns).collect())) == [(1, 1, 11, 50, 4.0), (2, 4, 11, 96, 3.5), (3, 5, 12, 95, 3.0)]
+
+
+@pytest.mark.parametrize("block", [20, 10_000])
+def test_the_rows_of_one_task_do_not_grow_with_the_table(spark, monkeypatch, block):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 10)
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * tasks).select(F.col("id").alias("seq"), (F.col("id") % 40).alias("k"))
+    found = running_aggregates(rows, "seq", {"n": ("count", F.lit(1))}, ["k"], rows_per_block=block)
+    found = found.withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((r.seq, r.n) for r in found) == [(k, k // 40 + 1) for k in range(10 * tasks)]
+    assert len({r.part for r in found}) > 8

@@ -334,24 +334,25 @@ def high_water_episodes(spark: SparkSession, root: str, threshold: int = HIGH_LE
     Null and stuck levels and resent copies are skipped. The number of low
     readings so far names a run; the low reading that ends a run is counted
     with it, so that one grouping finds both. The count is a block-ordered
-    scan, which spreads a hot sensor over many tasks.
+    scan, which spreads a hot sensor over many tasks. Places in that order are
+    plain numbers, so runs are grouped by hash and not sorted a second time.
     """
     real = readings(spark, root).where(F.col("vc").isNotNull() & (F.col("vc") != F.lit(STUCK_LEVEL)))
     r = real.groupBy("id", "ts_ms", "vc").agg(F.min("seq").alias("seq"))
     high = F.col("vc") > F.lit(threshold)
     low = F.when(high, 0).otherwise(1)
-    counted = running_aggregates(r, "ts_ms", {"_lows": ("sum", low)}, keys=["id"], then_by=["seq"])
-    place = F.when(high, F.struct("ts_ms", "seq"))
+    scans = {"_lows": ("sum", low), "_place": ("count", F.lit(1))}
+    counted = running_aggregates(r, "ts_ms", scans, keys=["id"], then_by=["seq"])
     runs = counted.groupBy("id", (F.col("_lows") - low).alias("_run")).agg(
-        F.min(place).alias("_first"),
-        F.max(place).alias("_last"),
+        F.min_by("seq", F.when(high, F.col("_place"))).alias("first_seq"),
+        F.min(F.when(high, F.col("ts_ms"))).alias("start_ms"),
+        F.max(F.when(high, F.col("ts_ms"))).alias("last_ms"),
         F.max(F.when(~high, F.col("ts_ms"))).alias("over_ms"),
         F.count(F.when(high, 1)).alias("readings"),
         F.max(F.when(high, F.col("vc"))).alias("peak_vc"),
     )
     return runs.where(F.col("readings") > 0).select(
-        "id", F.col("_first.seq").alias("first_seq"), F.col("_first.ts_ms").alias("start_ms"),
-        F.col("_last.ts_ms").alias("last_ms"), "over_ms", "readings", "peak_vc",
+        "id", "first_seq", "start_ms", "last_ms", "over_ms", "readings", "peak_vc"
     )
 
 
