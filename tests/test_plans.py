@@ -1,6 +1,9 @@
 """Batch jobs stay on the JVM: no Python evaluation in their physical plans, and pruned scans."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.plans import lines, messages, partials, sensors
 
@@ -59,3 +62,22 @@ def test_command_line_default_job(spark, data_dir, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     expected = sorted(tuple(r) for r in sensors.keyed_window_top_levels(spark, f"{data_dir}/sf0.001", 20000, 10000, 3).collect())
     assert got == expected and max(r[1] for r in got) == 3
+
+
+def test_level_outliers_read_the_readings_once_and_know_each_past_hour(spark, tmp_path):
+    """Made-up readings over four hours, from before 1970 on, many of them exactly an hour apart."""
+    rnd = random.Random(3)
+    rows = [(k, rnd.choice("ab"), rnd.randrange(-12, 60) * 300_000 + rnd.choice([0, 0, 1]), rnd.choice([1, 2, 2, 3, 90])) for k in range(400)]
+    frame = spark.createDataFrame(rows, "seq LONG, id STRING, ts_ms LONG, vc INT")
+    frame.withColumns({"shard": F.lit(0), "ingest_ts": F.timestamp_millis("ts_ms")}).write.parquet(str(tmp_path / "readings.parquet"))
+    found = sensors.level_outliers(spark, str(tmp_path))
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    kept = {(i, t, v): s for s, i, t, v in reversed(rows)}
+    expected = {}
+    for (i, t, v), s in kept.items():
+        past = [w for j, u, w in kept if j == i and t - 3_600_000 <= u < t]
+        n, total = len(past), sum(past)
+        if n >= 10 and (n * v - total) ** 2 > 9 * (n * sum(w * w for w in past) - total**2):
+            expected[s] = (i, t, v, n, total / n)
+    assert expected
+    assert {r.seq: (r.id, r.ts_ms, r.vc, r.n, r.mean) for r in found.collect()} == expected

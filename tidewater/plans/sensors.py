@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.render import alert_line, reading_line, top_n_block
@@ -410,29 +410,38 @@ def level_outliers(
 ) -> DataFrame:
     """Readings more than ``deviations`` standard deviations off their sensor's mean level of the past hour.
 
-    A reading joins the baseline right after its own time and leaves it
-    ``baseline_ms`` later. Running sums over these changes give every baseline
-    in one block-ordered scan, however many readings an hour holds. The test
-    multiplies by the count, so it stays in whole numbers.
+    Time is cut into spans of ``baseline_ms``. A baseline is what its own span
+    held so far and what is left of the span before, so each reading goes to
+    two spans: to its own, and to the next, which it leaves ``baseline_ms``
+    after its time. Running sums within a span then give every baseline, and no
+    sensor's whole history meets in one task. Sums of squares are kept in two
+    parts and the test multiplies by the count, so all stays in whole numbers.
     """
     level = F.col("vc").cast("decimal(10,0)")
     real = _real_levels(spark, root).groupBy("id", "ts_ms", "vc").agg(F.min("seq").alias("seq"))
-    sums = real.groupBy("id", "ts_ms").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("long")).alias("total"), F.sum(level * level).alias("squares")
+    moves = real.withColumn("_past", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        "id", "seq", "vc", "_past", (floor_div(F.col("ts_ms"), baseline_ms) + F.col("_past")).alias("_span"),
+        (F.col("ts_ms") + F.col("_past") * F.lit(baseline_ms)).alias("at"),
     )
-    moves = sums.withColumn("_move", F.explode(F.array(F.struct(F.lit(1).alias("ms"), F.lit(1).alias("sign")), F.struct(F.lit(baseline_ms + 1).alias("ms"), F.lit(-1).alias("sign")))))
-    signed = [(F.col(c) * F.col("_move.sign")).cast(t).alias(c) for c, t in (("n", "long"), ("total", "long"), ("squares", "decimal(32,0)"))]
-    nothing = [F.lit(0).cast(t).alias(c) for c, t in (("n", "long"), ("total", "long"), ("squares", "decimal(32,0)"))]
-    changes = moves.select("id", (F.col("ts_ms") + F.col("_move.ms")).alias("at"), F.col("_move.sign").alias("_kind"), F.lit(None).cast("long").alias("seq"), F.lit(None).cast("int").alias("vc"), *signed)
-    asked = real.select("id", F.col("ts_ms").alias("at"), F.lit(2).alias("_kind"), "seq", "vc", *nothing)
-    scanned = running_aggregates(
-        changes.unionByName(asked), "at", {"_n": ("sum", "n"), "_total": ("sum", "total"), "_squares": ("sum", "squares")},
-        keys=["id"], then_by=["_kind", "seq"],
+    by_time = Window.partitionBy("id", "_span").orderBy("at")
+    earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
+    whole = by_time.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    past = F.col("_past") == 1
+
+    def baseline(value: Column) -> Column:
+        left = F.sum(F.when(past, -value).otherwise(value)).over(earlier)
+        return F.coalesce(F.sum(F.when(past, value)).over(whole), F.lit(0)) + F.coalesce(left, F.lit(0))
+
+    square = F.col("vc").cast("long") * F.col("vc")
+    scanned = moves.select(
+        "id", "seq", "vc", "at", "_past", baseline(F.lit(1)).alias("_n"), baseline(F.col("vc").cast("long")).alias("_total"),
+        baseline(F.shiftright(square, 31)).alias("_high"), baseline(square.bitwiseAND(F.lit((1 << 31) - 1))).alias("_low"),
     )
+    squares = (F.col("_high").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("_low")).cast("decimal(32,0)")
     count, total = F.col("_n").cast("decimal(12,0)"), F.col("_total").cast("decimal(19,0)")
     off = (count * level - total).cast("decimal(19,0)")
-    spread = (count * F.col("_squares")).cast("decimal(38,0)") - (total * total).cast("decimal(38,0)")
-    found = scanned.where((F.col("_kind") == 2) & (F.col("_n") >= F.lit(least)))
+    spread = (count * squares).cast("decimal(38,0)") - (total * total).cast("decimal(38,0)")
+    found = scanned.where(~past & (F.col("_n") >= F.lit(least)))
     return found.where(off * off > F.lit(deviations**2) * spread).select(
         "seq", "id", F.col("at").alias("ts_ms"), "vc", F.col("_n").alias("n"), (F.col("_total") / F.col("_n")).alias("mean")
     )
