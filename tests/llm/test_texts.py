@@ -299,3 +299,14 @@ def test_flat_file_counts_equal_the_tokenizer(docs):
     ends = sorted((r.start, r.start + r.n_tokens) for r in found)
     assert ends[0][0] == 0 and all(a[1] == b[0] for a, b in zip(ends, ends[1:]))
     assert separators.document_token_counts(docs.limit(0), source, 50256).count() == 0
+
+
+def test_every_word_of_a_copied_passage_weighs_the_same_in_a_large_table(spark):
+    """Made-up texts of 4.4 million words; half of them hold one passage, whose words stand nowhere else."""
+    passage = "amber birch cedar dune ember fjord grove heath inlet jetty knoll ledge"
+    words = "concat_ws(' ', transform(sequence(1, 1000), i -> concat('n', pmod(hash(id, i), 500))))"
+    docs = spark.range(2200).selectExpr(f"concat({words}, if(id % 2 = 0, ' {passage} ', ' '), {words}) AS text")
+    weights = decontamination.word_weights(docs, "text")
+    weigh = lambda text: [weights[int(h) >> 48] for b in word_blocks(pa.array([text]), decontamination.BREAKS) for h in b.hashes]
+    assert len(set(weigh(passage))) == 1
+    assert min(weigh(passage)) > max(weigh("n1 n2 n3"))

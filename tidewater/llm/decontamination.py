@@ -10,6 +10,7 @@ of its answer. So reworded passages are found and chance likeness is not.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import save
 from tidewater.llm.words import PUNCTUATION, SPACES, mixed, word_blocks
 
 BREAKS = SPACES + PUNCTUATION
@@ -30,9 +30,10 @@ SPACES_PER_INDEX = 4
 COMMON = 1000
 #: The least weight of a word, as a share of the greatest.
 LEAST_WEIGHT = 0.02
-#: Words that tell a repeated passage from common words, and about how many of them are compared.
+#: Words that tell a repeated passage from common words, and registers that count a word's different ones.
 CONTEXT = 4
-CONTEXTS = 1 << 21
+REGISTERS = 64
+WORDS_PER_ROW = 64
 #: Each window takes up to PASSAGE * DIMENSIONS numbers while it is projected.
 WINDOWS_AT_ONCE = 512
 LIKENESS = 0.4
@@ -44,53 +45,66 @@ def word_weights(docs: DataFrame, text: str) -> np.ndarray:
     """Weight of each of ``2**COUNT_BITS`` hashed words by its inverse frequency over all documents.
 
     Copies of one passage count about once, so a passage does not lose its
-    weight by standing in many documents. Words that make up more than one in
-    ``COMMON`` words (in a small table, one in the root of the number of words)
-    have the least weight, which is above 0.
+    weight by standing in many documents: a word counts at most as often as it
+    begins, and as it ends, different runs of ``CONTEXT`` words. Every run of
+    every document is counted; registers of fixed size tell how many differ.
+    Words that make up more than one in ``COMMON`` words (in a small table, one
+    in the root of the number of words) have the least weight, which is above 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
+        times = np.zeros(1 << COUNT_BITS, np.int64)
+        registers = np.zeros((2, len(times), REGISTERS), np.uint8)
         for batch in batches:
             for block in word_blocks(batch.column(0), BREAKS):
-                total += np.bincount((block.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "times"])
+                words = (block.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+                times += np.bincount(words, minlength=len(times))
+                runs = np.zeros(max(len(words) - CONTEXT + 1, 0), np.uint64)
+                for k in range(CONTEXT):
+                    runs = mixed(runs + block.hashes[k : k + len(runs)])
+                note_runs(registers[0], words[: len(runs)], runs)
+                note_runs(registers[1], words[CONTEXT - 1 :], runs)
+        by_row = times.reshape(-1, WORDS_PER_ROW)
+        seen = np.flatnonzero(by_row.any(1))
+        noted = registers.reshape(2, len(by_row), -1)
+        packed = [zlib.compress(noted[:, row].tobytes(), 1) for row in seen]
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(list(by_row[seen]), pa.list_(pa.int64())), pa.array(packed, pa.binary())], ["row", "times", "registers"])
+
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, registers = np.zeros(WORDS_PER_ROW, np.int64), np.zeros(2 * WORDS_PER_ROW * REGISTERS, np.uint8)
+        for part in parts:
+            first = part.column(0)[0].as_py() * WORDS_PER_ROW
+            for some, packed in zip(part.column(1), part.column(2), strict=True):
+                times += some.values.to_numpy()
+                np.maximum(registers, np.frombuffer(zlib.decompress(packed.as_py()), np.uint8), out=registers)
+        different = different_runs(registers.reshape(2, WORDS_PER_ROW, REGISTERS)).min(0)
+        words = pa.array(np.arange(first, first + WORDS_PER_ROW))
+        yield pa.RecordBatch.from_arrays([words, pa.array(np.minimum(times, different + 1))], ["word", "times"])
 
     texts = docs.select(F.col(text).cast("binary").alias("text"))
-    times = _by_word(texts.mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")))
-    one_in = 1 + int(times.sum()) // CONTEXTS
-    contexts = _contexts(texts, one_in)
-    for side in ("first", "last"):
-        different = _by_word(contexts.groupBy(F.col(side).alias("word")).agg(F.count("*").alias("times")))
-        times = np.minimum(times, one_in * (different + 1))
+    parts = texts.mapInArrow(count, "row long, times array<long>, registers binary")
+    found = parts.groupBy("row").applyInArrow(add, "word long, times double").toPandas()
+    times = np.zeros(1 << COUNT_BITS)
+    times[found["word"].to_numpy(np.int64)] = found["times"]
     total = times.sum() + 1
     rarity = np.log(total / (times + 1)) - np.log(min(total**0.5, COMMON))
     return np.maximum(rarity, LEAST_WEIGHT * max(rarity.max(), 1.0)).astype(np.float32)
 
 
-def _by_word(counted: DataFrame) -> np.ndarray:
-    found = counted.toPandas()
-    times = np.zeros(1 << COUNT_BITS)
-    times[found["word"].to_numpy(np.int64)] = found["times"]
-    return times
-
-
-def _contexts(texts: DataFrame, one_in: int) -> DataFrame:
-    """The ``first`` and ``last`` word of different runs of ``CONTEXT`` words; a hash picks one run in ``one_in``."""
+def note_runs(registers: np.ndarray, words: np.ndarray, runs: np.ndarray) -> None:
+    """Enter each hashed run in a register of its word, which keeps the most leading zeros; equal runs change nothing."""
+    bits = 64 - (REGISTERS - 1).bit_length()
+    chosen = words * REGISTERS + (runs & np.uint64(REGISTERS - 1)).astype(np.int64)
+    zeros = bits - np.frexp((runs >> np.uint64(64 - bits)).astype(np.float64))[1]
+    np.maximum.at(registers.reshape(-1), chosen, (zeros + 1).astype(np.uint8))
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in word_blocks(batch.column(0), BREAKS):
-                count = max(len(block.hashes) - CONTEXT + 1, 0)
-                run = np.zeros(count, np.uint64)
-                for k in range(CONTEXT):
-                    run = mixed(run + block.hashes[k : k + count])
-                chosen = np.flatnonzero(run % np.uint64(one_in) == 0)
-                ends = [(block.hashes[chosen + k] >> np.uint64(64 - COUNT_BITS)).astype(np.int64) for k in (0, CONTEXT - 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(run[chosen].view(np.int64)), *map(pa.array, ends)], ["run", "first", "last"])
 
-    return save(texts.mapInArrow(pick, "run long, first long, last long").distinct(), "word-contexts")
+def different_runs(registers: np.ndarray) -> np.ndarray:
+    """About how many different runs were entered, from the registers on the last axis (HyperLogLog)."""
+    empty = (registers == 0).sum(-1)
+    many = 0.709 * REGISTERS**2 / np.exp2(-registers.astype(np.float64)).sum(-1)
+    few = REGISTERS * np.log(REGISTERS / np.maximum(empty, 1))
+    return np.where((many <= 2.5 * REGISTERS) & (empty > 0), few, many)
 
 
 def gram_product(passages: DataFrame, terms: np.ndarray, right: np.ndarray) -> np.ndarray:
