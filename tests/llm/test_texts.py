@@ -310,3 +310,26 @@ def test_every_word_of_a_copied_passage_weighs_the_same_in_a_large_table(spark):
     weigh = lambda text: [weights[int(h) >> 48] for b in word_blocks(pa.array([text]), decontamination.BREAKS) for h in b.hashes]
     assert len(set(weigh(passage))) == 1
     assert min(weigh(passage)) > max(weigh("n1 n2 n3"))
+
+
+def test_word_weights_count_every_different_run_exactly(spark):
+    """Made-up texts of 40 words in random order, some of them short, empty, null or copies."""
+    words = [f"w{k}" for k in range(40)]
+    rng = np.random.default_rng(3)
+    common = np.arange(1, 41) / 820
+    texts = [" ".join(rng.choice(words, rng.choice([1, 2, 3, 5, 60]), p=common)) for _ in range(400)]
+    texts += texts[:100] + ["", None]
+    begun, ended = {w: set() for w in words}, {w: set() for w in words}
+    for said in (text.split() for text in texts if text):
+        for k in range(len(said)):
+            run = tuple(said[(k + j) % len(said)] for j in range(4))
+            begun[run[0]].add(run)
+            ended[run[-1]].add(run)
+    times = np.array([min(len(begun[w]), len(ended[w])) for w in words])
+    total = times.sum() + 1
+    rarity = np.log(total / (times + 1)) - np.log(total**0.5)
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    for laid in (docs.repartition(7), docs.coalesce(1).orderBy("text")):
+        weights = decontamination.word_weights(laid, "text")
+        found = [weights[int(h) >> 48] for b in word_blocks(pa.array([" ".join(words)]), decontamination.BREAKS) for h in b.hashes]
+        assert np.allclose(found, np.maximum(rarity, decontamination.LEAST_WEIGHT * weights.max()), atol=1e-5)

@@ -10,17 +10,17 @@ of its answer. So reworded passages are found and chance likeness is not.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import PUNCTUATION, SPACES, mixed, word_blocks
+from tidewater.llm.words import PUNCTUATION, SPACES, WordBlock, mixed, word_blocks
 
 BREAKS = SPACES + PUNCTUATION
 COUNT_BITS, TERM_BITS = 16, 20
@@ -30,9 +30,11 @@ SPACES_PER_INDEX = 4
 COMMON = 1000
 #: The least weight of a word, as a share of the greatest.
 LEAST_WEIGHT = 0.02
-#: Words that tell a repeated passage from common words, and registers that count a word's different ones.
+#: Words that tell a repeated passage from common words.
 CONTEXT = 4
-REGISTERS = 64
+#: Runs of words that a task compares before it hands them on, and the shares in which all are compared.
+RUNS_AT_ONCE = 1 << 20
+SHARE_BITS = 13
 WORDS_PER_ROW = 64
 #: Each window takes up to PASSAGE * DIMENSIONS numbers while it is projected.
 WINDOWS_AT_ONCE = 512
@@ -44,67 +46,72 @@ LEAST_ANSWER = 0.5
 def word_weights(docs: DataFrame, text: str) -> np.ndarray:
     """Weight of each of ``2**COUNT_BITS`` hashed words by its inverse frequency over all documents.
 
-    Copies of one passage count about once, so a passage does not lose its
-    weight by standing in many documents: a word counts at most as often as it
-    begins, and as it ends, different runs of ``CONTEXT`` words. Every run of
-    every document is counted; registers of fixed size tell how many differ.
-    Words that make up more than one in ``COMMON`` words (in a small table, one
-    in the root of the number of words) have the least weight, which is above 0.
+    A word counts as often as it begins, or ends, different runs of
+    ``CONTEXT`` words, whichever is less. So copies of one passage count once,
+    and a passage does not lose its weight by standing in many documents. All
+    runs of all documents are compared. Words that make up more than one in
+    ``COMMON`` words (in a small table, one in the root of the number of words)
+    have the least weight, which is above 0.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = np.zeros(1 << COUNT_BITS, np.int64)
-        registers = np.zeros((2, len(times), REGISTERS), np.uint8)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
             for block in word_blocks(batch.column(0), BREAKS):
-                words = (block.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-                times += np.bincount(words, minlength=len(times))
-                runs = np.zeros(max(len(words) - CONTEXT + 1, 0), np.uint64)
-                for k in range(CONTEXT):
-                    runs = mixed(runs + block.hashes[k : k + len(runs)])
-                note_runs(registers[0], words[: len(runs)], runs)
-                note_runs(registers[1], words[CONTEXT - 1 :], runs)
-        by_row = times.reshape(-1, WORDS_PER_ROW)
+                held.append(word_runs(block))
+                count += len(block.hashes)
+                if count >= RUNS_AT_ONCE:
+                    yield dealt_runs(held)
+                    held, count = [], 0
+        if count:
+            yield dealt_runs(held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros((1 << COUNT_BITS, 2))
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
+        for _, share in groupby(rows, itemgetter(0)):
+            runs = np.unique(np.concatenate([np.frombuffer(packed.as_buffer(), np.uint64) for _, packed in share]))
+            for side, shift in enumerate((64 - COUNT_BITS, 64 - 2 * COUNT_BITS)):
+                np.add.at(times[:, side], (runs >> np.uint64(shift)).astype(np.int64) & (len(times) - 1), 1)
+        by_row = times.reshape(-1, 2 * WORDS_PER_ROW)
         seen = np.flatnonzero(by_row.any(1))
-        noted = registers.reshape(2, len(by_row), -1)
-        packed = [zlib.compress(noted[:, row].tobytes(), 1) for row in seen]
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(list(by_row[seen]), pa.list_(pa.int64())), pa.array(packed, pa.binary())], ["row", "times", "registers"])
-
-    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times, registers = np.zeros(WORDS_PER_ROW, np.int64), np.zeros(2 * WORDS_PER_ROW * REGISTERS, np.uint8)
-        for part in parts:
-            first = part.column(0)[0].as_py() * WORDS_PER_ROW
-            for some, packed in zip(part.column(1), part.column(2), strict=True):
-                times += some.values.to_numpy()
-                np.maximum(registers, np.frombuffer(zlib.decompress(packed.as_py()), np.uint8), out=registers)
-        different = different_runs(registers.reshape(2, WORDS_PER_ROW, REGISTERS)).min(0)
-        words = pa.array(np.arange(first, first + WORDS_PER_ROW))
-        yield pa.RecordBatch.from_arrays([words, pa.array(np.minimum(times, different + 1))], ["word", "times"])
-
-    texts = docs.select(F.col(text).cast("binary").alias("text"))
-    parts = texts.mapInArrow(count, "row long, times array<long>, registers binary")
-    found = parts.groupBy("row").applyInArrow(add, "word long, times double").toPandas()
-    times = np.zeros(1 << COUNT_BITS)
-    times[found["word"].to_numpy(np.int64)] = found["times"]
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(list(by_row[seen]), pa.list_(pa.float64()))], ["term", "part"])
+
+    runs = docs.select(F.col(text).cast("binary")).mapInArrow(deal, "share long, runs binary")
+    found = _added(runs.repartition("share").sortWithinPartitions("share").mapInArrow(count, "term long, part array<double>")).toPandas()
+    by_row = np.zeros(((1 << COUNT_BITS) // WORDS_PER_ROW, 2 * WORDS_PER_ROW))
+    if len(found):
+        by_row[found["term"].to_numpy(np.int64)] = np.stack(found["part"].to_numpy())
+    times = by_row.reshape(-1, 2).min(1)
     total = times.sum() + 1
     rarity = np.log(total / (times + 1)) - np.log(min(total**0.5, COMMON))
     return np.maximum(rarity, LEAST_WEIGHT * max(rarity.max(), 1.0)).astype(np.float32)
 
 
-def note_runs(registers: np.ndarray, words: np.ndarray, runs: np.ndarray) -> None:
-    """Enter each hashed run in a register of its word, which keeps the most leading zeros; equal runs change nothing."""
-    bits = 64 - (REGISTERS - 1).bit_length()
-    chosen = words * REGISTERS + (runs & np.uint64(REGISTERS - 1)).astype(np.int64)
-    zeros = bits - np.frexp((runs >> np.uint64(64 - bits)).astype(np.float64))[1]
-    np.maximum.at(registers.reshape(-1), chosen, (zeros + 1).astype(np.uint8))
-
+def word_runs(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the run that begins at each word, and its first and last word with half of that hash.
 
-def different_runs(registers: np.ndarray) -> np.ndarray:
-    """About how many different runs were entered, from the registers on the last axis (HyperLogLog)."""
-    empty = (registers == 0).sum(-1)
-    many = 0.709 * REGISTERS**2 / np.exp2(-registers.astype(np.float64)).sum(-1)
-    few = REGISTERS * np.log(REGISTERS / np.maximum(empty, 1))
-    return np.where((many <= 2.5 * REGISTERS) & (empty > 0), few, many)
+    A document's last words go on with its first, so each word begins one run and ends one.
+    """
+    sizes = np.diff(block.bounds)
+    start, size = np.repeat(block.bounds[:-1], sizes), np.repeat(sizes, sizes)
+    place = np.arange(len(block.hashes)) - start
+    runs = np.zeros(len(place), np.uint64)
+    for k in range(CONTEXT):
+        last = block.hashes[start + (place + k) % size]
+        runs = mixed(runs + last)
+    word = lambda hashes: hashes >> np.uint64(64 - COUNT_BITS)
+    rest = 64 - 2 * COUNT_BITS
+    return runs, word(block.hashes) << np.uint64(64 - COUNT_BITS) | word(last) << np.uint64(rest) | runs & np.uint64((1 << rest) - 1)
+
+
+def dealt_runs(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The different runs of ``held``, dealt into ``2**SHARE_BITS`` shares by the first bits of their hash."""
+    runs, packed = (np.concatenate(part) for part in zip(*held, strict=True))
+    runs, first = np.unique(runs, return_index=True)
+    shares, edges = np.unique(runs >> np.uint64(64 - SHARE_BITS), return_index=True)
+    parts = [part.tobytes() for part in np.split(packed[first], edges[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(shares.astype(np.int64)), pa.array(parts, pa.binary())], ["share", "runs"])
 
 
 def gram_product(passages: DataFrame, terms: np.ndarray, right: np.ndarray) -> np.ndarray:
