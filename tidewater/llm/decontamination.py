@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.words import PUNCTUATION, SPACES, WordBlock, mixed, word_blocks
 
 BREAKS = SPACES + PUNCTUATION
@@ -56,7 +57,7 @@ def word_weights(docs: DataFrame, text: str) -> np.ndarray:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for batch in batches:
+        for batch in lean(batches):
             for block in word_blocks(batch.column(0), BREAKS):
                 held.append(word_runs(block))
                 count += len(block.hashes)
@@ -68,7 +69,7 @@ def word_weights(docs: DataFrame, text: str) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros((1 << COUNT_BITS, 2))
-        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
+        rows = (row for batch in lean(batches) for row in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
         for _, share in groupby(rows, itemgetter(0)):
             runs = np.unique(np.concatenate([np.frombuffer(packed.as_buffer(), np.uint64) for _, packed in share]))
             for side, shift in enumerate((64 - COUNT_BITS, 64 - 2 * COUNT_BITS)):
@@ -122,7 +123,7 @@ def gram_product(passages: DataFrame, terms: np.ndarray, right: np.ndarray) -> n
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(right)
-        for batch in batches:
+        for batch in lean(batches):
             for row, weights in zip(batch.column(0), batch.column(1), strict=True):
                 at, by = np.searchsorted(terms, row.values.to_numpy()), weights.values.to_numpy()
                 np.add.at(total, at, by[:, None] * (by @ right[at]))
@@ -313,7 +314,7 @@ def leaked_items(index: PassageIndex, text: Column) -> Column:
     @F.arrow_udf("array<struct<item: long, share: double>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("item", pa.int64()), ("share", pa.float64())]))
-        for batch in batches:
+        for batch in lean(batches):
             yield pa.array(index.search(batch), kind)
 
     return search(text.cast("binary"))

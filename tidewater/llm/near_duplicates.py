@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
+from tidewater.llm.memory import lean
 from tidewater.llm.tables import save
 from tidewater.llm.words import BASE, mixed, word_blocks
 
@@ -85,7 +86,7 @@ def signed(docs: DataFrame, key: str, text: str, size: int, bands: int) -> DataF
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = CirculantMinHash(bands * BAND_ROWS)
-        for batch in batches:
+        for batch in lean(batches):
             counts, names, keys = [], [], []
             for block in word_blocks(batch.column(1)):
                 for _, words in block.rows():
@@ -114,7 +115,7 @@ def shingle_sets(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
     """``node`` and its sorted shingle hashes as bytes, for the rows ``(node, text)`` marked in ``wanted``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             batch = batch.filter(batch.column(0).is_valid())
             batch = batch.filter(pa.array(wanted[batch.column(0).to_numpy() % DOMAIN]))
             sets = [shingle_set(words, size).tobytes() for block in word_blocks(batch.column(1)) for _, words in block.rows()]
@@ -130,7 +131,7 @@ def linkable_nodes(sets: DataFrame, percent: int) -> DataFrame:
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 values = np.frombuffer(shingles.as_buffer(), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), node)), pa.array(values)], ["node", "shingle"])
@@ -146,7 +147,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets have ``100 * common >= percent * union``."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             keep = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
                 one, two = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
@@ -250,7 +251,7 @@ def _compare_with(nodes: np.ndarray, values: list[np.ndarray], percent: int):
     merged, owner = merged[order], owner[order].astype(np.int32)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 own = np.frombuffer(shingles.as_buffer(), np.uint64)
                 first = np.searchsorted(merged, own, "left")

@@ -24,10 +24,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from tidewater.llm.memory import lean
+
 MARK = "▁"
 CACHED_WORDS = 500_000
 LONGEST_CACHED = 48
 CACHED_PAIRS = 500_000
+#: Texts whose words, ids and decoded text a task holds at a time.
+TEXTS_AT_ONCE = 256
 UNIGRAM = 1
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
@@ -170,9 +174,16 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+def _blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of ``batches`` in order, at most ``TEXTS_AT_ONCE`` at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def _id_lists(model: bytes, texts: pa.Array, remembered: int) -> pa.ListArray:
-    """Piece ids of an Arrow column of texts, encoded 256 texts at a time."""
-    packed = [ids for at in range(0, len(texts), 256) for ids in pieces(model).encode([t or "" for t in texts[at : at + 256].to_pylist()], remembered)]
+    """Piece ids of an Arrow column of texts."""
+    packed = pieces(model).encode([t or "" for t in texts.to_pylist()], remembered)
     offsets = np.cumsum([0, *map(len, packed)]) // 4
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
@@ -191,8 +202,8 @@ def encode_pieces(model: bytes, text: Column, remembered: int = CACHED_WORDS) ->
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield _id_lists(model, batch, remembered)
+        for block in lean(_blocks(batches)):
+            yield _id_lists(model, block, remembered)
 
     return encode(text)
 
@@ -202,8 +213,8 @@ def decode_pieces(model: bytes, ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield _decoded(model, batch)
+        for block in lean(_blocks(batches)):
+            yield _decoded(model, block)
 
     return decode(ids)
 
@@ -216,8 +227,8 @@ def encode_and_decode(model: bytes, text: Column, remembered: int = CACHED_WORDS
 
     @F.arrow_udf("ids array<int>, text string")
     def recode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ids = _id_lists(model, batch, remembered)
+        for block in lean(_blocks(batches)):
+            ids = _id_lists(model, block, remembered)
             yield pa.StructArray.from_arrays([ids, _decoded(model, ids)], ["ids", "text"])
 
     return recode(text)

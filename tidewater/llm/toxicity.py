@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.tables import bounded_sample, save
 
 TRAINING_ROWS = 3_000
@@ -99,7 +100,7 @@ def document_terms(labelled: DataFrame) -> DataFrame:
     """``label`` and the distinct terms of each document of ``labelled(id, text, label)``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, 100) for b in batches for at in range(0, b.num_rows, 100)):
+        for batch in (b.slice(at, 100) for b in lean(batches) for at in range(0, b.num_rows, 100)):
             found = [list(marked_terms(counts, counts)) for counts in map(term_counts, batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(found, pa.list_(pa.string()))], ["label", "terms"])
 
@@ -111,7 +112,7 @@ def telling_sentences(labelled: DataFrame, vocabulary: list[str]) -> DataFrame:
     wanted = frozenset(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             rows = []
             for row, text, label in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 counts = term_counts(text)
@@ -191,7 +192,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
     @F.arrow_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
-        for batch in batches:
+        for batch in lean(batches):
             found = [model.score(value.as_py()) for value in batch]
             spans = pa.array([[dict(zip(("start", "end", "score"), s, strict=True)) for s in spans] for _, spans in found], pa.list_(span))
             yield pa.StructArray.from_arrays([pa.array([score for score, _ in found], pa.float64()), spans], ["score", "sentences"])
