@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -187,6 +188,36 @@ def test_unigram_pieces_take_the_best_path():
     assert [np.frombuffer(ids, "<i4").tolist() for ids in own.encode(texts)] == [own.processor.encode(t) for t in texts]
 
 
+def test_words_are_remembered_without_the_symbols_around_them():
+    own = pieces.Pieces(tokenizer_file("piece_bpe_32k.model"))
+    texts = ["level", "a level, (level) level.\nlevel!", "level_2 level"]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in own.encode(texts)] == [own.processor.encode(t) for t in texts]
+    assert {word for word in own.known if "level" in word} == {"▁level", "level"}
+
+
+@pytest.mark.parametrize("kind", [pieces.UNIGRAM, 2])
+def test_words_stay_whole_where_pieces_join_letters_and_symbols(kind):
+    proto = pieces.model_format.ModelProto()
+    proto.trainer_spec.model_type = kind
+    proto.normalizer_spec.add_dummy_prefix = True
+    proto.normalizer_spec.name = "identity"
+    for piece, score, kind in [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), ("b,", -1, 1), ("ab", -2, 1), ("▁a", -3.5, 1), ("▁", -5, 1), ("a", -6, 1), ("b", -7, 1), (",", -8, 1), (".", -9, 1)]:
+        proto.pieces.add(piece=piece, score=score, type=kind)
+    own = pieces.Pieces(proto.SerializeToString())
+    texts = ["ab, b,a.b", "a. b", "z!", "az!?z,z .!z", ""]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in own.encode(texts)] == [own.processor.encode(t) for t in texts]
+
+
+def test_memory_of_a_word_grows_with_its_length():
+    own = pieces.Pieces(tokenizer_file("piece_bpe_32k.model"))
+    word = "riverlevel" * 2000
+    tracemalloc.start()
+    ids = own.encode([word])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.frombuffer(ids, "<i4").tolist() == own.processor.encode(word) and peak < 20e6
+
+
 def test_leaks_are_found_and_chance_likeness_is_not(spark):
     items = [prose(100 + k, 40) for k in range(12)]
     reworded = items[3].split()
